@@ -168,3 +168,161 @@ def telemetry_delivery(spark: SparkSession, tables_dir: str, url: str | None = N
     outbox = scratch_path(spark, "outbox")
     post_payloads(payloads, send=FolderOutbox(outbox))
     return spark.read.text(outbox).withColumnRenamed("value", "payload")
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs above
+# return.  Tests run it against views named probe_messages and mac_vendors.
+
+# The positional parse as a WITH clause: strict UTF-8, split at every comma,
+# plain-decimal epoch seconds with up to six fraction digits.
+PARSED_PROBES_SQL = r"""
+WITH texts AS (
+  SELECT topic, "partition", "offset", try(decode(value)) AS value FROM probe_messages
+), fields AS (
+  SELECT *, string_split(value, ',') AS f FROM texts
+), parsed AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+(\.[0-9]{0,6})?')
+              THEN make_timestamp(CAST(CAST(f[1] AS DECIMAL(38, 6)) * 1000000 AS BIGINT)) END AS ts,
+         f[2] AS ssid, f[3] AS vendor, f[4] AS mac, value
+  FROM fields
+)
+"""
+
+PARSED_MESSAGES_SQL = PARSED_PROBES_SQL + """
+SELECT topic, "partition", "offset", ts, ssid, vendor, mac FROM parsed
+"""
+
+TOPIC_TEXT_SQL = """
+SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS value FROM probe_messages
+"""
+
+PROBES_OF_DEVICE_SQL = PARSED_PROBES_SQL + f"""
+SELECT topic, "partition", "offset", ts, ssid, vendor, mac FROM parsed WHERE mac = '{DEFAULT_MAC}'
+"""
+
+TOTAL_PROBES_SQL = PARSED_PROBES_SQL + "SELECT count(DISTINCT ts) AS probes FROM parsed"
+
+DIRECTED_PROBES_SQL = PARSED_PROBES_SQL + """
+SELECT count(DISTINCT ts) AS probes FROM parsed WHERE ssid IS NOT NULL AND ssid <> 'BROADCAST'
+"""
+
+WILDCARD_PROBES_SQL = PARSED_PROBES_SQL + """
+SELECT count(DISTINCT ts) AS probes FROM parsed WHERE ssid = 'BROADCAST'
+"""
+
+TOTAL_PROBE_ROWS_SQL = PARSED_PROBES_SQL + """
+SELECT count(value) AS "rows",
+       count(*) FILTER (WHERE ssid IS NOT NULL AND ssid <> 'BROADCAST') AS directed_rows,
+       count(*) FILTER (WHERE ssid = 'BROADCAST') AS wildcard_rows
+FROM parsed
+"""
+
+DISTINCT_DEVICES_SQL = PARSED_PROBES_SQL + "SELECT count(DISTINCT mac) AS devices FROM parsed"
+DISTINCT_SSIDS_SQL = PARSED_PROBES_SQL + "SELECT count(DISTINCT ssid) AS ssids FROM parsed"
+DISTINCT_VENDORS_SQL = PARSED_PROBES_SQL + "SELECT count(DISTINCT vendor) AS vendors FROM parsed"
+
+DASHBOARD_METRICS_SQL = PARSED_PROBES_SQL + """
+SELECT count(DISTINCT ts) AS probes,
+       count(DISTINCT ts) FILTER (WHERE ssid IS NOT NULL AND ssid <> 'BROADCAST') AS directed,
+       count(DISTINCT ts) FILTER (WHERE ssid = 'BROADCAST') AS wildcard,
+       count(DISTINCT mac) AS devices, count(DISTINCT ssid) AS ssids,
+       count(DISTINCT vendor) AS vendors
+FROM parsed
+"""
+
+METRIC_PAYLOADS_SQL = PARSED_PROBES_SQL + """
+, m AS (
+  SELECT count(DISTINCT ts) AS p, count(DISTINCT ts) FILTER (WHERE ssid = 'BROADCAST') AS w,
+         count(DISTINCT mac) AS d, count(DISTINCT ssid) AS s FROM parsed
+), rows AS (
+  SELECT 'TotalProbes' AS metric, p AS value FROM m UNION ALL
+  SELECT 'count', w FROM m UNION ALL
+  SELECT 'TotalDeMacs', d FROM m UNION ALL
+  SELECT 'TotalDeSsid', s FROM m
+)
+SELECT metric, value, CAST(json_object(metric, value) AS VARCHAR) AS payload FROM rows
+"""
+
+DEVICES_PER_VENDOR_SQL = PARSED_PROBES_SQL + """
+SELECT vendor, count(*) AS devices FROM (SELECT DISTINCT vendor, mac FROM parsed) GROUP BY vendor
+"""
+
+VENDOR_PAYLOADS_SQL = PARSED_PROBES_SQL + """
+SELECT vendor, devices, CAST(json_object(coalesce(vendor, 'null'), devices) AS VARCHAR) AS payload
+FROM (SELECT vendor, count(*) AS devices FROM (SELECT DISTINCT vendor, mac FROM parsed) GROUP BY vendor)
+"""
+
+DIRECTED_PER_VENDOR_SQL = PARSED_PROBES_SQL + """
+SELECT vendor, count(*) AS probes FROM parsed
+WHERE ssid IS NOT NULL AND ssid <> 'BROADCAST' GROUP BY vendor
+"""
+
+VENDOR_RANKING_SQL = PARSED_PROBES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY devices DESC, vendor ASC NULLS LAST) AS INTEGER) AS "rank",
+       vendor, devices
+FROM (SELECT vendor, count(*) AS devices FROM (SELECT DISTINCT vendor, mac FROM parsed) GROUP BY vendor)
+"""
+
+DEVICES_FOR_SSID_SQL = PARSED_PROBES_SQL + f"""
+SELECT DISTINCT mac FROM parsed WHERE ssid = '{DEFAULT_SSID}'
+"""
+
+SSIDS_FOR_DEVICE_SQL = PARSED_PROBES_SQL + f"""
+SELECT DISTINCT ssid FROM parsed WHERE mac = '{DEFAULT_MAC}' AND ssid IS NOT NULL
+"""
+
+COMMON_SSIDS_SQL = PARSED_PROBES_SQL + f"""
+SELECT ssid FROM (
+  SELECT ssid FROM parsed WHERE mac = '{DEFAULT_MAC}' AND ssid IS NOT NULL
+  INTERSECT
+  SELECT ssid FROM parsed WHERE mac = '{DEFAULT_MAC_B}' AND ssid IS NOT NULL
+) ORDER BY ssid
+"""
+
+COMMON_SSID_COUNT_SQL = PARSED_PROBES_SQL + f"""
+SELECT count(*) AS shared FROM (
+  SELECT ssid FROM parsed WHERE mac = '{DEFAULT_MAC}' AND ssid IS NOT NULL
+  INTERSECT
+  SELECT ssid FROM parsed WHERE mac = '{DEFAULT_MAC_B}' AND ssid IS NOT NULL
+)
+"""
+
+TOP_SSIDS_SQL = PARSED_PROBES_SQL + """
+SELECT "rank", ssid, probes FROM (
+  SELECT ssid, count(*) AS probes,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, ssid DESC) AS INTEGER) AS "rank"
+  FROM parsed WHERE ssid IS NOT NULL GROUP BY ssid
+) WHERE "rank" BETWEEN 2 AND 5
+"""
+
+TOP_DIRECTED_SSIDS_SQL = PARSED_PROBES_SQL + """
+SELECT "rank", ssid, probes FROM (
+  SELECT ssid, count(*) AS probes,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, ssid DESC) AS INTEGER) AS "rank"
+  FROM parsed WHERE ssid IS NOT NULL AND ssid <> 'BROADCAST' GROUP BY ssid
+) WHERE "rank" <= 10
+"""
+
+DEVICES_PER_SSID_SQL = PARSED_PROBES_SQL + """
+SELECT ssid, count(DISTINCT mac) AS devices FROM parsed WHERE ssid IS NOT NULL GROUP BY ssid
+"""
+
+# Brute force on purpose: every pair of devices sharing a network is counted.
+SHARED_NETWORK_PAIRS_SQL = PARSED_PROBES_SQL + """
+, s AS (
+  SELECT DISTINCT mac, ssid FROM parsed
+  WHERE mac IS NOT NULL AND ssid IS NOT NULL AND ssid <> 'BROADCAST'
+)
+SELECT a.mac AS mac_a, b.mac AS mac_b, count(*) AS shared
+FROM s a JOIN s b ON a.ssid = b.ssid AND a.mac < b.mac
+GROUP BY a.mac, b.mac HAVING count(*) >= 3
+"""
+
+VENDOR_LOOKUP_SQL = PARSED_PROBES_SQL + """
+SELECT d.mac, coalesce(max_by(v.vendor, v.bits), 'None') AS vendor
+FROM (SELECT DISTINCT mac FROM parsed WHERE mac IS NOT NULL) d
+LEFT JOIN (SELECT DISTINCT prefix, bits, vendor FROM mac_vendors) v
+  ON lower(substr(d.mac, 1, v.bits // 4)) = lower(v.prefix)
+GROUP BY d.mac
+"""
