@@ -38,13 +38,14 @@ def csv_quote(field: Column) -> Column:
 
 
 # One CSV field at a time: a quoted field (doubled quotes inside) or a run of
-# non-commas, each preceded by the start of the line or a comma.
-_CSV_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# non-commas, each preceded by a comma (one is put before the line), so every
+# match consumes input and an empty first or last field is kept.
+_CSV_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(text: Column) -> Column:
     """Split one CSV line into its fields, unquoting quoted ones; no trimming."""
-    raw = F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         is_quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
