@@ -40,6 +40,14 @@ CAPTURE_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 PACKET_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
     T.StructField("packet_no", T.LongType()),
@@ -176,16 +184,17 @@ def read_capture_files(spark: SparkSession, path: str, stream: bool = False,
 
     No name filter by default: rotated files end in ``.pcapN``, which ``*.pcap``
     would miss, and non-capture files are rejected by their header instead.
+    Spark's file scan skips zero-length files, so an empty file yields no row.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if stream:
-        reader = reader.schema(CAPTURE_FILE_SCHEMA)
+        reader = reader.schema(BINARY_FILE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(path).withColumnRenamed("modificationTime", "modification_time")
 
 
 def split_packets(capture_files: DataFrame) -> DataFrame:
