@@ -45,12 +45,15 @@ def source_mac(data: Column, rt_len: Column) -> Column:
     return F.lower(F.hex(F.substring(data, rt_len + ADDR2_OFFSET, F.lit(6))))
 
 
-def first_element(data: Column, rt_len: Column) -> tuple[Column, Column, Column, Column]:
-    """(has_header, element_id, declared_length, fits) of the first tagged element."""
+def first_element(data: Column, rt_len: Column,
+                  known: tuple[Column, Column] | None = None) -> tuple[Column, Column, Column, Column]:
+    """(has_header, element_id, declared_length, fits) of the first tagged element.
+
+    ``known`` passes id and length already read from the bytes, if any.
+    """
     start = rt_len + MGMT_HEADER_LEN + 1
     has_header = F.length(data) >= start + 1
-    elem_id = byte_at(data, start)
-    elem_len = byte_at(data, start + 1)
+    elem_id, elem_len = known if known is not None else (byte_at(data, start), byte_at(data, start + 1))
     fits = F.length(data) >= start + 1 + elem_len
     return has_header, elem_id, elem_len, fits
 
@@ -60,9 +63,9 @@ def element_value(data: Column, rt_len: Column, elem_len: Column) -> Column:
     return F.substring(data, start, elem_len)
 
 
-def ssid_reject_reason(data: Column, rt_len: Column) -> Column:
+def ssid_reject_reason(data: Column, rt_len: Column, known: tuple[Column, Column] | None = None) -> Column:
     """Why the first element is not a usable SSID, or NULL when it is."""
-    has_header, elem_id, elem_len, fits = first_element(data, rt_len)
+    has_header, elem_id, elem_len, fits = first_element(data, rt_len, known)
     text = F.try_validate_utf8(element_value(data, rt_len, elem_len).cast("string"))
     return (F.when(~has_header, F.lit("no_element"))
              .when(elem_id != ELEMENT_SSID, F.lit("not_ssid"))
@@ -70,12 +73,13 @@ def ssid_reject_reason(data: Column, rt_len: Column) -> Column:
              .when(text.isNull(), F.lit("bad_utf8")))
 
 
-def ssid_text(data: Column, rt_len: Column, charset: str = "utf-8") -> Column:
+def ssid_text(data: Column, rt_len: Column, charset: str = "utf-8",
+              known: tuple[Column, Column] | None = None) -> Column:
     """SSID of the first element decoded strictly, NULL when undecodable.
 
     ``charset="ascii"`` additionally rejects any byte of 0x80 or above.
     """
-    has_header, elem_id, elem_len, fits = first_element(data, rt_len)
+    has_header, elem_id, elem_len, fits = first_element(data, rt_len, known)
     raw = element_value(data, rt_len, elem_len)
     text = F.try_validate_utf8(raw.cast("string"))
     ok = has_header & (elem_id == ELEMENT_SSID) & fits

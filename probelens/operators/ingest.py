@@ -24,14 +24,22 @@ PROBE_SCHEMA = T.StructType([
 ])
 
 
+FRAME_COLUMNS = ["file", "packet_no", "ts", "data", "radiotap_len", "frame_type", "frame_subtype"]
+
+
 def decode_frames(packets: DataFrame) -> DataFrame:
     """Add radiotap_len, frame_type and frame_subtype; drop packets too short.
 
     A packet needs its radiotap length field and the first frame-control byte
-    (``L + 2`` bytes) to be decoded at all.
+    (``L + 2`` bytes) to be decoded at all.  When the packets carry the header
+    bytes read by the record splitter (``radiotap_len``, ``fc0``), those are
+    used; otherwise the bytes are read here with column expressions.
     """
-    rt = fr.radiotap_len(F.col("data"))
-    fc = fr.byte_at(F.col("data"), F.col("radiotap_len") + 1)
+    if "fc0" in packets.columns:
+        rt, fc = F.col("radiotap_len"), F.col("fc0")
+    else:
+        rt = fr.radiotap_len(F.col("data"))
+        fc = fr.byte_at(F.col("data"), F.col("radiotap_len") + 1)
     return (packets
             .where(F.length("data") >= 4)
             .withColumn("radiotap_len", rt)
@@ -48,6 +56,13 @@ def probe_frames(frames: DataFrame) -> DataFrame:
         & (F.length("data") >= F.col("radiotap_len") + fr.MGMT_HEADER_LEN))
 
 
+def _element(frames: DataFrame):
+    """(id, length) of the first element: splitter columns when present."""
+    if "ie_id" in frames.columns:
+        return F.col("ie_id"), F.col("ie_len")
+    return None
+
+
 def extract_probes(probe_frames_df: DataFrame, charset: str = "utf-8") -> DataFrame:
     """MAC (addr2) and first-element SSID of every probe frame.
 
@@ -58,7 +73,7 @@ def extract_probes(probe_frames_df: DataFrame, charset: str = "utf-8") -> DataFr
     return probe_frames_df.select(
         "file", "packet_no", "ts",
         fr.source_mac(data, rt).alias("mac"),
-        fr.ssid_text(data, rt, charset).alias("ssid"))
+        fr.ssid_text(data, rt, charset, _element(probe_frames_df)).alias("ssid"))
 
 
 def rejected_probes(probe_frames_df: DataFrame) -> DataFrame:
@@ -67,7 +82,7 @@ def rejected_probes(probe_frames_df: DataFrame) -> DataFrame:
     return (probe_frames_df
             .select("file", "packet_no", "ts",
                     fr.source_mac(data, rt).alias("mac"),
-                    fr.ssid_reject_reason(data, rt).alias("reason"))
+                    fr.ssid_reject_reason(data, rt, _element(probe_frames_df)).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -84,7 +99,7 @@ def label_wildcards(probes: DataFrame) -> DataFrame:
 
 def probe_frames_of(capture_files: DataFrame) -> DataFrame:
     """capture files -> probe-request frames, the shared front of ingestion."""
-    return split_packets(capture_files).transform(decode_frames).transform(probe_frames)
+    return split_packets(capture_files, header_fields=True).transform(decode_frames).transform(probe_frames)
 
 
 def ingest_probes(capture_files: DataFrame, vendors: DataFrame, charset: str = "utf-8") -> DataFrame:

@@ -21,24 +21,28 @@ def read_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_packets(t.capture_files(spark, tables_dir))
 
 
+def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.decode_frames(split_packets(t.capture_files(spark, tables_dir), header_fields=True))
+
+
 def decode_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.decode_frames(read_captures(spark, tables_dir))
+    return _frames(spark, tables_dir).select(*ing.FRAME_COLUMNS)
 
 
 def probe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.probe_frames(decode_frames(spark, tables_dir))
+    return ing.probe_frames(_frames(spark, tables_dir)).select(*ing.FRAME_COLUMNS)
 
 
 def extract_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.extract_probes(probe_frames(spark, tables_dir))
+    return ing.extract_probes(ing.probe_frames(_frames(spark, tables_dir)))
 
 
 def extract_probes_ascii(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.extract_probes(probe_frames(spark, tables_dir), charset="ascii")
+    return ing.extract_probes(ing.probe_frames(_frames(spark, tables_dir)), charset="ascii")
 
 
 def rejected_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.rejected_probes(probe_frames(spark, tables_dir))
+    return ing.rejected_probes(ing.probe_frames(_frames(spark, tables_dir)))
 
 
 def capture_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:

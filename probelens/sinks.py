@@ -10,13 +10,19 @@ carries an access token and is never logged.
 from __future__ import annotations
 
 import http.client
+import sys
 import time
 import urllib.parse
 from collections.abc import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Senders run in Python tasks; ship their code with the tasks so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Fixed dashboard metric names, as the dashboard expects them, and the column
 # of the dashboard_metrics row that carries each value.
 METRIC_KEYS = (("TotalProbes", "probes"), ("count", "wildcard"),

@@ -12,12 +12,18 @@ from the number of files (sensors rotate them).  The record walk runs in
 from __future__ import annotations
 
 import struct
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# The record splitter runs in Python tasks; ship this module's code with the
+# tasks so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Classic pcap magic numbers as they appear in the first four bytes of a file:
 # byte order of the header fields and resolution of the sub-second field.
 PCAP_MAGIC = {
@@ -65,12 +71,29 @@ FILE_CHECK_SCHEMA = T.StructType([
     T.StructField("truncated", T.BooleanType()),
 ])
 
+# Packets plus the fixed-offset header bytes the record walk already has in
+# hand: radiotap length (bytes 3-4, little-endian), first frame-control byte,
+# and id and length of the first tagged element.  NULL where the packet ends
+# first.  Later steps then filter on integers instead of parsing bytes.
+DECODED_PACKET_SCHEMA = T.StructType(PACKET_SCHEMA.fields + [
+    T.StructField("radiotap_len", T.IntegerType()),
+    T.StructField("fc0", T.IntegerType()),
+    T.StructField("ie_id", T.IntegerType()),
+    T.StructField("ie_len", T.IntegerType()),
+])
+
 _ARROW_PACKETS = pa.schema([
     ("file", pa.string()),
     ("packet_no", pa.int64()),
     ("ts", pa.timestamp("us", tz="UTC")),
     ("data", pa.binary()),
+    ("radiotap_len", pa.int32()),
+    ("fc0", pa.int32()),
+    ("ie_id", pa.int32()),
+    ("ie_len", pa.int32()),
 ])
+# Offset of the first tagged element after the radiotap header (24-byte 802.11 header).
+_FIRST_ELEMENT = 24
 
 _ARROW_CHECK = pa.schema([
     ("path", pa.string()),
@@ -129,25 +152,38 @@ def _packet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             order, precision, link = parse_header(buf)
             if link != LINKTYPE_RADIOTAP:
                 continue
-            nos, stamps, datas = [], [], []
+            cols = ([], [], [], [], [], [], [])
+            nos, stamps, datas, rts, fcs, ids, lens = cols
             view = memoryview(buf)
             for no, ts, start, length in walk_records(buf, order, precision):
                 nos.append(no)
                 stamps.append(ts)
                 datas.append(view[start:start + length].tobytes())
+                rt = buf[start + 2] | (buf[start + 3] << 8) if length >= 4 else None
+                rts.append(rt)
+                fcs.append(buf[start + rt] if rt is not None and length > rt else None)
+                ie = None if rt is None else rt + _FIRST_ELEMENT
+                ids.append(buf[start + ie] if ie is not None and length > ie else None)
+                lens.append(buf[start + ie + 1] if ie is not None and length > ie + 1 else None)
                 if len(nos) >= RECORDS_PER_BATCH:
-                    yield _packets(path, nos, stamps, datas)
-                    nos, stamps, datas = [], [], []
+                    yield _packets(path, cols)
+                    for c in cols:
+                        c.clear()
             if nos:
-                yield _packets(path, nos, stamps, datas)
+                yield _packets(path, cols)
 
 
-def _packets(path, nos, stamps, datas) -> pa.RecordBatch:
+def _packets(path, cols) -> pa.RecordBatch:
+    nos, stamps, datas, rts, fcs, ids, lens = cols
     return pa.RecordBatch.from_arrays([
         pa.array([path] * len(nos), pa.string()),
         pa.array(nos, pa.int64()),
         pa.array(stamps, pa.int64()).cast(pa.timestamp("us", tz="UTC")),
         pa.array(datas, pa.binary()),
+        pa.array(rts, pa.int32()),
+        pa.array(fcs, pa.int32()),
+        pa.array(ids, pa.int32()),
+        pa.array(lens, pa.int32()),
     ], schema=_ARROW_PACKETS)
 
 
@@ -197,14 +233,16 @@ def read_capture_files(spark: SparkSession, path: str, stream: bool = False,
     return reader.load(path).withColumnRenamed("modificationTime", "modification_time")
 
 
-def split_packets(capture_files: DataFrame) -> DataFrame:
+def split_packets(capture_files: DataFrame, header_fields: bool = False) -> DataFrame:
     """One row per complete record of every usable capture file.
 
     Columns ``file, packet_no, ts, data``; packet_no counts from 1 within the
     file, ts is microseconds (nanosecond files are truncated), data is exactly
     the captured bytes.  Unusable files and a cut final record give no rows.
+    ``header_fields`` adds the columns of DECODED_PACKET_SCHEMA.
     """
-    return capture_files.select("path", "content").mapInArrow(_packet_batches, PACKET_SCHEMA)
+    packets = capture_files.select("path", "content").mapInArrow(_packet_batches, DECODED_PACKET_SCHEMA)
+    return packets if header_fields else packets.select(*PACKET_SCHEMA.fieldNames())
 
 
 def check_files(capture_files: DataFrame) -> DataFrame:
