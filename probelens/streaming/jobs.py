@@ -35,6 +35,8 @@ class StreamJob:
     transform: Callable[[DataFrame], DataFrame] | None = None
     payload: Callable[[DataFrame], DataFrame] | None = None
     console: bool = False
+    # Rows printed per micro-batch when printing; None prints the whole result.
+    console_rows: int | None = 20
 
 
 def _long(name: str) -> T.StructType:
@@ -91,7 +93,8 @@ def running_directed_per_vendor() -> StreamJob:
 def running_vendor_ranking() -> StreamJob:
     """Devices per vendor, ranked in each micro-batch (ranking is a batch step)."""
     schema = T.StructType([T.StructField("rank", T.IntegerType()), *_VENDOR_DEVICES.fields])
-    return StreamJob(m.devices_per_vendor, "complete", schema, transform=m.rank_vendors, console=True)
+    return StreamJob(m.devices_per_vendor, "complete", schema, transform=m.rank_vendors, console=True,
+                     console_rows=None)
 
 
 def running_devices_for_ssid(ssid: str) -> StreamJob:
@@ -132,7 +135,7 @@ def passthrough_probes() -> StreamJob:
 
 def start_job(job: StreamJob, parsed_stream: DataFrame, out: str, checkpoint: str,
               url: str | None = None, send: Sender | None = None, console: bool | None = None,
-              console_rows: int | None = 20, **trigger) -> StreamingQuery:
+              **trigger) -> StreamingQuery:
     """Start ``job`` over a parsed probe stream; results land under ``out``."""
     actions = []
     if job.payload is not None and (url or send):
@@ -143,7 +146,7 @@ def start_job(job: StreamJob, parsed_stream: DataFrame, out: str, checkpoint: st
         actions.append(deliver)
     if job.console if console is None else console:
         def show(rows: DataFrame, epoch: int) -> None:
-            print_result(rows, console_rows, title=f"Batch: {epoch}")
+            print_result(rows, job.console_rows, title=f"Batch: {epoch}")
         actions.append(show)
     return start_query(job.build(parsed_stream), out, checkpoint, job.mode, tuple(actions),
                        job.transform, **trigger)
