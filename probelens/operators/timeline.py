@@ -39,7 +39,7 @@ def first_per_timestamp(probes: DataFrame) -> DataFrame:
 def chronological(probes: DataFrame) -> DataFrame:
     """Every probe with ``seq``: its position by ts, then file, then packet_no."""
     ordered = number_rows(probes, [F.col("ts"), F.col("file"), F.col("packet_no")], "seq")
-    return ordered.select("seq", *PROBE_COLUMNS)
+    return ordered.select("seq", "ts", "file", "packet_no", "ssid", "vendor", "mac")
 
 
 def replay_messages(probes: DataFrame) -> DataFrame:

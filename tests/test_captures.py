@@ -135,7 +135,8 @@ def test_timeline(spark, case):
             for i, t in enumerate(stamps)]
     same_rows(rows_of(cj.interarrival_gaps(spark, d)), gaps)
     chrono = sorted(probes, key=lambda p: (p[2], p[0].encode(), p[1]))
-    same_rows(rows_of(cj.chronological_probes(spark, d)), [(i + 1,) + p for i, p in enumerate(chrono)])
+    same_rows(rows_of(cj.chronological_probes(spark, d)),
+              [(i + 1, p[2], p[0], p[1], p[3], p[4], p[5]) for i, p in enumerate(chrono)])
 
 
 def _epoch_text(ts):
