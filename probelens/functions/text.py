@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal epoch: optional sign, digits, optional point, up to six
 # fraction digits.  Anything else (exponents, NaN, words) is not a time.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{0,6})?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{0,6})?\z"
 
 
 def epoch_text_to_ts(text: Column) -> Column:

@@ -43,6 +43,7 @@ def test_positional_parse_of_awkward_lines(spark):
         "12.1234567,x,y,z",
         "+3.,x,y,z",
         " 1.0,x,y,z",
+        "5\n,x,y,z",
     ])
     assert got[0] == (ts(1_000_000), "home", None, None)
     assert got[1] == (ts(1_000_000), "a", "b", "Apple")
@@ -56,6 +57,7 @@ def test_positional_parse_of_awkward_lines(spark):
     assert [g[0] for g in got[10:13]] == [None, None, None]
     assert got[13][0] == ts(3_000_000)
     assert got[14][0] is None
+    assert got[15][0] is None
 
 
 def test_binary_values_decode_strictly(spark):
