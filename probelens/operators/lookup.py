@@ -34,20 +34,21 @@ def with_vendor(df: DataFrame, vendors: DataFrame, mac_col: str = "mac",
     MAC at all) get ``unknown``.  Row count and order of ``df`` are unchanged.
     """
     reg = clean_vendors(vendors)
-    lengths = _prefix_lengths(reg)
+    lengths = [(bits, rows) for bits, rows in _prefix_lengths(reg) if bits % 4 == 0]
+    # One registry side keyed "bits:prefix" serves every prefix length, so the
+    # joins below share a single scan, deduplication and broadcast.
+    side = reg.select(F.concat_ws(":", F.col("bits").cast("string"), F.col("prefix")).alias("_vkey"), "vendor")
+    if sum(rows for _, rows in lengths) <= BROADCAST_MAX_ROWS:
+        side = F.broadcast(side)
     key = F.lower(F.col(mac_col))
     out = df
     picked = []
-    for i, (bits, rows) in enumerate(lengths):
-        if bits % 4:
-            continue
-        digits = bits // 4
-        side = (reg.where(F.col("bits") == bits)
-                .select(F.col("prefix").alias(f"_vp{i}"), F.col("vendor").alias(f"_vv{i}")))
-        if rows <= BROADCAST_MAX_ROWS:
-            side = F.broadcast(side)
-        out = out.join(side, F.substring(key, 1, digits) == F.col(f"_vp{i}"), "left")
+    for i, (bits, _) in enumerate(lengths):
+        v = side.alias(f"_v{i}")
+        probe_key = F.concat(F.lit(f"{bits}:"), F.substring(key, 1, bits // 4))
+        out = (out.join(v, probe_key == F.col(f"_v{i}._vkey"), "left")
+               .withColumn(f"_vv{i}", F.col(f"_v{i}.vendor"))
+               .drop(F.col(f"_v{i}._vkey")).drop(F.col(f"_v{i}.vendor")))
         picked.append(f"_vv{i}")
     vendor = F.coalesce(*[F.col(c) for c in picked], F.lit(unknown)) if picked else F.lit(unknown)
-    out = out.withColumn(out_col, vendor)
-    return out.drop(*picked, *[f"_vp{i}" for i in range(len(lengths))])
+    return out.withColumn(out_col, vendor).drop(*picked)
