@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from probelens.operators import metrics as m
 from probelens.operators import networks as n
+from probelens.operators import quality as q
 from probelens.operators.lookup import with_vendor
 from probelens.operators.messages import PARSED_COLUMNS, parse_messages
 from probelens.operators.pairs import shared_network_pairs as _pairs
@@ -150,6 +151,22 @@ def shared_network_pairs(spark: SparkSession, tables_dir: str, min_shared: int =
     return _pairs(t.parsed(spark, tables_dir), min_shared)
 
 
+def probes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rows, probes, devices and networks of the topic, by event time."""
+    return q.probes_per_hour(t.parsed(spark, tables_dir))
+
+
+def arrival_delays(spark: SparkSession, tables_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
+    """Per topic partition: how many timed records arrived late and the worst delay."""
+    msgs = t.messages(spark, tables_dir)
+    return q.arrival_delays(parse_messages(msgs, keep=("timestamp",)), late_after_seconds)
+
+
+def randomized_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor label: devices, and devices with a randomized MAC."""
+    return q.randomized_devices(t.parsed(spark, tables_dir))
+
+
 def telemetry_delivery(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
     """Deliver every dashboard payload (fixed metrics and per-vendor devices).
 
@@ -326,3 +343,30 @@ LEFT JOIN (SELECT DISTINCT prefix, bits, vendor FROM mac_vendors) v
   ON lower(substr(d.mac, 1, v.bits // 4)) = lower(v.prefix)
 GROUP BY d.mac
 """
+
+PROBES_PER_HOUR_SQL = PARSED_PROBES_SQL + """
+SELECT date_trunc('hour', ts) AS hour, count(*) AS "rows", count(DISTINCT ts) AS probes,
+       count(DISTINCT mac) AS devices, count(DISTINCT ssid) AS ssids
+FROM parsed WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+ARRIVAL_DELAYS_SQL = PARSED_PROBES_SQL + """
+, timed AS (
+  SELECT p.topic, p."partition",
+         (epoch_us(CAST(m."timestamp" AS TIMESTAMP)) - epoch_us(p.ts)) / 1000000.0 AS delay
+  FROM parsed p JOIN probe_messages m
+    ON p.topic = m.topic AND p."partition" = m."partition" AND p."offset" = m."offset"
+  WHERE p.ts IS NOT NULL
+)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE delay > 3600) AS late,
+       max(delay) AS max_delay_seconds
+FROM timed GROUP BY topic, "partition"
+"""
+
+RANDOMIZED_DEVICES_SQL = PARSED_PROBES_SQL + """
+SELECT vendor, count(DISTINCT mac) AS devices,
+       count(DISTINCT mac) FILTER (WHERE regexp_full_match(mac, '[0-9a-fA-F]{12}')
+                                   AND lower(substr(mac, 2, 1)) IN ('2', '3', '6', '7', 'a', 'b', 'e', 'f'))
+         AS randomized
+FROM parsed WHERE mac IS NOT NULL GROUP BY vendor
+"""

@@ -33,6 +33,9 @@ CASES = [
     (tj.devices_per_ssid, tj.DEVICES_PER_SSID_SQL),
     (tj.shared_network_pairs, tj.SHARED_NETWORK_PAIRS_SQL),
     (tj.vendor_lookup, tj.VENDOR_LOOKUP_SQL),
+    (tj.probes_per_hour, tj.PROBES_PER_HOUR_SQL),
+    (tj.arrival_delays, tj.ARRIVAL_DELAYS_SQL),
+    (tj.randomized_devices, tj.RANDOMIZED_DEVICES_SQL),
 ]
 
 
