@@ -1,7 +1,7 @@
 """Command line: run a batch job into a table, or a running query against Kafka.
 
     python -m probelens list
-    python -m probelens run JOB TABLES_DIR OUTPUT [--format parquet]
+    python -m probelens run JOB TABLES_DIR OUTPUT [--format parquet]   (OUTPUT must not exist)
     python -m probelens stream JOB --servers HOST:PORT --subscribe TOPIC --checkpoint DIR --out DIR
                                [--url TELEMETRY_URL] [--trigger "10 seconds"] [--param key=value ...]
 """
@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         fn = batch_jobs()[args.job]
         df = fn(spark, args.tables_dir, **_params(fn, args.param))
-        df.write.mode("overwrite").format(args.format).save(args.output)
+        df.write.mode("errorifexists").format(args.format).save(args.output)
         return 0
     from probelens.operators.messages import parse_records
     from probelens.sources.topic import read_topic

@@ -171,8 +171,8 @@ def telemetry_delivery(spark: SparkSession, tables_dir: str, url: str | None = N
     """Deliver every dashboard payload (fixed metrics and per-vendor devices).
 
     With ``url`` the payloads are POSTed, one HTTP session per partition;
-    without it they go to an outbox folder under the checkpoint root.  Returns
-    the delivered payload rows.
+    without it (local dry runs) they go to an outbox folder under the
+    checkpoint root.  Returns the delivered payload rows.
     """
     from probelens.session import scratch_path
     from probelens.sinks import FolderOutbox, post_payloads

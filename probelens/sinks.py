@@ -179,6 +179,8 @@ class FolderOutbox:
     """
 
     def __init__(self, folder: str):
+        if "://" in folder and not folder.startswith("file:"):
+            raise ValueError("FolderOutbox writes to a local folder only")
         self.folder = folder
 
     def __call__(self, payloads: Iterable[str]) -> None:
