@@ -42,7 +42,7 @@ def run_topic_job(spark: SparkSession, tables_dir: str, job: sj.StreamJob, out:
     query = sj.start_job(job, parse_records(records), out, checkpoint, url=url, send=send,
                          console=console)
     run_to_end(query)
-    return read_result(spark, out, job.schema, job.mode)
+    return read_result(spark, out, job.schema, job.mode, job.key)
 
 
 def stream_total_probes(spark, tables_dir, **kw):
@@ -89,6 +89,10 @@ def stream_common_ssids(spark, tables_dir, mac_a: str = DEFAULT_MAC, mac_b: str
     return run_topic_job(spark, tables_dir, sj.running_common_ssids(mac_a, mac_b), **kw)
 
 
+def stream_probes_per_hour(spark, tables_dir, **kw):
+    return run_topic_job(spark, tables_dir, sj.running_probes_per_hour(), **kw)
+
+
 def stream_parsed_probes(spark, tables_dir, **kw):
     return run_topic_job(spark, tables_dir, sj.passthrough_probes(), **kw)
 

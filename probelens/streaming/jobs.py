@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from probelens.operators import metrics as m
 from probelens.operators.messages import PARSED_COLUMNS
 from probelens.sinks import fixed_payload, keyed_payload, post_payloads, print_result
-from probelens.streaming.runner import start_query
+from probelens.streaming.runner import read_result, start_query
 
 Sender = Callable[[Iterable[str]], None]
 
@@ -37,6 +37,8 @@ class StreamJob:
     console: bool = False
     # Rows printed per micro-batch when printing; None prints the whole result.
     console_rows: int | None = 20
+    # Update mode: the columns identifying a result row across micro-batches.
+    key: tuple[str, ...] = ()
 
 
 def _long(name: str) -> T.StructType:
@@ -128,6 +130,31 @@ _PARSED_SCHEMA = T.StructType([
 ])
 
 
+_HOURLY = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("rows", T.LongType()),
+                        T.StructField("probes", T.LongType()), T.StructField("devices", T.LongType()),
+                        T.StructField("ssids", T.LongType())])
+
+
+def running_probes_per_hour(watermark: str = "72 hours", rsd: float = m.DEFAULT_RSD) -> StreamJob:
+    """Hourly event-time windows, updated as probes arrive.
+
+    Unlike the running totals, this job bounds its state: a window is final
+    once the watermark (latest event time seen minus ``watermark``) passes its
+    end, and probes later than that are dropped.  rows is exact; probes,
+    devices and networks are HyperLogLog++ estimates, since exact distinct
+    counts are not available on streams.
+    """
+    def build(p: DataFrame) -> DataFrame:
+        return (p.where(F.col("ts").isNotNull()).withWatermark("ts", watermark)
+                .groupBy(F.window("ts", "1 hour"))
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.approx_count_distinct("ts", rsd).alias("probes"),
+                     F.approx_count_distinct("mac", rsd).alias("devices"),
+                     F.approx_count_distinct("ssid", rsd).alias("ssids"))
+                .select(F.col("window.start").alias("hour"), "rows", "probes", "devices", "ssids"))
+    return StreamJob(build, "update", _HOURLY, key=("hour",))
+
+
 def passthrough_probes() -> StreamJob:
     """Every parsed record, appended as it arrives."""
     return StreamJob(lambda p: p.select(*PARSED_COLUMNS), "append", _PARSED_SCHEMA)
@@ -150,3 +177,8 @@ def start_job(job: StreamJob, parsed_stream: DataFrame, out: str, checkpoint: st
         actions.append(show)
     return start_query(job.build(parsed_stream), out, checkpoint, job.mode, tuple(actions),
                        job.transform, **trigger)
+
+
+def final_result(spark, job: StreamJob, out: str) -> DataFrame:
+    """The job's final result from its epoch folders (see read_result)."""
+    return read_result(spark, out, job.schema, job.mode, job.key)

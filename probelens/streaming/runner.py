@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -65,15 +65,24 @@ def list_epochs(spark: SparkSession, out: str) -> list[int]:
     return sorted(found)
 
 
-def read_result(spark: SparkSession, out: str, schema: StructType, mode: str) -> DataFrame:
-    """Final result: every epoch for append queries, the latest for complete ones."""
+def read_result(spark: SparkSession, out: str, schema: StructType, mode: str,
+                key: tuple[str, ...] = ()) -> DataFrame:
+    """Final result from the epoch folders.
+
+    append: every epoch's rows; complete: the latest epoch; update: for each
+    ``key``, its row from the latest epoch that updated it.
+    """
     epochs = list_epochs(spark, out)
     if not epochs:
         return spark.createDataFrame([], schema)
     if mode == "complete":
         return spark.read.schema(schema).parquet(f"{out}/epoch={epochs[-1]}")
-    paths = [f"{out}/epoch={e}" for e in epochs]
-    return spark.read.schema(schema).parquet(*paths).select(*[F.col(f.name) for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    rows = spark.read.option("basePath", out).parquet(*[f"{out}/epoch={e}" for e in epochs])
+    if mode == "update":
+        latest = Window.partitionBy(*key).orderBy(F.col("epoch").desc())
+        rows = rows.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
+    return rows.select(*[F.col(n).cast(f.dataType) for n, f in zip(names, schema.fields)])
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import json
 import os
@@ -54,7 +55,7 @@ def run_in_two_starts(spark, job, tables_dir, scratch, send=None):
             os.rename(files[2], os.path.join(src, os.path.basename(files[2])))
     epochs = sorted(glob.glob(os.path.join(out, "epoch=*")))
     assert len(epochs) >= 3
-    return read_result(spark, out, job.schema, job.mode)
+    return read_result(spark, out, job.schema, job.mode, job.key)
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +159,21 @@ def test_incremental_capture_ingestion_with_restart(spark, scratch):
 def test_stream_ingest_plan_equals_batch(spark):
     d = tables("sf0.01")
     same_rows(rows_of(sjp.stream_ingest_captures(spark, d)), rows_of(cj.ingest_captures(spark, d)))
+
+
+def test_hourly_windows_with_watermark(spark, parsed, scratch):
+    from probelens.operators.quality import probes_per_hour
+    got = {r["hour"]: r for r in run_in_two_starts(spark, sj.running_probes_per_hour(), tables("sf0.01"),
+                                                   scratch).collect()}
+    exact = {r["hour"]: r for r in probes_per_hour(parsed).collect()}
+    # Windows ending before the final watermark may lose probes that arrived
+    # after it passed (such as times before 1970); every other window is whole.
+    final_watermark = max(exact) - datetime.timedelta(hours=72)
+    assert set(got) <= set(exact)
+    assert all(h < final_watermark for h in set(exact) - set(got))
+    for hour, row in exact.items():
+        if hour < final_watermark:
+            continue
+        assert got[hour]["rows"] == row["rows"]
+        for col in ("probes", "devices", "ssids"):
+            assert abs(got[hour][col] - row[col]) <= max(1, 0.15 * row[col])
