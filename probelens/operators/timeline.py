@@ -64,8 +64,12 @@ def interarrival_gaps(probes: DataFrame, speed: float = 1.0,
     """
     if speed <= 0:
         raise ValueError("speed must be positive")
-    stamps = probes.where(F.col("ts").isNotNull()).select(F.unix_micros("ts").alias("us")).distinct()
-    stats = stamps.agg(F.min("us").alias("lo"), F.max("us").alias("hi"), F.count("us").alias("n")).first()
+    timed = probes.where(F.col("ts").isNotNull()).select(F.unix_micros("ts").alias("us"))
+    # Bucket sizing needs only the time span and roughly how many distinct
+    # timestamps there are: one pass with map-side partial aggregation, no shuffle.
+    stats = timed.agg(F.min("us").alias("lo"), F.max("us").alias("hi"),
+                      F.approx_count_distinct("us").alias("n")).first()
+    stamps = timed.distinct()
     if not stats["n"]:
         return stamps.select(F.timestamp_micros("us").alias("ts"), F.lit(0.0).alias("gap_seconds"))
     span = stats["hi"] - stats["lo"] + 1

@@ -29,12 +29,15 @@ SUBSCRIBE_MODES = ("subscribe", "subscribePattern", "assign")
 
 def read_topic(spark: SparkSession, servers: str, mode: str, topics: str,
                stream: bool = True, starting_offsets: str = "earliest",
+               max_offsets_per_trigger: int | None = None,
                options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to Kafka by topic list, pattern or explicit partitions.
 
     ``mode`` is ``subscribe`` (comma-separated topics), ``subscribePattern``
     (a Java regex) or ``assign`` (JSON such as ``{"wifi.probes":[0,1]}``).
-    Needs the spark-sql-kafka connector on the classpath.
+    ``max_offsets_per_trigger`` bounds each micro-batch, which keeps catch-up
+    after downtime from producing one huge batch.  Needs the spark-sql-kafka
+    connector on the classpath.
     """
     if mode not in SUBSCRIBE_MODES:
         raise ValueError(f"mode must be one of {SUBSCRIBE_MODES}, not {mode!r}")
@@ -45,6 +48,8 @@ def read_topic(spark: SparkSession, servers: str, mode: str, topics: str,
               .option("startingOffsets", starting_offsets))
     if not stream:
         reader = reader.option("endingOffsets", "latest")
+    elif max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()
