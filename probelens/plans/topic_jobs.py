@@ -187,7 +187,7 @@ def telemetry_delivery(spark: SparkSession, tables_dir: str, url: str | None = N
     return spark.read.text(outbox).withColumnRenamed("value", "payload")
 
 
-# Reference SQL (DuckDB) over the raw tables, stating what the jobs above
+# Expected-result SQL (DuckDB) over the raw tables, stating what the jobs above
 # return.  Tests run it against views named probe_messages and mac_vendors.
 
 # The positional parse as a WITH clause: strict UTF-8, split at every comma,

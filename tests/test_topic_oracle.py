@@ -1,4 +1,4 @@
-"""Topic-side jobs against their reference SQL, run by DuckDB on the same tables."""
+"""Topic-side jobs against their expected-result SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     d = tables(scale)
     expected = duck(d).execute(sql).fetchall()
     same_rows(rows_of(job(spark, d)), expected)
