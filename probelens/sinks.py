@@ -166,9 +166,14 @@ def publish_in_order(numbered: DataFrame, servers: str, topic: str, topic_partit
     partition i, written in seq order by one task, and the runs are written in
     parallel.
     """
-    runs = (numbered.repartitionByRange(topic_partitions, "seq").sortWithinPartitions("seq")
-            .withColumn("partition", F.spark_partition_id()))
-    write_topic(runs.select("value", "partition"), servers, topic)
+    write_topic(ordered_runs(numbered, topic_partitions), servers, topic)
+
+
+def ordered_runs(numbered: DataFrame, topic_partitions: int) -> DataFrame:
+    """``value, partition``: contiguous seq ranges, one per topic partition, each in seq order."""
+    return (numbered.repartitionByRange(topic_partitions, "seq").sortWithinPartitions("seq")
+            .select("value", F.spark_partition_id().alias("partition"), "seq")
+            .select("value", "partition"))
 
 
 class FolderOutbox:
