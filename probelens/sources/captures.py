@@ -15,6 +15,7 @@ import struct
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -142,6 +143,62 @@ def _end_of_records(buf: bytes, order: str) -> int:
     return pos
 
 
+def _record_starts(buf: bytes, order: str, limit: int) -> Iterator[list[int]]:
+    """Offsets of complete record headers, in chunks of at most ``limit``.
+
+    The only sequential step: each record's position depends on the length of
+    the one before it.  Everything else is gathered with numpy per chunk.
+    """
+    length = struct.Struct("<I" if order == "little" else ">I").unpack_from
+    pos, end, chunk = PCAP_HEADER_LEN, len(buf), []
+    while pos + RECORD_HEADER_LEN <= end:
+        nxt = pos + RECORD_HEADER_LEN + length(buf, pos + 8)[0]
+        if nxt > end:
+            break
+        chunk.append(pos)
+        if len(chunk) == limit:
+            yield chunk
+            chunk = []
+        pos = nxt
+    if chunk:
+        yield chunk
+
+
+def _byte_at(arr: np.ndarray, at: np.ndarray, valid: np.ndarray) -> pa.Array:
+    """arr[at] where valid, NULL elsewhere."""
+    safe = np.where(valid, at, 0)
+    return pa.array(arr[safe].astype(np.int32), mask=~valid, type=pa.int32())
+
+
+def _packets(path: str, arr: np.ndarray, starts: list[int], order: str, precision: str,
+             first_no: int) -> pa.RecordBatch:
+    heads = np.asarray(starts, dtype=np.int64)
+    n = len(heads)
+    fields = arr[heads[:, None] + np.arange(RECORD_HEADER_LEN)].view("<u4" if order == "little" else ">u4")
+    ts_sec, ts_sub, incl = (fields[:, i].astype(np.int64) for i in range(3))
+    micros = ts_sec * 1_000_000 + (ts_sub // 1000 if precision == "ns" else ts_sub)
+    data_at = heads + RECORD_HEADER_LEN
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(incl, out=offsets[1:])
+    values = arr[np.repeat(data_at - offsets[:-1], incl) + np.arange(offsets[-1])]
+    data = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets.astype(np.int32)),
+                                                  pa.py_buffer(values)])
+    has_rt = incl >= 4
+    rt = np.where(has_rt, arr[np.where(has_rt, data_at + 2, 0)].astype(np.int64)
+                  + arr[np.where(has_rt, data_at + 3, 0)].astype(np.int64) * 256, 0)
+    ie = rt + _FIRST_ELEMENT
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.full(n, path, dtype=object), pa.string()),
+        pa.array(np.arange(first_no, first_no + n, dtype=np.int64)),
+        pa.array(micros).cast(pa.timestamp("us", tz="UTC")),
+        data,
+        pa.array(rt.astype(np.int32), mask=~has_rt, type=pa.int32()),
+        _byte_at(arr, data_at + rt, has_rt & (incl > rt)),
+        _byte_at(arr, data_at + ie, has_rt & (incl > ie)),
+        _byte_at(arr, data_at + ie + 1, has_rt & (incl > ie + 1)),
+    ], schema=_ARROW_PACKETS)
+
+
 def _packet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: capture-file rows -> packet rows, in bounded batches."""
     for batch in batches:
@@ -152,39 +209,11 @@ def _packet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             order, precision, link = parse_header(buf)
             if link != LINKTYPE_RADIOTAP:
                 continue
-            cols = ([], [], [], [], [], [], [])
-            nos, stamps, datas, rts, fcs, ids, lens = cols
-            view = memoryview(buf)
-            for no, ts, start, length in walk_records(buf, order, precision):
-                nos.append(no)
-                stamps.append(ts)
-                datas.append(view[start:start + length].tobytes())
-                rt = buf[start + 2] | (buf[start + 3] << 8) if length >= 4 else None
-                rts.append(rt)
-                fcs.append(buf[start + rt] if rt is not None and length > rt else None)
-                ie = None if rt is None else rt + _FIRST_ELEMENT
-                ids.append(buf[start + ie] if ie is not None and length > ie else None)
-                lens.append(buf[start + ie + 1] if ie is not None and length > ie + 1 else None)
-                if len(nos) >= RECORDS_PER_BATCH:
-                    yield _packets(path, cols)
-                    for c in cols:
-                        c.clear()
-            if nos:
-                yield _packets(path, cols)
-
-
-def _packets(path, cols) -> pa.RecordBatch:
-    nos, stamps, datas, rts, fcs, ids, lens = cols
-    return pa.RecordBatch.from_arrays([
-        pa.array([path] * len(nos), pa.string()),
-        pa.array(nos, pa.int64()),
-        pa.array(stamps, pa.int64()).cast(pa.timestamp("us", tz="UTC")),
-        pa.array(datas, pa.binary()),
-        pa.array(rts, pa.int32()),
-        pa.array(fcs, pa.int32()),
-        pa.array(ids, pa.int32()),
-        pa.array(lens, pa.int32()),
-    ], schema=_ARROW_PACKETS)
+            arr = np.frombuffer(buf, dtype=np.uint8)
+            first_no = 1
+            for starts in _record_starts(buf, order, RECORDS_PER_BATCH):
+                yield _packets(path, arr, starts, order, precision, first_no)
+                first_no += len(starts)
 
 
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
