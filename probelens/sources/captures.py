@@ -117,32 +117,6 @@ def parse_header(buf: bytes) -> tuple[str | None, str | None, int | None]:
     return order, precision, link
 
 
-def walk_records(buf: bytes, order: str, precision: str) -> Iterator[tuple[int, int, int, int]]:
-    """Yield (record_no, ts_micros, data_start, data_len) of each complete record."""
-    fmt = struct.Struct("<IIII" if order == "little" else ">IIII")
-    divisor = 1000 if precision == "ns" else 1
-    pos, end, no = PCAP_HEADER_LEN, len(buf), 0
-    while pos + RECORD_HEADER_LEN <= end:
-        ts_sec, ts_sub, incl, _orig = fmt.unpack_from(buf, pos)
-        start = pos + RECORD_HEADER_LEN
-        if start + incl > end:
-            return
-        no += 1
-        yield no, ts_sec * 1_000_000 + ts_sub // divisor, start, incl
-        pos = start + incl
-
-
-def _end_of_records(buf: bytes, order: str) -> int:
-    fmt = struct.Struct("<I" if order == "little" else ">I")
-    pos, end = PCAP_HEADER_LEN, len(buf)
-    while pos + RECORD_HEADER_LEN <= end:
-        (incl,) = fmt.unpack_from(buf, pos + 8)
-        if pos + RECORD_HEADER_LEN + incl > end:
-            break
-        pos += RECORD_HEADER_LEN + incl
-    return pos
-
-
 def _record_starts(buf: bytes, order: str, limit: int) -> Iterator[list[int]]:
     """Offsets of complete record headers, in chunks of at most ``limit``.
 
@@ -230,8 +204,12 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 if len(buf) < PCAP_HEADER_LEN:
                     records, truncated = 0, len(buf) > 0
                 else:
-                    records = sum(1 for _ in walk_records(buf, order, precision))
-                    truncated = _end_of_records(buf, order) < len(buf)
+                    records, end = 0, PCAP_HEADER_LEN
+                    length = struct.Struct("<I" if order == "little" else ">I").unpack_from
+                    for starts in _record_starts(buf, order, RECORDS_PER_BATCH):
+                        records += len(starts)
+                        end = starts[-1] + RECORD_HEADER_LEN + length(buf, starts[-1] + 8)[0]
+                    truncated = end < len(buf)
             rows["path"].append(path)
             rows["byte_order"].append(order)
             rows["precision"].append(precision)
