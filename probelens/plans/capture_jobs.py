@@ -26,22 +26,27 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packets with radiotap length and 802.11 frame type and subtype."""
     return _frames(spark, tables_dir).select(*ing.FRAME_COLUMNS)
 
 
 def probe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probe-request frames with a complete 802.11 header."""
     return ing.probe_frames(_frames(spark, tables_dir)).select(*ing.FRAME_COLUMNS)
 
 
 def extract_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAC and strictly UTF-8 SSID of every probe frame (NULL when undecodable)."""
     return ing.extract_probes(ing.probe_frames(_frames(spark, tables_dir)))
 
 
 def extract_probes_ascii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As extract_probes, but any byte of 0x80 or above makes the SSID NULL."""
     return ing.extract_probes(ing.probe_frames(_frames(spark, tables_dir)), charset="ascii")
 
 
 def rejected_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probe frames whose SSID is unusable, with the reason, for quarantine."""
     return ing.rejected_probes(ing.probe_frames(_frames(spark, tables_dir)))
 
 
@@ -65,48 +70,59 @@ def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offline_vendor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per vendor from the captures."""
     return m.devices_per_vendor(t.capture_probes(spark, tables_dir))
 
 
 def offline_ssid_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks at ranks 2 to 5 by probe requests in the captures."""
     return m.top_ssids(t.capture_probes(spark, tables_dir), k=4, skip=1)
 
 
 def ssid_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probe requests per network in the captures, BROADCAST as one group."""
     return m.ssid_popularity(t.capture_probes(spark, tables_dir))
 
 
 def vendor_buckets(spark: SparkSession, tables_dir: str,
                    named: Sequence[str] = m.NAMED_VENDORS) -> DataFrame:
+    """Devices per named vendor, every other vendor totalled as Others."""
     return m.vendor_buckets(t.capture_probes(spark, tables_dir), named)
 
 
 def others_running_total(spark: SparkSession, tables_dir: str,
                          named: Sequence[str] = m.NAMED_VENDORS) -> DataFrame:
+    """Running total of devices over the vendors outside the named list."""
     return m.others_running_total(t.capture_probes(spark, tables_dir), named)
 
 
 def preferred_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's directed networks in arrival order, repeats kept."""
     return n.preferred_networks(t.capture_probes(spark, tables_dir))
 
 
 def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's (ts, ssid, vendor) events in arrival order."""
     return n.device_history(t.capture_probes(spark, tables_dir))
 
 
 def ssid_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each network's (ts, mac) events in arrival order."""
     return n.ssid_history(t.capture_probes(spark, tables_dir))
 
 
 def first_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first probe to arrive at each distinct timestamp."""
     return tl.first_per_timestamp(t.capture_probes(spark, tables_dir))
 
 
 def interarrival_gaps(spark: SparkSession, tables_dir: str, speed: float = 1.0) -> DataFrame:
+    """Seconds from each distinct timestamp to the next, divided by speed."""
     return tl.interarrival_gaps(t.capture_probes(spark, tables_dir), speed)
 
 
 def chronological_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every capture probe numbered by time, then file, then packet number."""
     return tl.chronological(t.capture_probes(spark, tables_dir))
 
 
@@ -121,4 +137,5 @@ def publish_first_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def probes_to_quoted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quoted CSV messages of every capture probe, safe for any SSID."""
     return to_quoted_messages(t.capture_probes(spark, tables_dir), keep=("file", "packet_no"))

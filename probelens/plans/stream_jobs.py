@@ -46,54 +46,67 @@ def run_topic_job(spark: SparkSession, tables_dir: str, job: sj.StreamJob, out:
 
 
 def stream_total_probes(spark, tables_dir, **kw):
+    """Running estimate of distinct probe timestamps, posted as TotalProbes."""
     return run_topic_job(spark, tables_dir, sj.running_total_probes(), **kw)
 
 
 def stream_directed_probes(spark, tables_dir, **kw):
+    """Running estimate of distinct directed-probe timestamps, printed."""
     return run_topic_job(spark, tables_dir, sj.running_directed_probes(), **kw)
 
 
 def stream_wildcard_probes(spark, tables_dir, **kw):
+    """Running estimate of distinct wildcard-probe timestamps, posted as count."""
     return run_topic_job(spark, tables_dir, sj.running_wildcard_probes(), **kw)
 
 
 def stream_distinct_devices(spark, tables_dir, **kw):
+    """Running estimate of distinct devices, posted as TotalDeMacs."""
     return run_topic_job(spark, tables_dir, sj.running_distinct_devices(), **kw)
 
 
 def stream_distinct_ssids(spark, tables_dir, **kw):
+    """Running estimate of distinct networks, posted as TotalDeSsid."""
     return run_topic_job(spark, tables_dir, sj.running_distinct_ssids(), **kw)
 
 
 def stream_distinct_vendors(spark, tables_dir, **kw):
+    """Running estimate of distinct vendor labels, printed."""
     return run_topic_job(spark, tables_dir, sj.running_distinct_vendors(), **kw)
 
 
 def stream_devices_per_vendor(spark, tables_dir, **kw):
+    """Running exact devices per vendor, posted as {vendor: devices}."""
     return run_topic_job(spark, tables_dir, sj.running_devices_per_vendor(), **kw)
 
 
 def stream_directed_per_vendor(spark, tables_dir, **kw):
+    """Running directed probe rows per vendor, posted as {vendor: probes}."""
     return run_topic_job(spark, tables_dir, sj.running_directed_per_vendor(), **kw)
 
 
 def stream_vendor_ranking(spark, tables_dir, **kw):
+    """Running vendor ranking by devices, printed whole each micro-batch."""
     return run_topic_job(spark, tables_dir, sj.running_vendor_ranking(), **kw)
 
 
 def stream_devices_for_ssid(spark, tables_dir, ssid: str = DEFAULT_SSID, **kw):
+    """Running list of devices that asked for one network, printed."""
     return run_topic_job(spark, tables_dir, sj.running_devices_for_ssid(ssid), **kw)
 
 
 def stream_common_ssids(spark, tables_dir, mac_a: str = DEFAULT_MAC, mac_b: str = DEFAULT_MAC_B, **kw):
+    """Each network both devices asked for, appended once."""
     return run_topic_job(spark, tables_dir, sj.running_common_ssids(mac_a, mac_b), **kw)
 
 
 def stream_probes_per_hour(spark, tables_dir, **kw):
+    """Hourly event-time windows with a watermark, updated as probes arrive."""
     return run_topic_job(spark, tables_dir, sj.running_probes_per_hour(), **kw)
 
 
 def stream_parsed_probes(spark, tables_dir, **kw):
+    """Every parsed record appended as it arrives."""
     return run_topic_job(spark, tables_dir, sj.passthrough_probes(), **kw)
 
 

@@ -40,6 +40,7 @@ def parse_quoted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probes_of_device(spark: SparkSession, tables_dir: str, mac: str = DEFAULT_MAC) -> DataFrame:
+    """Every parsed record of one device."""
     return m.by_key(t.parsed(spark, tables_dir), mac=mac).select(*PARSED_COLUMNS)
 
 
@@ -50,104 +51,129 @@ def vendor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null probe timestamps: the dashboard's probe total."""
     return m.total_probes(t.parsed(spark, tables_dir))
 
 
 def total_probe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable records, directed rows and wildcard rows, every repeat counted."""
     return m.total_probe_rows(parse_messages(t.messages(spark, tables_dir), keep=("value",)))
 
 
 def directed_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct timestamps of directed probes (ssid set and not exactly BROADCAST)."""
     return m.directed_probes(t.parsed(spark, tables_dir))
 
 
 def wildcard_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct timestamps of wildcard probes (ssid exactly BROADCAST)."""
     return m.wildcard_probes(t.parsed(spark, tables_dir))
 
 
 def distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null MACs on the topic."""
     return m.distinct_devices(t.parsed(spark, tables_dir))
 
 
 def distinct_ssids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null network names, BROADCAST counting as one."""
     return m.distinct_ssids(t.parsed(spark, tables_dir))
 
 
 def distinct_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null vendor labels, None counting as one."""
     return m.distinct_vendors(t.parsed(spark, tables_dir))
 
 
 def approx_total_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate (rsd 0.05) of distinct probe timestamps."""
     return m.total_probes(t.parsed(spark, tables_dir), exact=False)
 
 
 def approx_distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate (rsd 0.05) of distinct MACs."""
     return m.distinct_devices(t.parsed(spark, tables_dir), exact=False)
 
 
 def approx_distinct_ssids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate (rsd 0.05) of distinct network names."""
     return m.distinct_ssids(t.parsed(spark, tables_dir), exact=False)
 
 
 def approx_distinct_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate (rsd 0.05) of distinct vendor labels."""
     return m.distinct_vendors(t.parsed(spark, tables_dir), exact=False)
 
 
 def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six exact dashboard counts from one aggregation over one scan."""
     return m.dashboard_metrics(t.parsed(spark, tables_dir))
 
 
 def metric_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four fixed dashboard metrics with their single-key JSON payloads."""
     return _metric_payloads(m.dashboard_metrics(t.parsed(spark, tables_dir)))
 
 
 def devices_per_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per vendor label (NULL vendor and NULL mac each count)."""
     return m.devices_per_vendor(t.parsed(spark, tables_dir))
 
 
 def vendor_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices per vendor with a {vendor: devices} JSON payload per row."""
     return _vendor_payloads(m.devices_per_vendor(t.parsed(spark, tables_dir)))
 
 
 def directed_per_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed probe rows per vendor label, repeats counted."""
     return m.directed_per_vendor(t.parsed(spark, tables_dir))
 
 
 def vendor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors by distinct devices, largest first, with a unique 1-based rank."""
     return m.vendor_ranking(t.parsed(spark, tables_dir))
 
 
 def devices_for_ssid(spark: SparkSession, tables_dir: str, ssid: str = DEFAULT_SSID) -> DataFrame:
+    """Distinct devices that asked for one network."""
     return n.devices_for_ssid(t.parsed(spark, tables_dir), ssid)
 
 
 def ssids_for_device(spark: SparkSession, tables_dir: str, mac: str = DEFAULT_MAC) -> DataFrame:
+    """Distinct networks one device asked for, BROADCAST included."""
     return n.ssids_for_device(t.parsed(spark, tables_dir), mac)
 
 
 def common_ssids(spark: SparkSession, tables_dir: str, mac_a: str = DEFAULT_MAC,
                  mac_b: str = DEFAULT_MAC_B) -> DataFrame:
+    """Networks both devices asked for, ascending."""
     return n.common_ssids(t.parsed(spark, tables_dir), mac_a, mac_b)
 
 
 def common_ssid_count(spark: SparkSession, tables_dir: str, mac_a: str = DEFAULT_MAC,
                       mac_b: str = DEFAULT_MAC_B) -> DataFrame:
+    """How many networks both devices asked for."""
     return n.common_ssid_count(t.parsed(spark, tables_dir), mac_a, mac_b)
 
 
 def top_ssids(spark: SparkSession, tables_dir: str, k: int = 4, skip: int = 1) -> DataFrame:
+    """Networks at ranks skip+1..skip+k by probe rows (the offline ranking skips rank 1)."""
     return m.top_ssids(t.parsed(spark, tables_dir), k, skip)
 
 
 def top_directed_ssids(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most requested real networks, directed probes only."""
     return m.top_directed_ssids(t.parsed(spark, tables_dir), k)
 
 
 def devices_per_ssid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per network."""
     return m.devices_per_ssid(t.parsed(spark, tables_dir))
 
 
 def shared_network_pairs(spark: SparkSession, tables_dir: str, min_shared: int = 3) -> DataFrame:
+    """Device pairs sharing at least min_shared directed networks."""
     return _pairs(t.parsed(spark, tables_dir), min_shared)
 
 
