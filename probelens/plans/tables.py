@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from probelens.operators.ingest import ingest_probes
@@ -48,7 +46,3 @@ def parsed(spark: SparkSession, tables_dir: str, quoted: bool = False) -> DataFr
 def capture_probes(spark: SparkSession, tables_dir: str, charset: str = "utf-8") -> DataFrame:
     """Probes decoded from the capture files, with vendors."""
     return ingest_probes(capture_files(spark, tables_dir), vendors(spark, tables_dir), charset)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -127,12 +127,14 @@ def print_result(df: DataFrame, num_rows: int | None = 20, title: str | None = N
 
 
 def write_console(df: DataFrame, mode: str = "complete", checkpoint: str | None = None,
-                  num_rows: int = 20):
+                  num_rows: int = 20, available_now: bool = False):
     """Start a console sink for a streaming frame, cells untruncated."""
     w = (df.writeStream.format("console").outputMode(mode)
          .option("truncate", "false").option("numRows", str(num_rows)))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
     return w.start()
 
 

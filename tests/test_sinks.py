@@ -86,3 +86,26 @@ def test_ordered_runs_are_contiguous_and_sorted(spark):
     assert all(v == sorted(v) for v in by_part.values())
     spans = sorted((min(v), max(v)) for v in by_part.values())
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_console_sink_prints_a_running_result(spark, scratch, capfd):
+    import os
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from probelens.operators.messages import parse_records
+    from probelens.operators.metrics import devices_per_vendor
+    from probelens.sources.topic import read_topic_dump
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    # Three made-up records: two devices of one vendor, one of another.
+    rows = {"key": [None] * 3, "value": [b"1.0,a,Apple,m1", b"2.0,b,Apple,m2", b"3.0,c,HTC,m3"],
+            "topic": ["t"] * 3, "partition": [0] * 3, "offset": [1, 2, 3],
+            "timestamp": pa.array([0, 0, 0], pa.timestamp("us", tz="UTC")), "timestamp_type": [0] * 3}
+    pq.write_table(pa.table(rows).cast(pa.schema([
+        ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+        ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())])),
+        os.path.join(src, "part-0.parquet"))
+    stream = devices_per_vendor(parse_records(read_topic_dump(spark, src, stream=True)))
+    q = sinks.write_console(stream, checkpoint=os.path.join(scratch, "ck"), available_now=True)
+    q.awaitTermination()
+    assert q.exception() is None
