@@ -53,3 +53,18 @@ def csv_fields(text: Column) -> Column:
         return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
     return F.transform(raw, unquote)
+
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of ``ts``, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probelens.functions.text import utc_hour
+
 # A MAC is locally administered (typically randomized) when bit 0x02 of its
 # first octet is set: the second hex digit is one of these.
 LOCAL_BIT_DIGITS = "2367abef"
@@ -20,7 +22,7 @@ MAC_PATTERN = "^[0-9a-fA-F]{12}\\z"
 def probes_per_hour(probes: DataFrame) -> DataFrame:
     """Rows, distinct timestamps, devices and networks per hour of event time."""
     return (probes.where(F.col("ts").isNotNull())
-            .groupBy(F.date_trunc("hour", "ts").alias("hour"))
+            .groupBy(utc_hour(F.col("ts")).alias("hour"))
             .agg(F.count(F.lit(1)).cast("long").alias("rows"),
                  F.count_distinct("ts").cast("long").alias("probes"),
                  F.count_distinct("mac").cast("long").alias("devices"),

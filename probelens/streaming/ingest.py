@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from probelens.functions.text import utc_date
 from probelens.operators.ingest import (PROBE_COLUMNS, extract_probes, label_wildcards,
                                         probe_frames_of, rejected_probes, split_invalid)
 from probelens.operators.lookup import with_vendor
@@ -34,7 +35,7 @@ def decode_captures(files: DataFrame, vendors: DataFrame) -> tuple[DataFrame, Da
 
 def _write_all(files: DataFrame, vendors: DataFrame, root: str, suffix: str, mode: str) -> None:
     probes, rejected, report = decode_captures(files, vendors)
-    (probes.withColumn("date", F.to_date("ts"))
+    (probes.withColumn("date", utc_date(F.col("ts")))
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(f"{root}/probes{suffix}"))
     rejected.write.mode(mode).parquet(f"{root}/rejected{suffix}")
@@ -61,7 +62,7 @@ def start_ingest(files_stream: DataFrame, vendors: DataFrame, root: str, checkpo
         cached = batch.select("path", "content").persist()
         try:
             probes, rejected, report = decode_captures(cached, vendors)
-            (probes.withColumn("date", F.to_date("ts"))
+            (probes.withColumn("date", utc_date(F.col("ts")))
              .write.mode("overwrite").partitionBy("date").parquet(f"{root}/probes/epoch={epoch}"))
             rejected.write.mode("overwrite").parquet(f"{root}/rejected/epoch={epoch}")
             report.write.mode("overwrite").parquet(f"{root}/files/epoch={epoch}")

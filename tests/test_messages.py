@@ -123,3 +123,16 @@ def test_probes_to_quoted_messages_law_on_captures(spark):
     back = parsed.select(F.col("topic").alias("file"), F.col("offset").alias("packet_no"), "ts", "ssid",
                          "vendor", "mac")
     assert rows_of(back) == rows_of(probes)
+
+
+def test_utc_hour_and_date_ignore_the_session_time_zone(spark):
+    from probelens.functions.text import utc_date, utc_hour
+    df = spark.createDataFrame([(datetime.datetime(2026, 3, 14, 23, 59, 59, tzinfo=UTC),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(F.unix_micros(utc_hour(F.col("ts"))).alias("h"), utc_date(F.col("ts")).alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["h"] == int(datetime.datetime(2026, 3, 14, 23, tzinfo=UTC).timestamp()) * 1_000_000
+    assert row["d"] == datetime.date(2026, 3, 14)
