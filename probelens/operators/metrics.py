@@ -63,19 +63,33 @@ def _single_count(probes: DataFrame, col: str, name: str, exact: bool, rsd: floa
     return probes.agg(_distinct(c, exact, rsd).cast("long").alias(name))
 
 
-def total_probes(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Probes as the dashboard counts them: distinct non-null timestamps."""
-    return _single_count(probes, "ts", "probes", exact, rsd)
+def _probe_count(probes: DataFrame, where: Column | None, exact: bool, rsd: float, by: str) -> DataFrame:
+    if by == "row":
+        counted = F.count(F.lit(1)) if where is None else F.count_if(where)
+        return probes.agg(counted.cast("long").alias("probes"))
+    if by != "ts":
+        raise ValueError("by must be 'ts' or 'row'")
+    return _single_count(probes, "ts", "probes", exact, rsd, where)
 
 
-def directed_probes(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Distinct timestamps of directed probes."""
-    return _single_count(probes, "ts", "probes", exact, rsd, is_directed())
+def total_probes(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD, by: str = "ts") -> DataFrame:
+    """Probes as the dashboard counts them: distinct non-null timestamps.
+
+    Probes sharing a timestamp count once; ``by="row"`` counts every row instead.
+    """
+    return _probe_count(probes, None, exact, rsd, by)
+
+
+def directed_probes(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD,
+                    by: str = "ts") -> DataFrame:
+    """Distinct timestamps of directed probes (rows with ``by="row"``)."""
+    return _probe_count(probes, is_directed(), exact, rsd, by)
 
 
-def wildcard_probes(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Distinct timestamps of wildcard probes."""
-    return _single_count(probes, "ts", "probes", exact, rsd, is_wildcard())
+def wildcard_probes(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD,
+                    by: str = "ts") -> DataFrame:
+    """Distinct timestamps of wildcard probes (rows with ``by="row"``)."""
+    return _probe_count(probes, is_wildcard(), exact, rsd, by)
 
 
 def distinct_devices(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:

@@ -57,6 +57,8 @@ def test_counts(probes):
     assert m.total_probes(probes).first()[0] == 9
     assert m.directed_probes(probes).first()[0] == 6
     assert m.wildcard_probes(probes).first()[0] == 4
+    by_row = [f(probes, by="row").first()[0] for f in (m.total_probes, m.directed_probes, m.wildcard_probes)]
+    assert by_row == [11, 7, 4]
     row = m.dashboard_metrics(probes).first()
     assert tuple(row) == (9, 6, 4, 5, 5, 4)
 
