@@ -102,12 +102,18 @@ def probe_frames_of(capture_files: DataFrame) -> DataFrame:
     return split_packets(capture_files, header_fields=True).transform(decode_frames).transform(probe_frames)
 
 
+def decoded_probes(capture_files: DataFrame, charset: str = "utf-8") -> DataFrame:
+    """capture files -> valid probes ``file, packet_no, ts, ssid, mac``, without vendors.
+
+    For jobs that never read the vendor, this skips the registry lookup.
+    """
+    valid, _ = split_invalid(extract_probes(probe_frames_of(capture_files), charset))
+    return label_wildcards(valid).select("file", "packet_no", "ts", "ssid", "mac")
+
+
 def ingest_probes(capture_files: DataFrame, vendors: DataFrame, charset: str = "utf-8") -> DataFrame:
     """capture files -> typed probes ``file, packet_no, ts, ssid, vendor, mac``.
 
     Undecodable probes are left out (see :func:`rejected_probes`); repeats stay.
     """
-    valid, _ = split_invalid(extract_probes(probe_frames_of(capture_files), charset))
-    return (valid.transform(label_wildcards)
-            .transform(lambda p: with_vendor(p, vendors))
-            .select(*PROBE_COLUMNS))
+    return with_vendor(decoded_probes(capture_files, charset), vendors).select(*PROBE_COLUMNS)

@@ -76,12 +76,12 @@ def offline_vendor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offline_ssid_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Networks at ranks 2 to 5 by probe requests in the captures."""
-    return m.top_ssids(t.capture_probes(spark, tables_dir), k=4, skip=1)
+    return m.top_ssids(t.capture_probes_without_vendor(spark, tables_dir), k=4, skip=1)
 
 
 def ssid_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probe requests per network in the captures, BROADCAST as one group."""
-    return m.ssid_popularity(t.capture_probes(spark, tables_dir))
+    return m.ssid_popularity(t.capture_probes_without_vendor(spark, tables_dir))
 
 
 def vendor_buckets(spark: SparkSession, tables_dir: str,
@@ -98,7 +98,7 @@ def others_running_total(spark: SparkSession, tables_dir: str,
 
 def preferred_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's directed networks in arrival order, repeats kept."""
-    return n.preferred_networks(t.capture_probes(spark, tables_dir))
+    return n.preferred_networks(t.capture_probes_without_vendor(spark, tables_dir))
 
 
 def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ssid_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each network's (ts, mac) events in arrival order."""
-    return n.ssid_history(t.capture_probes(spark, tables_dir))
+    return n.ssid_history(t.capture_probes_without_vendor(spark, tables_dir))
 
 
 def first_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def first_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interarrival_gaps(spark: SparkSession, tables_dir: str, speed: float = 1.0) -> DataFrame:
     """Seconds from each distinct timestamp to the next, divided by speed."""
-    return tl.interarrival_gaps(t.capture_probes(spark, tables_dir), speed)
+    return tl.interarrival_gaps(t.capture_probes_without_vendor(spark, tables_dir), speed)
 
 
 def chronological_probes(spark: SparkSession, tables_dir: str) -> DataFrame:

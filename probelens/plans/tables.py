@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelens.operators.ingest import ingest_probes
+from probelens.operators.ingest import decoded_probes, ingest_probes
 from probelens.operators.messages import parse_records
 from probelens.sources.topic import topic_messages
 
@@ -46,3 +46,8 @@ def parsed(spark: SparkSession, tables_dir: str, quoted: bool = False) -> DataFr
 def capture_probes(spark: SparkSession, tables_dir: str, charset: str = "utf-8") -> DataFrame:
     """Probes decoded from the capture files, with vendors."""
     return ingest_probes(capture_files(spark, tables_dir), vendors(spark, tables_dir), charset)
+
+
+def capture_probes_without_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probes decoded from the capture files, for jobs that never read the vendor."""
+    return decoded_probes(capture_files(spark, tables_dir))
