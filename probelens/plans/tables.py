@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probelens.operators.ingest import decoded_probes, ingest_probes
 from probelens.operators.messages import parse_records
+from probelens.sources.captures import spread_files
 from probelens.sources.topic import topic_messages
 
 CAPTURE_FILES = "capture_files"
@@ -22,7 +23,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def capture_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CAPTURE_FILES)
+    """The stored capture files, spread over tasks when stored in few row groups."""
+    return spread_files(read_table(spark, tables_dir, CAPTURE_FILES))
 
 
 def vendors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -240,6 +240,22 @@ def read_capture_files(spark: SparkSession, path: str, stream: bool = False,
     return reader.load(path).withColumnRenamed("modificationTime", "modification_time")
 
 
+def spread_files(capture_files: DataFrame) -> DataFrame:
+    """Give each task its own capture files when the scan has too few partitions.
+
+    A table of capture files stored in a few large row groups is read by a few
+    tasks, and one task decodes every file of its row group in sequence.  When
+    the scan yields fewer partitions than the cluster's default parallelism,
+    the rows are spread by path; that shuffle moves at most those few row
+    groups.  A scan that already has enough partitions (any large table, or a
+    binaryFile listing, which splits per file) is returned unchanged.
+    """
+    parallelism = capture_files.sparkSession.sparkContext.defaultParallelism
+    if capture_files.rdd.getNumPartitions() >= parallelism:
+        return capture_files
+    return capture_files.repartition(parallelism, "path")
+
+
 def split_packets(capture_files: DataFrame, header_fields: bool = False) -> DataFrame:
     """One row per complete record of every usable capture file.
 
