@@ -220,7 +220,7 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_CHECK)
 
 
-def read_capture_files(spark: SparkSession, path: str, stream: bool = False,
+def read_capture_files(spark: SparkSession, path: str | list[str], stream: bool = False,
                        glob: str | None = None, recursive: bool = True,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Capture files under ``path`` as binaryFile rows, batch or stream.
@@ -228,7 +228,10 @@ def read_capture_files(spark: SparkSession, path: str, stream: bool = False,
     No name filter by default: rotated files end in ``.pcapN``, which ``*.pcap``
     would miss, and non-capture files are rejected by their header instead.
     Spark's file scan skips zero-length files, so an empty file yields no row.
+    A batch read takes one path or a list; a stream watches one folder.
     """
+    if stream and not isinstance(path, str):
+        raise ValueError("a capture file stream watches a single folder")
     reader = spark.readStream if stream else spark.read
     reader = reader.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
