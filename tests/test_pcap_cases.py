@@ -123,3 +123,16 @@ def test_ingest_and_file_check(spark, files):
     assert report["file:/cap/e-header.pcap"]["records"] == 0 and report["file:/cap/e-header.pcap"]["usable"]
     assert report["file:/cap/f-empty.pcap"]["byte_order"] is None and not report["file:/cap/f-empty.pcap"]["usable"]
     assert report["file:/cap/g-notes.txt"]["records"] is None
+
+
+def test_plain_packets_decode_like_the_splitter_fields(files):
+    fast = probe_frames(decode_frames(split_packets(files, header_fields=True)))
+    plain = probe_frames(decode_frames(split_packets(files)))
+    cols = ["file", "packet_no", "radiotap_len", "frame_type", "frame_subtype"]
+    assert sorted(map(tuple, fast.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
+    key = ["file", "packet_no", "ssid"]
+    assert sorted(map(tuple, extract_probes(fast).select(*key).collect()), key=repr) == \
+        sorted(map(tuple, extract_probes(plain).select(*key).collect()), key=repr)
+    reasons = ["file", "packet_no", "reason"]
+    assert sorted(map(tuple, rejected_probes(fast).select(*reasons).collect())) == \
+        sorted(map(tuple, rejected_probes(plain).select(*reasons).collect()))
