@@ -30,9 +30,15 @@ def binary_to_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+# White space at either end of a field: ASCII and Unicode white space, plus the
+# information separators that some readers also treat as space.
+_EDGE_SPACE = "[\\s\\p{IsWhite_Space}\\x1c-\\x1f]"
+
+
 def csv_quote(field: Column) -> Column:
-    """Quote a field when it holds a comma, quote, line break or edge space."""
-    needs = field.rlike('[,"\\r\\n]') | field.rlike("^\\s") | field.rlike("\\s$")
+    """Quote a field when it holds a comma, quote, line break or edge white space."""
+    needs = (field.rlike('[,"\\r\\n]') | field.rlike("^" + _EDGE_SPACE)
+             | field.rlike(_EDGE_SPACE + "\\z"))
     quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(needs, quoted).otherwise(field)
 

@@ -72,7 +72,8 @@ def test_binary_values_decode_strictly(spark):
 def _odd_ssids():
     # Made-up network names for the test, chosen to break naive CSV handling.
     fixed = ["", " lead", "trail ", "a,b", '"quoted"', 'in"side', 'x,"y",z', "tab\there", "line\nbreak",
-             "\x00\x00\x00", "emoji \U0001F600", "Café Brisa", "BROADCAST", "broadcast", ",", '"', '""', " , "]
+             "\x00\x00\x00", "emoji \U0001F600", "Café Brisa", "BROADCAST", "broadcast", ",", '"', '""', " , ",
+             "\u00a0nbsp\u00a0", "\x1fsep", "ideo\u3000"]
     rnd = random.Random(7)
     alphabet = ['a', 'Z', ',', '"', ' ', '\t', 'é', '\n', '0', '\x00']
     fixed += ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(300)]
@@ -94,6 +95,10 @@ def test_quoted_messages_round_trip(spark):
     assert len(back) == len(orig)
     for b, o in zip(back, orig):
         assert (b["ts"], b["ssid"], b["vendor"], b["mac"]) == (o["ts"], o["ssid"], o["vendor"], o["mac"])
+    values = {r["packet_no"]: r["value"] for r in to_quoted_messages(probes, keep=("packet_no",)).collect()}
+    for i, s in enumerate(ssids):
+        if s != s.strip() or any(c in s for c in ',"\r\n'):
+            assert f',"{s.replace(chr(34), chr(34) * 2)}",' in values[i], repr(s)
 
 
 def test_unquoted_messages_round_trip_without_commas(spark):
