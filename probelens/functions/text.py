@@ -43,20 +43,25 @@ def csv_quote(field: Column) -> Column:
     return F.when(needs, quoted).otherwise(field)
 
 
-# One CSV field at a time: a quoted field (doubled quotes inside) or a run of
-# non-commas, each preceded by a comma (one is put before the line), so every
-# match consumes input and an empty first or last field is kept.
-_CSV_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field at a time, each preceded by a comma (one is put before the
+# line), so every match consumes input and an empty first or last field is
+# kept: a quoted part (doubled quotes inside) with any text after its closing
+# quote, or a run of non-commas.
+_CSV_FIELD = ',("(?:[^"]|"")*"[^,]*|[^,]*)'
+_QUOTED_PART = '^"((?:[^"]|"")*)"'
 
 
 def csv_fields(text: Column) -> Column:
-    """Split one CSV line into its fields, unquoting quoted ones; no trimming."""
+    """Split one CSV line into its fields, unquoting quoted ones; no trimming.
+
+    Text after a closing quote is kept, appended to the unquoted value.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        is_quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        inner = F.regexp_replace(F.regexp_extract(f, _QUOTED_PART, 1), '""', '"')
+        after = F.regexp_extract(f, _QUOTED_PART + "((?s:.*))\\z", 2)
+        return F.when(f.rlike(_QUOTED_PART), F.concat(inner, after)).otherwise(f)
 
     return F.transform(raw, unquote)
 

@@ -60,6 +60,27 @@ def test_positional_parse_of_awkward_lines(spark):
     assert got[15][0] is None
 
 
+def test_quoted_parse_of_awkward_lines(spark):
+    got = _parse(spark, [
+        '1.0,"a,b",Apple,m',
+        '1.0,"say ""hi""",Apple,m',
+        '1.0,"ab"cd,Apple,m',
+        '1.0,"open,Apple,m',
+        '1.0,,"",m',
+        ',"x",,',
+        '1.0,x',
+        '1.0,"q"tail\nline,Apple,m',
+    ], quoted=True)
+    assert got[0][1:] == ("a,b", "Apple", "m")
+    assert got[1][1] == 'say "hi"'
+    assert got[2][1:] == ("abcd", "Apple", "m")
+    assert got[3][1:] == ('"open', "Apple", "m")
+    assert got[4][1:] == ("", "", "m")
+    assert got[5] == (None, "x", "", "")
+    assert got[6] == (ts(1_000_000), "x", None, None)
+    assert got[7][1] == "qtail\nline"
+
+
 def test_binary_values_decode_strictly(spark):
     from probelens.sources.topic import TOPIC_RECORD_SCHEMA, topic_messages
     rows = [(None, b"1.0,caf\xc3\xa9,Apple,m", "t", 0, 1, datetime.datetime(2026, 3, 14, tzinfo=UTC), 0),
