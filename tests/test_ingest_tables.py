@@ -28,3 +28,20 @@ def test_ingest_writes_partitioned_tables_and_rerun_replaces(spark, scratch):
     assert report.count() == files.count()
     assert {r["path"] for r in report.where(~F.col("usable")).collect()} == {
         r["path"] for r in cj.capture_file_check(spark, d).where(~F.col("usable")).collect()}
+
+
+def test_time_range_reads_prune_dates_and_push_ts(spark, scratch):
+    import datetime
+    from probelens.sources.probes_table import read_probes
+    d = tables("sf0.01")
+    root = os.path.join(scratch, "tables")
+    ingest_to_tables(spark.read.parquet(f"{d}/capture_files.parquet"),
+                     spark.read.parquet(f"{d}/mac_vendors.parquet"), root)
+    start = datetime.datetime(2026, 3, 15, 6, tzinfo=datetime.timezone.utc)
+    end = datetime.datetime(2026, 3, 16, 18, tzinfo=datetime.timezone.utc)
+    ranged = read_probes(spark, root, start, end)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "PushedFilters: [IsNotNull(ts)" in plan
+    expected = cj.ingest_captures(spark, d).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    same_rows(rows_of(ranged), rows_of(expected))
+    assert ranged.count() > 0
