@@ -136,3 +136,14 @@ def test_plain_packets_decode_like_the_splitter_fields(files):
     reasons = ["file", "packet_no", "reason"]
     assert sorted(map(tuple, rejected_probes(fast).select(*reasons).collect())) == \
         sorted(map(tuple, rejected_probes(plain).select(*reasons).collect()))
+
+
+def test_spread_files_only_when_under_partitioned(spark, files):
+    from probelens.sources.captures import spread_files
+    parallelism = spark.sparkContext.defaultParallelism
+    few = files.coalesce(1)
+    spread = spread_files(few)
+    assert spread.rdd.getNumPartitions() == parallelism
+    assert sorted(r["path"] for r in spread.collect()) == sorted(r["path"] for r in files.collect())
+    many = files.repartition(parallelism * 2)
+    assert spread_files(many) is many
