@@ -12,7 +12,7 @@ import argparse
 import inspect
 import sys
 
-from probelens.plans import capture_jobs, stream_jobs, topic_jobs
+from probelens.plans import capture_jobs, topic_jobs
 from probelens.session import build_session
 
 _MODULES = (capture_jobs, topic_jobs)

@@ -7,7 +7,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from probelens.operators import metrics as m
 from probelens.operators import networks as n
