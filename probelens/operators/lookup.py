@@ -21,8 +21,13 @@ UNKNOWN_VENDOR = "None"
 
 
 def _prefix_lengths(vendors: DataFrame) -> list[tuple[int, int]]:
-    """(bits, rows) per prefix length: at most 49 rows, since bits <= 48."""
-    rows = vendors.groupBy("bits").count().collect()
+    """(bits, rows) per prefix length: at most 49 rows, since bits <= 48.
+
+    Counted on the raw registry, so repeats are included: an upper bound of the
+    deduplicated size, which is all the broadcast check needs.
+    """
+    rows = (vendors.where(F.col("prefix").isNotNull() & F.col("bits").isNotNull())
+            .groupBy(F.col("bits").cast("int").alias("bits")).count().collect())
     return sorted(((r["bits"], r["count"]) for r in rows), reverse=True)
 
 
@@ -34,7 +39,7 @@ def with_vendor(df: DataFrame, vendors: DataFrame, mac_col: str = "mac",
     MAC at all) get ``unknown``.  Row count and order of ``df`` are unchanged.
     """
     reg = clean_vendors(vendors)
-    lengths = [(bits, rows) for bits, rows in _prefix_lengths(reg) if bits % 4 == 0]
+    lengths = [(bits, rows) for bits, rows in _prefix_lengths(vendors) if bits % 4 == 0]
     # One registry side keyed "bits:prefix" serves every prefix length, so the
     # joins below share a single scan, deduplication and broadcast.
     side = reg.select(F.concat_ws(":", F.col("bits").cast("string"), F.col("prefix")).alias("_vkey"), "vendor")
