@@ -35,7 +35,9 @@ def parse_messages(messages: DataFrame, quoted: bool = False, keep: tuple[str, .
     is read as one CSV line, so SSIDs holding commas or quotes survive.
     """
     value = F.col("value")
-    fields = csv_fields(value) if quoted else F.split(value, ",", -1)
+    # Only the first four fields are read: splitting into at most five parts
+    # leaves any further fields (and long junk values) in one piece.
+    fields = csv_fields(value) if quoted else F.split(value, ",", 5)
     return messages.select("topic", "partition", "offset", *_fields_to_probe(fields), *keep)
 
 
