@@ -253,8 +253,13 @@ def spread_files(capture_files: DataFrame) -> DataFrame:
     groups.  A scan that already has enough partitions (any large table, or a
     binaryFile listing, which splits per file) is returned unchanged.
     """
-    parallelism = capture_files.sparkSession.sparkContext.defaultParallelism
-    if capture_files.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = capture_files.sparkSession.sparkContext.defaultParallelism
+        partitions = capture_files.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. remote clients) keep the scan as it is.
+        return capture_files
+    if partitions >= parallelism:
         return capture_files
     return capture_files.repartition(parallelism, "path")
 
