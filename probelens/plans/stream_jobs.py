@@ -39,8 +39,10 @@ def run_topic_job(spark: SparkSession, tables_dir: str, job: sj.StreamJob, out:
     out = out or f"{run}/result"
     checkpoint = checkpoint or f"{run}/checkpoint"
     records = read_topic_dump(spark, table_stream_path(tables_dir, t.PROBE_MESSAGES), stream=True)
+    # State partitions sized to the cluster rather than to the session's
+    # shuffle default, which would give hundreds of tiny state stores.
     query = sj.start_job(job, parse_records(records), out, checkpoint, url=url, send=send,
-                         console=console)
+                         console=console, state_partitions=spark.sparkContext.defaultParallelism)
     run_to_end(query)
     return read_result(spark, out, job.schema, job.mode, job.key)
 

@@ -23,11 +23,14 @@ BatchAction = Callable[[DataFrame, int], None]
 def start_query(stream: DataFrame, out: str, checkpoint: str, mode: str,
                 actions: tuple[BatchAction, ...] = (), transform: Callable[[DataFrame], DataFrame] | None = None,
                 available_now: bool = True, processing_time: str | None = None,
-                query_name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` in ``mode`` ("append" or "complete") writing epochs under ``out``.
+                query_name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``stream`` in ``mode`` ("append", "complete" or "update") writing epochs under ``out``.
 
     ``transform`` turns each micro-batch (a batch DataFrame) into the rows to
     store, for steps streams do not allow, such as ranking.
+    ``state_partitions`` sets the shuffle (and state store) partitions of a new
+    query; Spark fixes that number in the checkpoint at the first run, so it
+    should fit the expected state, not the size of one micro-batch.
     """
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
@@ -48,7 +51,17 @@ def start_query(stream: DataFrame, out: str, checkpoint: str, mode: str,
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    # The query runs on a copy of the session's settings taken at start, so
+    # the setting is restored for everything else right after.
+    spark, key = stream.sparkSession, "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def list_epochs(spark: SparkSession, out: str) -> list[int]:
