@@ -109,3 +109,10 @@ def test_console_sink_prints_a_running_result(spark, scratch, capfd):
     q = sinks.write_console(stream, checkpoint=os.path.join(scratch, "ck"), available_now=True)
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_topic_subscription_modes_are_checked(spark):
+    from probelens.sources.topic import SUBSCRIBE_MODES, read_topic
+    assert SUBSCRIBE_MODES == ("subscribe", "subscribePattern", "assign")
+    with pytest.raises(ValueError, match="mode must be one of"):
+        read_topic(spark, "broker.invalid:9092", "topics", "wifi.probes")
