@@ -45,3 +45,18 @@ def test_time_range_reads_prune_dates_and_push_ts(spark, scratch):
     expected = cj.ingest_captures(spark, d).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     same_rows(rows_of(ranged), rows_of(expected))
     assert ranged.count() > 0
+
+
+def test_parsed_topic_table_round_trip_and_range(spark, scratch):
+    import datetime
+    from probelens.plans import topic_jobs as tj
+    from probelens.sources.probes_table import read_parsed_topic, write_parsed_topic
+    d = tables("odd")
+    root = os.path.join(scratch, "topic")
+    for _ in range(2):
+        write_parsed_topic(spark.read.parquet(f"{d}/probe_messages.parquet"), root)
+    same_rows(rows_of(read_parsed_topic(spark, root)), rows_of(tj.parse_messages_job(spark, d)))
+    start = datetime.datetime(2026, 3, 16, tzinfo=datetime.timezone.utc)
+    ranged = read_parsed_topic(spark, root, start=start)
+    expected = tj.parse_messages_job(spark, d).where(F.col("ts") >= F.lit(start))
+    same_rows(rows_of(ranged), rows_of(expected))
