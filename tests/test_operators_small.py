@@ -150,3 +150,20 @@ def test_shared_pairs_against_brute_force(spark):
                           if len(sets[a] & sets[b]) >= t)
         got = sorted(tuple(r) for r in shared_network_pairs(df, t).collect())
         assert got == expected, t
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "file string, packet_no bigint, ts timestamp, ssid string, "
+                                      "vendor string, mac string")
+    assert tl.interarrival_gaps(empty).count() == 0
+    assert tl.chronological(empty).count() == 0
+    assert tl.first_per_timestamp(empty).count() == 0
+    assert m.top_ssids(empty).count() == 0
+    assert m.vendor_ranking(empty).count() == 0
+    assert tuple(m.dashboard_metrics(empty).first()) == (0, 0, 0, 0, 0, 0)
+    assert shared_network_pairs(empty).count() == 0
+    assert n.common_ssid_count(empty, "a", "b").first()[0] == 0
+    assert n.device_history(empty).count() == 0
+    no_registry = spark.createDataFrame([], "prefix string, bits int, vendor string")
+    macs = spark.createDataFrame([("a00000000001",)], "mac string")
+    assert [tuple(r) for r in with_vendor(macs, no_registry).collect()] == [("a00000000001", "None")]
