@@ -3,7 +3,8 @@
     python -m probelens list
     python -m probelens run JOB TABLES_DIR OUTPUT [--format parquet]   (OUTPUT must not exist)
     python -m probelens stream JOB --servers HOST:PORT --subscribe TOPIC --checkpoint DIR --out DIR
-                               [--url TELEMETRY_URL] [--trigger "10 seconds"] [--param key=value ...]
+                               [--url TELEMETRY_URL] [--trigger "10 seconds"] [--state-partitions N]
+                               [--max-offsets-per-trigger N] [--param key=value ...]
 """
 
 from __future__ import annotations
@@ -71,6 +72,9 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--out", required=True)
     st.add_argument("--url")
     st.add_argument("--trigger", default="10 seconds")
+    st.add_argument("--state-partitions", type=int, default=None,
+                    help="state store partitions, fixed in the checkpoint at the first start")
+    st.add_argument("--max-offsets-per-trigger", type=int, default=None)
     st.add_argument("--param", action="append")
     args = parser.parse_args(argv)
 
@@ -89,9 +93,11 @@ def main(argv: list[str] | None = None) -> int:
     from probelens.streaming.jobs import start_job
     make = running_jobs()[args.job]
     job = make(**_params(make, args.param))
-    records = read_topic(spark, args.servers, args.mode, args.subscribe)
+    records = read_topic(spark, args.servers, args.mode, args.subscribe,
+                         max_offsets_per_trigger=args.max_offsets_per_trigger)
     query = start_job(job, parse_records(records), args.out, args.checkpoint, url=args.url,
-                      available_now=False, processing_time=args.trigger)
+                      available_now=False, processing_time=args.trigger,
+                      state_partitions=args.state_partitions)
     query.awaitTermination()
     return 0
 
