@@ -44,3 +44,15 @@ def code_points(text: bytes) -> np.ndarray:
     """Code points before each byte offset of UTF-8 ``text``, its end included."""
     starts = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
     return np.concatenate(([0], np.cumsum(starts)))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """(id, text, label) of at most ``limit`` labelled documents, to fit a model on.
+
+    The sample is drawn by the hash of the id, so it is the same in every run.
+    Rows with a null id, label or text are left out.
+    """
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).dropna()
+    drawn = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(limit)
+    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id").dropna()
