@@ -3,9 +3,9 @@
 Benchmark items and documents are normalised to words (ASCII letters in lower
 case, digits and everything beyond ASCII; all else separates).  Every run of
 ``window`` consecutive words of an item is a pattern of one Aho-Corasick
-automaton.  Each benchmark word is one symbol of the automaton's alphabet, so a
-document is scanned once, one step per word, whatever the number of patterns.
-Hits are word positions, and map back to offsets in the original text.
+automaton.  Each benchmark word is a pair of symbols, so a document is scanned
+once, two steps per word, whatever the number of patterns.  Hits are word
+positions, and map back to offsets in the original text.
 """
 
 from __future__ import annotations
@@ -26,14 +26,16 @@ WINDOW = 13
 # A document is contaminated when at least one word in so many is hit.
 HIT_SHARE = 20
 # Item words that one automaton takes: about 100 MB of automaton for windows of 13.
-BLOCK_WORDS = 150_000
+BLOCK_WORDS = 75_000
 
 # Bytes of words stay, in lower case; every other byte becomes a space.
 _NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else
                 b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
-_FIRST_SYMBOL = 0x10000  # beyond the surrogates, so every symbol is a valid character
-_UNKNOWN = "\0"
+# The two symbols of a word come from ranges of their own, so matches start and
+# end at words, and no state of the automaton has more branches than this.
+_BRANCHES = 512
+_UNKNOWN = "\0\0"
 
 CONTAMINATION = ("struct<n_words: bigint, n_hit: bigint, items: array<string>, "
                  "spans: array<struct<start: bigint, end: bigint>>, runs: array<struct<first: bigint, last: bigint>>>")
@@ -52,25 +54,30 @@ class WindowMatcher:
         self.symbols: dict[bytes, str] = {}
         owners: dict[str, set[str]] = {}
         for item, text in items:
-            coded = "".join(self.symbols.setdefault(w, chr(_FIRST_SYMBOL + len(self.symbols)))
-                            for w in words_of(text))
+            coded = [self.symbols.setdefault(w, self._symbol(len(self.symbols))) for w in words_of(text)]
             for i in range(max(1, len(coded) - window + 1) if coded else 0):
-                owners.setdefault(coded[i:i + window], set()).add(item)
+                owners.setdefault("".join(coded[i:i + window]), set()).add(item)
         self.automaton = ahocorasick.Automaton()
         for pattern, names in owners.items():
             self.automaton.add_word(pattern, (len(pattern), names))
         self.automaton.make_automaton()
-        self.empty = not owners
+        # Stretches of benchmark words long enough for the shortest pattern.
+        self.stretches = re.compile("[^\0]{%d,}" % min(map(len, owners), default=1)).finditer if owners else None
+
+    @staticmethod
+    def _symbol(number: int) -> str:
+        high, low = divmod(number, _BRANCHES)
+        return chr(1 + low) + chr(0x10000 + high)
 
     def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """First and last word of every window found, and the items they belong to."""
-        if self.empty:
-            return [], set()
-        coded = "".join(map(self.symbols.get, words, repeat(_UNKNOWN)))
         runs, items = [], set()
-        for end, (length, names) in self.automaton.iter(coded):
-            runs.append((end - length + 1, end))
-            items |= names
+        if self.stretches:
+            for stretch in self.stretches("".join(map(self.symbols.get, words, repeat(_UNKNOWN)))):
+                for end, (length, names) in self.automaton.iter(stretch[0]):
+                    last = (stretch.start() + end) // 2
+                    runs.append((last - length // 2 + 1, last))
+                    items |= names
         return runs, items
 
 
