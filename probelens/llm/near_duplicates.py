@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelens.llm.common import broadcast_if_small, read_table, stored
@@ -30,42 +30,60 @@ from probelens.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-# Longs in a bitmap signature.
-SIGNATURE_LONGS = 8
 # Shingles are counted in 2^20 buckets by the highest bits of their hash.
 BUCKET_BITS = 20
-# Distinct words whose hash a task remembers, and shingles it counts at once.
-MEMO_WORDS = 300_000
+# Shingles that a task counts at once.
 COUNTED_AT_ONCE = 4_000_000
 
+_LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+_BASE = 0x5851F42D4C957F2D
+_IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 SKETCH = "struct<n: int, same: binary, first: array<bigint>, signature: array<bigint>>"
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
 class Shingler:
-    """Sets of hashed word shingles as sorted arrays."""
+    """Sets of hashed word shingles as sorted arrays.
+
+    A word's hash is a polynomial over its bytes, modulo 2^64.  Sums over the
+    whole text give the hashes of all its words at once.
+    """
 
     def __init__(self, words: int):
-        self.words, self.hashes = words, {}
+        self.words, self.rise, self.fall = words, _powers(_BASE, 4096), _powers(pow(_BASE, -1, 1 << 64), 4096)
+
+    def word_hashes(self, text: bytes) -> np.ndarray:
+        data = np.frombuffer(text.lower(), np.uint8)  # bytes: ASCII letters only
+        if len(data) > len(self.rise):
+            size = 2 * len(data)
+            self.rise, self.fall = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = _IN_WORD[data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_LETTERS[data] * self.rise[:len(data)], out=sums[1:])
+        return (sums[edges[1::2]] - sums[edges[::2]]) * self.fall[edges[::2]]
 
     def shingles(self, text: bytes) -> np.ndarray:
         """Distinct shingles; a text with fewer words is one shingle, one without words has none."""
-        words = text.lower().split()  # bytes: ASCII letters and white space only
-        if len(self.hashes) > MEMO_WORDS:
-            self.hashes.clear()
-        for word in set(words).difference(self.hashes):
-            self.hashes[word] = xxhash.xxh3_64_intdigest(word)
-        hashed = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        size = min(self.words, len(words))
+        hashed = self.word_hashes(text)
+        size = min(self.words, len(hashed))
         if not size:
             return hashed
-        mixed = np.full(len(words) - size + 1, size, np.uint64)
+        mixed = np.full(len(hashed) - size + 1, size, np.uint64)
         for i in range(size):
-            mixed = (mixed ^ hashed[i:len(words) - size + 1 + i]) * _MIX[0]
+            mixed = (mixed ^ hashed[i:len(hashed) - size + 1 + i]) * _MIX[0]
             mixed ^= mixed >> np.uint64(29)
         mixed *= _MIX[1]
         mixed ^= mixed >> np.uint64(32)
-        return np.unique(mixed * _MIX[2])
+        mixed = np.sort(mixed * _MIX[2])
+        return mixed[np.concatenate(([True], mixed[1:] != mixed[:-1]))]
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -104,10 +122,20 @@ def common_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return scale
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap, as longs, of the buckets that hold an odd number of shingles.
+
+    It has at least as many bits as there are shingles; the number is 64 times
+    a power of two.
+    """
+    width = 64 << max(0, (len(shingles) - 1) // 64).bit_length()
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(text: Column, scale, words: int, percent: int) -> Column:
     def sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler, common = Shingler(words), scale.value
-        bits = np.uint64(SIGNATURE_LONGS * 64 - 1)
         for batch in texts:
             rows = {"n": [], "same": [], "first": [], "signature": []}
             for value in batch:
@@ -115,11 +143,10 @@ def _sketches(text: Column, scale, words: int, percent: int) -> Column:
                 weight = common[_bucket(s)]
                 order = np.lexsort((s, weight)) if weight.any() else slice(None)
                 shared = -(-percent * len(s) // 100)  # shingles that any similar set has too
-                odd = np.bincount((s & bits).astype(np.int64), minlength=SIGNATURE_LONGS * 64) & 1
                 rows["n"].append(len(s))
                 rows["same"].append(xxhash.xxh3_128_digest(s.tobytes()))
                 rows["first"].append(s[order][:len(s) - shared + 1].view(np.int64))
-                rows["signature"].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                rows["signature"].append(signature(s))
             yield pa.StructArray.from_arrays(
                 [pa.array(rows["n"], pa.int32()), pa.array(rows["same"], pa.binary()),
                  pa.array(rows["first"], pa.list_(pa.int64())), pa.array(rows["signature"], pa.list_(pa.int64()))],
@@ -157,17 +184,25 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m).cast("long") >= percent * F.greatest(n, m).cast("long")
 
 
+def _differing_bits(a: Column, b: Column) -> Column:
+    """Bits in which two signatures differ; the wider one is folded to the width of the other."""
+    def folded(x: Column, y: Column) -> Column:
+        half = F.size(y)
+        return F.when(F.size(x) <= half, x).otherwise(
+            F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q)))
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)).cast("long")),
+                       F.lit(0).cast("long"), lambda total, n: total + n)
+
+
 def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different groups that share a shingle and may be similar by size and signature."""
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
     left = rows.select("shingle", band.alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "grp", "signature")])
     right = rows.select("shingle", F.explode(F.array(band, band + 1, band - 1)).alias("band"),
                         *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "grp", "signature")])
-    differ = sum((F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])).cast("long")
-                  for i in range(SIGNATURE_LONGS)), F.lit(0).cast("long"))
     total = (F.col("n_a") + F.col("n_b")).cast("long")
     # Similar sets differ in at most total - 2 * overlap shingles, and every bit that differs is one of them.
-    may_fit = (100 + percent) * (total - differ) >= 2 * percent * total
+    may_fit = (100 + percent) * (total - _differing_bits(F.col("signature_a"), F.col("signature_b"))) >= 2 * percent * total
     return (left.join(right, ["shingle", "band"])
             .where((F.col("node_a") < F.col("node_b")) & (F.col("grp_a") != F.col("grp_b"))
                    & _sizes_fit(F.col("n_a"), F.col("n_b"), percent) & may_fit)
@@ -194,13 +229,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    .agg(F.min(F.struct("id", "n", "first", "signature")).alias("s"))
                    .select("same", F.col("s.id").alias("node"), "s.n", "s.first", "s.signature"), "nodes")
 
-    shingles = nodes.select("node", "n", F.explode("first").alias("shingle"))
-    centres = (shingles.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("last"),
-                                               F.min_by("n", "node").alias("centre_n"))
-               .where("centre <> last").drop("last"))
-    shared = stored(shingles.join(centres, "shingle"), "shared")
-    pairs = shared.where((F.col("node") != F.col("centre")) & _sizes_fit(F.col("n"), F.col("centre_n"), percent))
-    pairs = stored(pairs.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "pairs")
+    # Every shingle's documents, next to the first of them; one shuffle serves both columns.
+    together = Window.partitionBy("shingle")
+    shared = stored(nodes.select("node", F.explode("first").alias("shingle"))
+                    .select("shingle", "node", F.min("node").over(together).alias("centre"), F.max("node").over(together).alias("last"))
+                    .where("centre <> last").select("shingle", "node", "centre"), "shared")
+    sizes = nodes.select(F.col("node").alias("centre"), F.col("n").alias("centre_n"))
+    pairs = stored(shared.where("node <> centre").select("node", "centre").distinct()
+                   .join(nodes.select("node", "n"), "node").join(sizes, "centre")
+                   .where(_sizes_fit(F.col("n"), F.col("centre_n"), percent))
+                   .select(F.col("node").alias("a"), F.col("centre").alias("b")), "pairs")
     groups = connected_components(_links(pairs, docs, words, percent))
 
     grouped = shared.select("shingle", "node").join(groups, "node", "left").select(
