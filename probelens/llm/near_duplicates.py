@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Shingles are counted in 2^20 buckets by the highest bits of their hash.
 BUCKET_BITS = 20
+BUCKETS_TOGETHER = 4096
 # Shingles that a task counts at once.
 COUNTED_AT_ONCE = 4_000_000
 
@@ -91,34 +92,49 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 def common_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """How common the shingles of each bucket are, on a scale of powers of two.
+    """How common the shingles of each bucket are, on a scale of powers of two; 0 for rare ones.
 
-    Every task counts the shingles of all its texts, and reports the buckets
-    that stand out from the even spread of rare shingles.  The result, one byte
-    for each bucket, only decides in which order shingles are tried.
+    Every shingle of every text is counted.  Rare shingles spread evenly over
+    the buckets, so a bucket well above its neighbours holds a common one.  The
+    result, one byte for each bucket, only decides in which order shingles are
+    tried.
     """
     buckets = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, total, held, size = Shingler(words), np.zeros(buckets, np.int64), [], 0
+        shingler, total, held, size = Shingler(words), np.zeros(buckets, np.uint32), [], 0
+
+        def add() -> np.ndarray:
+            return np.bincount(_bucket(np.concatenate(held)), minlength=buckets).astype(np.uint32)
+
         for batch in batches:
             for value in batch.column(0):
                 held.append(shingler.shingles(value.as_py()))
                 size += len(held[-1])
                 if size > COUNTED_AT_ONCE:
-                    total += np.bincount(_bucket(np.concatenate(held)), minlength=buckets)
+                    total += add()
                     held, size = [], 0
-        if held:
-            total += np.bincount(_bucket(np.concatenate(held)), minlength=buckets)
-        even = total.sum() / buckets
-        out = np.flatnonzero(total > even + 8 * math.sqrt(even) + 8)
-        yield pa.RecordBatch.from_pydict({"bucket": out, "n": total[out]})
-
-    counts = (docs.select(F.col(text).cast("binary").alias("text")).dropna()
-              .mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect())
+        total += add() if held else 0
+        parts = total.reshape(-1, BUCKETS_TOGETHER)
+        yield pa.RecordBatch.from_pydict({"part": np.arange(len(parts), dtype=np.int32), "counts": [p.tobytes() for p in parts]})
+
+    def stand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        for part, total in sums.items():
+            even = np.median(total)
+            out = np.flatnonzero(total > even + 5 * math.sqrt(even) + 5)
+            yield pa.RecordBatch.from_pydict({"bucket": part * BUCKETS_TOGETHER + out, "above": total[out] - int(even)})
+
+    parts = buckets // BUCKETS_TOGETHER
+    common = (docs.select(F.col(text).cast("binary").alias("text")).dropna()
+              .mapInArrow(count, "part int, counts binary").repartition(parts // 8, "part")
+              .mapInArrow(stand_out, "bucket long, above long").collect())
     scale = np.zeros(buckets, np.uint8)
-    for bucket, n in counts:
-        scale[bucket] = n.bit_length()
+    for bucket, above in common:
+        scale[bucket] = above.bit_length()
     return scale
 
 
@@ -194,19 +210,25 @@ def _differing_bits(a: Column, b: Column) -> Column:
                        F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different groups that share a shingle and may be similar by size and signature."""
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
-    left = rows.select("shingle", band.alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "grp", "signature")])
-    right = rows.select("shingle", F.explode(F.array(band, band + 1, band - 1)).alias("band"),
-                        *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "grp", "signature")])
-    total = (F.col("n_a") + F.col("n_b")).cast("long")
+
+    def side(name: str, *more: Column) -> DataFrame:
+        return rows.select("shingle", band.alias(f"own_{name}"), *more, *[F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "grp")])
+
+    # The set of the higher band, or of equal bands the larger id, comes from the left.
+    first_seen = (F.col("own_a") > F.col("own_b")) | (F.col("node_a") > F.col("node_b"))
+    pairs = (side("a", band.alias("band")).join(side("b", F.explode(F.array(band, band + 1)).alias("band")), ["shingle", "band"])
+             .where(first_seen & (F.col("grp_a") != F.col("grp_b")) & _sizes_fit(F.col("n_a"), F.col("n_b"), percent))
+             .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct())
+    for name in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(name), F.col("n").cast("long").alias(f"n_{name}"),
+                                        F.col("signature").alias(f"signature_{name}")), name)
     # Similar sets differ in at most total - 2 * overlap shingles, and every bit that differs is one of them.
-    may_fit = (100 + percent) * (total - _differing_bits(F.col("signature_a"), F.col("signature_b"))) >= 2 * percent * total
-    return (left.join(right, ["shingle", "band"])
-            .where((F.col("node_a") < F.col("node_b")) & (F.col("grp_a") != F.col("grp_b"))
-                   & _sizes_fit(F.col("n_a"), F.col("n_b"), percent) & may_fit)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    total = F.col("n_a") + F.col("n_b")
+    differ = _differing_bits(F.col("signature_a"), F.col("signature_b"))
+    return pairs.where((100 + percent) * (total - differ) >= 2 * percent * total).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
@@ -244,9 +266,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     grouped = shared.select("shingle", "node").join(groups, "node", "left").select(
         "shingle", "node", F.coalesce("component", "node").alias("grp"))
     mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
-    rows = grouped.join(mixed.select("shingle"), "shingle", "left_semi").join(nodes.select("node", "n", "signature"), "node")
-    late = stored(_tile_pairs(rows, percent).join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")),
-                                                  ["a", "b"], "left_anti"), "pairs")
+    rows = grouped.join(mixed.select("shingle"), "shingle", "left_semi").join(nodes.select("node", "n"), "node")
+    late = stored(_tile_pairs(rows, nodes, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     components = stored(connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(late, docs, words, percent))),
         "components")
