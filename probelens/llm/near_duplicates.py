@@ -196,10 +196,6 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataF
             .where(_similar(F.col("text_a"), F.col("text_b"), words, percent)).select("a", "b"))
 
 
-def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
-    return 100 * F.least(n, m).cast("long") >= percent * F.greatest(n, m).cast("long")
-
-
 def _differing_bits(a: Column, b: Column) -> Column:
     """Bits in which two signatures differ; the wider one is folded to the width of the other."""
     def folded(x: Column, y: Column) -> Column:
@@ -210,25 +206,44 @@ def _differing_bits(a: Column, b: Column) -> Column:
                        F.lit(0).cast("long"), lambda total, n: total + n)
 
 
+def _may_fit(n_a: Column, n_b: Column, signature_a: Column, signature_b: Column, percent: int) -> Column:
+    """Whether sizes and signatures allow the similarity.
+
+    Similar sets differ in at most total - 2 * overlap shingles, and every bit
+    that differs is one of them.
+    """
+    total = n_a.cast("long") + n_b.cast("long")
+    return (100 * F.least(n_a, n_b).cast("long") >= percent * F.greatest(n_a, n_b).cast("long")) & (
+        (100 + percent) * (total - _differing_bits(signature_a, signature_b)) >= 2 * percent * total)
+
+
+def _with_signature(rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    return rows.join(nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
+                                  F.col("signature").alias(f"signature_{name}")), name)
+
+
 def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different groups that share a shingle and may be similar by size and signature."""
-    band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
-
-    def side(name: str, *more: Column) -> DataFrame:
-        return rows.select("shingle", band.alias(f"own_{name}"), *more, *[F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "grp")])
-
-    # The set of the higher band, or of equal bands the larger id, comes from the left.
-    first_seen = (F.col("own_a") > F.col("own_b")) | (F.col("node_a") > F.col("node_b"))
-    pairs = (side("a", band.alias("band")).join(side("b", F.explode(F.array(band, band + 1)).alias("band")), ["shingle", "band"])
-             .where(first_seen & (F.col("grp_a") != F.col("grp_b")) & _sizes_fit(F.col("n_a"), F.col("n_b"), percent))
-             .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct())
-    for name in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(name), F.col("n").cast("long").alias(f"n_{name}"),
-                                        F.col("signature").alias(f"signature_{name}")), name)
-    # Similar sets differ in at most total - 2 * overlap shingles, and every bit that differs is one of them.
-    total = F.col("n_a") + F.col("n_b")
-    differ = _differing_bits(F.col("signature_a"), F.col("signature_b"))
-    return pairs.where((100 + percent) * (total - differ) >= 2 * percent * total).select("a", "b")
+    """Pairs of nodes in different groups that share a shingle and may be similar.
+
+    A tile holds the documents of one shingle whose size is in one band or the
+    band below.  Tiles of a single group are done with.
+    """
+    own = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
+    together = Window.partitionBy("shingle", "band")
+    tiles = (rows.select("shingle", "node", "grp", own.alias("own"), F.explode(F.array(own, own + 1)).alias("band"))
+             .select("*", F.min("grp").over(together).alias("low"), F.max("grp").over(together).alias("high"),
+                     F.max("own").over(together).alias("top")).where("low <> high and top = band"))
+    tiles = stored(tiles.select("shingle", "band", "node", "grp", "own"), "tiles")
+
+    def side(name: str) -> DataFrame:
+        return _with_signature(tiles.select("shingle", "band", F.col("own").alias(f"own_{name}"),
+                                            F.col("node").alias(name), F.col("grp").alias(f"grp_{name}")), nodes, name)
+
+    # The left set is of the tile's own band; of two such, it has the larger id.
+    once = (F.col("own_a") == F.col("band")) & ((F.col("own_b") < F.col("band")) | (F.col("a") > F.col("b")))
+    fits = _may_fit(F.col("n_a"), F.col("n_b"), F.col("signature_a"), F.col("signature_b"), percent)
+    return (side("a").join(side("b"), ["shingle", "band"]).where(once & (F.col("grp_a") != F.col("grp_b")) & fits)
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
@@ -253,20 +268,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Every shingle's documents, next to the first of them; one shuffle serves both columns.
     together = Window.partitionBy("shingle")
-    shared = stored(nodes.select("node", F.explode("first").alias("shingle"))
-                    .select("shingle", "node", F.min("node").over(together).alias("centre"), F.max("node").over(together).alias("last"))
-                    .where("centre <> last").select("shingle", "node", "centre"), "shared")
-    sizes = nodes.select(F.col("node").alias("centre"), F.col("n").alias("centre_n"))
-    pairs = stored(shared.where("node <> centre").select("node", "centre").distinct()
-                   .join(nodes.select("node", "n"), "node").join(sizes, "centre")
-                   .where(_sizes_fit(F.col("n"), F.col("centre_n"), percent))
-                   .select(F.col("node").alias("a"), F.col("centre").alias("b")), "pairs")
+    shared = stored(nodes.select("node", "n", F.explode("first").alias("shingle"))
+                    .select("shingle", "node", "n", F.min("node").over(together).alias("centre"),
+                            F.max("node").over(together).alias("last"))
+                    .where("centre <> last").drop("last"), "shared")
+    pairs = shared.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = _with_signature(_with_signature(pairs, nodes, "a"), nodes, "b")
+    pairs = stored(pairs.where(_may_fit(F.col("n_a"), F.col("n_b"), F.col("signature_a"), F.col("signature_b"), percent))
+                   .select("a", "b"), "pairs")
     groups = connected_components(_links(pairs, docs, words, percent))
 
-    grouped = shared.select("shingle", "node").join(groups, "node", "left").select(
-        "shingle", "node", F.coalesce("component", "node").alias("grp"))
-    mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
-    rows = grouped.join(mixed.select("shingle"), "shingle", "left_semi").join(nodes.select("node", "n"), "node")
+    rows = shared.drop("centre").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
     late = stored(_tile_pairs(rows, nodes, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     components = stored(connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(late, docs, words, percent))),
