@@ -76,13 +76,29 @@ def main(argv: list[str] | None = None) -> int:
                     help="state store partitions, fixed in the checkpoint at the first start")
     st.add_argument("--max-offsets-per-trigger", type=int, default=None)
     st.add_argument("--param", action="append")
+    ing = sub.add_parser("ingest", help="decode capture files into probe tables, once or as they land")
+    ing.add_argument("captures", help="folder of capture files")
+    ing.add_argument("vendors", help="MAC registry table")
+    ing.add_argument("root", help="where the tables are")
+    ing.add_argument("--checkpoint", help="keep watching the folder, with this checkpoint")
+    ing.add_argument("--trigger", default="1 minute")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("batch:", " ".join(sorted(batch_jobs())))
-        print("stream:", " ".join(sorted(running_jobs())), "stream_ingest_captures")
+        print("stream:", " ".join(sorted(running_jobs())))
         return 0
     spark = build_session()
+    if args.command == "ingest":
+        from probelens.sources.captures import read_capture_files
+        from probelens.streaming.ingest import ingest_to_tables, start_ingest
+        vendors = spark.read.parquet(args.vendors)
+        if args.checkpoint:
+            files = read_capture_files(spark, args.captures, stream=True, max_files_per_trigger=8)
+            start_ingest(files, vendors, args.root, args.checkpoint, processing_time=args.trigger).awaitTermination()
+        else:
+            ingest_to_tables(read_capture_files(spark, args.captures), vendors, args.root)
+        return 0
     if args.command == "run":
         fn = batch_jobs()[args.job]
         df = fn(spark, args.tables_dir, **_params(fn, args.param))

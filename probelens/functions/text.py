@@ -20,9 +20,9 @@ def epoch_text_to_ts(text: Column) -> Column:
 def ts_to_epoch_text(ts: Column) -> Column:
     """TIMESTAMP -> epoch seconds with exactly six decimals."""
     micros = F.unix_micros(ts)
-    secs = F.floor(micros / F.lit(1000000)).cast("bigint")
-    frac = micros - secs * F.lit(1000000)
-    return F.concat(secs.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 6, "0"))
+    size = F.abs(micros)
+    secs, frac = F.floor(size / F.lit(1000000)).cast("bigint"), size % F.lit(1000000)
+    return F.concat(F.when(micros < 0, "-").otherwise(""), secs.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 6, "0"))
 
 
 def binary_to_text(value: Column) -> Column:
@@ -47,8 +47,8 @@ def csv_quote(field: Column) -> Column:
 # line), so every match consumes input and an empty first or last field is
 # kept: a quoted part (doubled quotes inside) with any text after its closing
 # quote, or a run of non-commas.
-_CSV_FIELD = ',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED_PART = '^"((?:[^"]|"")*)"'
+_CSV_FIELD = ',("(?:[^"]|"")*+"[^,]*|[^,]*)'
+_QUOTED_PART = '^"((?:[^"]|"")*+)"'
 
 
 def csv_fields(text: Column) -> Column:

@@ -8,8 +8,6 @@ that carries the first timestamp of the next non-empty bucket.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +16,6 @@ from probelens.operators.ordering import number_rows
 
 ARRIVAL = ["file", "packet_no"]
 PROBE_COLUMNS = ["file", "packet_no", "ts", "ssid", "vendor", "mac"]
-# Target distinct timestamps per gap bucket (one window partition each).
-ROWS_PER_BUCKET = 1_000_000
-# Largest bucket table that is broadcast back to the rows.
-BROADCAST_MAX_BUCKETS = 2_000_000
 
 
 def first_per_timestamp(probes: DataFrame) -> DataFrame:
@@ -53,36 +47,25 @@ def replay_first_messages(probes: DataFrame) -> DataFrame:
     return to_messages(firsts, keep=("seq",))
 
 
-def interarrival_gaps(probes: DataFrame, speed: float = 1.0,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def interarrival_gaps(probes: DataFrame, speed: float = 1.0) -> DataFrame:
     """Seconds from each distinct ts to the next larger one, divided by ``speed``.
 
-    The last ts has 0.  Distinct timestamps are bucketed by time so that each
-    bucket holds about ``rows_per_bucket`` of them; ``lead`` runs inside each
-    bucket, and the last row of a bucket takes the first ts of the next
-    non-empty bucket from a table with one row per bucket.
+    The last ts has 0.  ``lead`` runs within each second, which has at most a
+    million distinct timestamps whatever the clocks did.  The last one of a
+    second takes the first of the next second seen that day, and the last one
+    of a day the first of the next day.
     """
     if speed <= 0:
         raise ValueError("speed must be positive")
-    timed = probes.where(F.col("ts").isNotNull()).select(F.unix_micros("ts").alias("us"))
-    # Bucket sizing needs only the time span and roughly how many distinct
-    # timestamps there are: one pass with map-side partial aggregation, no shuffle.
-    stats = timed.agg(F.min("us").alias("lo"), F.max("us").alias("hi"),
-                      F.approx_count_distinct("us").alias("n")).first()
-    stamps = timed.distinct()
-    if not stats["n"]:
-        return stamps.select(F.timestamp_micros("us").alias("ts"), F.lit(0.0).alias("gap_seconds"))
-    span = stats["hi"] - stats["lo"] + 1
-    buckets = max(1, math.ceil(stats["n"] / max(1, rows_per_bucket)))
-    width = max(1, math.ceil(span / buckets))
-    b = stamps.withColumn("bucket", F.floor((F.col("us") - F.lit(stats["lo"])) / F.lit(width)).cast("long"))
-    within = b.withColumn("next_us", F.lead("us").over(Window.partitionBy("bucket").orderBy("us")))
-    firsts = b.groupBy("bucket").agg(F.min("us").alias("first_us"))
-    nxt = firsts.select(
-        "bucket", F.lead("first_us").over(Window.orderBy("bucket")).alias("bucket_next_us"))
-    if buckets <= BROADCAST_MAX_BUCKETS:
-        nxt = F.broadcast(nxt)
-    joined = within.join(nxt, "bucket", "left")
-    next_us = F.coalesce(F.col("next_us"), F.col("bucket_next_us"))
-    gap = F.coalesce((next_us - F.col("us")) / F.lit(1_000_000.0) / F.lit(float(speed)), F.lit(0.0))
-    return joined.select(F.timestamp_micros("us").alias("ts"), gap.alias("gap_seconds"))
+    us = F.unix_micros("ts")
+    stamps = (probes.where(F.col("ts").isNotNull()).select(us.alias("us")).distinct()
+              .withColumn("second", F.floor(F.col("us") / 1_000_000)))
+    seconds = stamps.groupBy("second").agg(F.min("us").alias("first")).withColumn("day", F.floor(F.col("second") / 86_400))
+    days = seconds.groupBy("day").agg(F.min("first").alias("first"))
+    next_day = days.select("day", F.lead("first").over(Window.orderBy("day")).alias("next_day"))
+    later = (seconds.join(next_day, "day")
+             .select("second", F.coalesce(F.lead("first").over(Window.partitionBy("day").orderBy("second")),
+                                          "next_day").alias("later")))
+    following = F.coalesce(F.lead("us").over(Window.partitionBy("second").orderBy("us")), "later")
+    gap = F.coalesce((following - F.col("us")) / F.lit(1_000_000.0) / F.lit(float(speed)), F.lit(0.0))
+    return stamps.join(later, "second").select(F.timestamp_micros("us").alias("ts"), gap.alias("gap_seconds"))

@@ -13,7 +13,11 @@ from probelens.operators import networks as n
 from probelens.operators import timeline as tl
 from probelens.operators.messages import to_quoted_messages
 from probelens.plans import tables as t
+from probelens.session import scratch_path
+from probelens.sinks import publish_in_order
 from probelens.sources.captures import check_files, split_packets
+from probelens.sources.probes_table import read_probes
+from probelens.streaming.ingest import ingest_to_tables
 
 
 def read_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,9 +68,15 @@ def capture_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")))
 
 
-def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed probes with vendors, undecodable probes left out."""
-    return t.capture_probes(spark, tables_dir)
+def ingest_captures(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest every capture file and return the stored probes.
+
+    Writes the tables of valid probes by date, of rejected probes and of file
+    checks under ``root``, by default a new folder in the shared scratch space.
+    """
+    root = root or scratch_path(spark, "ingest")
+    ingest_to_tables(t.capture_files(spark, tables_dir), t.vendors(spark, tables_dir), root)
+    return read_probes(spark, root)
 
 
 def offline_vendor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,14 +136,22 @@ def chronological_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.chronological(t.capture_probes(spark, tables_dir))
 
 
-def publish_capture_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unquoted messages of every capture probe, numbered in replay order."""
-    return tl.replay_messages(t.capture_probes(spark, tables_dir))
+def _publish(messages: DataFrame, servers: str | None, topic: str, topic_partitions: int) -> DataFrame:
+    if servers:
+        publish_in_order(messages, servers, topic, topic_partitions)
+    return messages
+
+
+def publish_capture_probes(spark: SparkSession, tables_dir: str, servers: str | None = None,
+                           topic: str = "wifi.probes", topic_partitions: int = 8) -> DataFrame:
+    """Unquoted messages of every capture probe, numbered in replay order; published if ``servers`` are given."""
+    return _publish(tl.replay_messages(t.capture_probes(spark, tables_dir)), servers, topic, topic_partitions)
 
 
-def publish_first_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages of the first probe of each timestamp, numbered by time."""
-    return tl.replay_first_messages(t.capture_probes(spark, tables_dir))
+def publish_first_per_timestamp(spark: SparkSession, tables_dir: str, servers: str | None = None,
+                                topic: str = "wifi.probes", topic_partitions: int = 8) -> DataFrame:
+    """Messages of the first probe of each timestamp, numbered by time; published if ``servers`` are given."""
+    return _publish(tl.replay_first_messages(t.capture_probes(spark, tables_dir)), servers, topic, topic_partitions)
 
 
 def probes_to_quoted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

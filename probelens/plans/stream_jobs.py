@@ -103,7 +103,7 @@ def stream_common_ssids(spark, tables_dir, mac_a: str = DEFAULT_MAC, mac_b: str
 
 
 def stream_probes_per_hour(spark, tables_dir, **kw):
-    """Hourly event-time windows with a watermark, updated as probes arrive."""
+    """Hourly event-time windows updated as probes arrive."""
     return run_topic_job(spark, tables_dir, sj.running_probes_per_hour(), **kw)
 
 
@@ -112,13 +112,17 @@ def stream_parsed_probes(spark, tables_dir, **kw):
     return run_topic_job(spark, tables_dir, sj.passthrough_probes(), **kw)
 
 
+# Landed files that one micro-batch of ingestion takes.
+FILES_PER_BATCH = 8
+
+
 def stream_ingest_captures(spark: SparkSession, tables_dir: str, root: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Ingest the stored capture files as a file stream; return the appended probes."""
     run = scratch_path(spark, "ingest")
     root = root or f"{run}/tables"
     checkpoint = checkpoint or f"{run}/checkpoint"
-    files = (spark.readStream.schema(CAPTURE_FILE_SCHEMA)
+    files = (spark.readStream.schema(CAPTURE_FILE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
              .parquet(table_stream_path(tables_dir, t.CAPTURE_FILES)))
     run_to_end(start_ingest(files, t.vendors(spark, tables_dir), root, checkpoint))
     return read_ingested(spark, root)

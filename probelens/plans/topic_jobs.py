@@ -196,21 +196,21 @@ def randomized_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telemetry_delivery(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
     """Deliver every dashboard payload (fixed metrics and per-vendor devices).
 
-    With ``url`` the payloads are POSTed, one HTTP session per partition;
-    without it (local dry runs) they go to an outbox folder under the
-    checkpoint root.  Returns the delivered payload rows.
+    The payloads are stored in the shared scratch folder first, and with
+    ``url`` those same rows are POSTed, one HTTP session per partition.
+    Returns the stored rows.
     """
     from probelens.session import scratch_path
-    from probelens.sinks import FolderOutbox, post_payloads
+    from probelens.sinks import post_payloads
     probes = t.parsed(spark, tables_dir)
     payloads = (_metric_payloads(m.dashboard_metrics(probes)).select("payload")
                 .unionByName(_vendor_payloads(m.devices_per_vendor(probes)).select("payload")))
+    outbox = scratch_path(spark, "outbox")
+    payloads.write.parquet(outbox)
+    payloads = spark.read.schema(payloads.schema).parquet(outbox)
     if url:
         post_payloads(payloads, url=url)
-        return payloads
-    outbox = scratch_path(spark, "outbox")
-    post_payloads(payloads, send=FolderOutbox(outbox))
-    return spark.read.text(outbox).withColumnRenamed("value", "payload")
+    return payloads
 
 
 # Expected-result SQL (DuckDB) over the raw tables, stating what the jobs above

@@ -118,19 +118,24 @@ def post_payloads(payloads: DataFrame, url: str | None = None,
     payloads.select("payload").foreachPartition(deliver)
 
 
-def print_result(df: DataFrame, num_rows: int | None = 20, title: str | None = None) -> None:
-    """Print a (small) result like the console sink, cells untruncated."""
+def print_result(df: DataFrame, title: str | None = None) -> None:
+    """Print every row of a result, tab-separated and untruncated.
+
+    Rows reach the driver one partition at a time, so a long result needs no
+    more memory than its largest partition.
+    """
     if title:
         print(title)
-    n = num_rows if num_rows is not None else max(1, df.count())
-    df.show(n=n, truncate=False)
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("NULL" if v is None else str(v) for v in row))
 
 
 def write_console(df: DataFrame, mode: str = "complete", checkpoint: str | None = None,
-                  num_rows: int = 20, available_now: bool = False):
-    """Start a console sink for a streaming frame, cells untruncated."""
-    w = (df.writeStream.format("console").outputMode(mode)
-         .option("truncate", "false").option("numRows", str(num_rows)))
+                  available_now: bool = False):
+    """Print every micro-batch of a streaming frame in full."""
+    w = df.writeStream.outputMode(mode).foreachBatch(
+        lambda rows, epoch: print_result(rows, title=f"Batch: {epoch}"))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     if available_now:
@@ -163,40 +168,15 @@ def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str |
 def publish_in_order(numbered: DataFrame, servers: str, topic: str, topic_partitions: int) -> None:
     """Publish ``seq``-numbered messages so each topic partition receives them in seq order.
 
-    Kafka orders records only within a partition.  The rows are range-split by
-    seq into ``topic_partitions`` contiguous runs; run i goes to topic
-    partition i, written in seq order by one task, and the runs are written in
-    parallel.
+    Kafka orders records only within a partition.  Row ``seq`` goes to partition
+    ``seq % topic_partitions``, each written in seq order by one task, so a
+    consumer of all partitions sees one stretch of time at a time.
     """
     write_topic(ordered_runs(numbered, topic_partitions), servers, topic)
 
 
 def ordered_runs(numbered: DataFrame, topic_partitions: int) -> DataFrame:
-    """``value, partition``: contiguous seq ranges, one per topic partition, each in seq order."""
-    return (numbered.repartitionByRange(topic_partitions, "seq").sortWithinPartitions("seq")
-            .select("value", F.spark_partition_id().alias("partition"), "seq")
+    """``value, partition``: rows dealt out by seq, each topic partition in seq order."""
+    dealt = numbered.withColumn("partition", (F.col("seq") % topic_partitions).cast("int"))
+    return (dealt.repartition(topic_partitions, "partition").sortWithinPartitions("partition", "seq")
             .select("value", "partition"))
-
-
-class FolderOutbox:
-    """A sender that stores each partition's payloads as one text file in a folder.
-
-    Useful where no endpoint is reachable (dry runs, audits): every partition
-    opens one file, like one HTTP session, and writes one payload per line.
-    """
-
-    def __init__(self, folder: str):
-        if "://" in folder and not folder.startswith("file:"):
-            raise ValueError("FolderOutbox writes to a local folder only")
-        self.folder = folder
-
-    def __call__(self, payloads: Iterable[str]) -> None:
-        import os
-        import uuid
-        local = self.folder.replace("file:", "", 1)
-        os.makedirs(local, exist_ok=True)
-        body = [p for p in payloads]
-        if not body:
-            return
-        with open(os.path.join(local, f"part-{uuid.uuid4().hex}.txt"), "w", encoding="utf-8") as fh:
-            fh.write("\n".join(body) + "\n")

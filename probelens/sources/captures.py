@@ -37,8 +37,9 @@ PCAP_HEADER_LEN = 24
 RECORD_HEADER_LEN = 16
 LINKTYPE_RADIOTAP = 127
 
-# Records per emitted Arrow batch: bounds executor memory whatever the file size.
+# Records and bytes per emitted Arrow batch: bound executor memory whatever the file size.
 RECORDS_PER_BATCH = 8192
+BYTES_PER_BATCH = 16_000_000
 
 CAPTURE_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -130,7 +131,7 @@ def _record_starts(buf: bytes, order: str, limit: int) -> Iterator[list[int]]:
         if nxt > end:
             break
         chunk.append(pos)
-        if len(chunk) == limit:
+        if len(chunk) == limit or nxt - chunk[0] >= BYTES_PER_BATCH:
             yield chunk
             chunk = []
         pos = nxt
@@ -154,7 +155,10 @@ def _packets(path: str, arr: np.ndarray, starts: list[int], order: str, precisio
     data_at = heads + RECORD_HEADER_LEN
     offsets = np.zeros(n + 1, dtype=np.int64)
     np.cumsum(incl, out=offsets[1:])
-    values = arr[np.repeat(data_at - offsets[:-1], incl) + np.arange(offsets[-1])]
+    span = arr[heads[0]:data_at[-1] + incl[-1]]  # the records lie side by side
+    is_data = np.ones(len(span), bool)
+    is_data[heads[:, None] - heads[0] + np.arange(RECORD_HEADER_LEN)] = False
+    values = span[is_data]
     data = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets.astype(np.int32)),
                                                   pa.py_buffer(values)])
     has_rt = incl >= 4

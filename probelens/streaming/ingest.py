@@ -6,8 +6,9 @@ A run decodes a set of capture files and writes three tables under one root:
 * ``rejected``: quarantined probe requests with file, record number and reason;
 * ``files``: the header check of every file, usable or not.
 
-Batch runs overwrite the dates (and files) they produce, so a rerun replaces
-its output.  Streaming runs write micro-batch ``N`` to ``epoch=N`` folders with
+A batch run writes its own ``run=<id>`` folder in each table.  The id comes from
+the files' paths, so a rerun over the same files replaces its own output, and
+runs over other files add to the tables.  Streaming runs write micro-batch ``N`` to ``epoch=N`` folders with
 overwrite, and the file source's log guarantees that no file is taken twice,
 across restarts too.
 """
@@ -23,35 +24,26 @@ from probelens.operators.ingest import (PROBE_COLUMNS, extract_probes, label_wil
                                         probe_frames_of, rejected_probes, split_invalid)
 from probelens.operators.lookup import with_vendor
 from probelens.sources.captures import check_files
+from probelens.sources.probes_table import run_id
 
 
-def decode_captures(files: DataFrame, vendors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(probes, rejected, file report) of a set of capture files."""
-    frames = probe_frames_of(files)
-    valid, _ = split_invalid(extract_probes(frames))
-    probes = with_vendor(label_wildcards(valid), vendors).select(*PROBE_COLUMNS)
-    return probes, rejected_probes(frames), check_files(files)
-
-
-def _write_all(files: DataFrame, vendors: DataFrame, root: str, suffix: str, mode: str) -> None:
-    probes, rejected, report = decode_captures(files, vendors)
-    (probes.withColumn("date", utc_date(F.col("ts")))
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(f"{root}/probes{suffix}"))
-    rejected.write.mode(mode).parquet(f"{root}/rejected{suffix}")
-    report.write.mode(mode).parquet(f"{root}/files{suffix}")
-
-
-def ingest_to_tables(files: DataFrame, vendors: DataFrame, root: str) -> None:
-    """Batch ingestion of ``files`` into the tables under ``root``.
-
-    The files are cached for the run because three outputs read them.
-    """
-    cached = files.select("path", "content").persist()
+def _write_all(files: DataFrame, vendors: DataFrame, root: str, part: str) -> None:
+    """Write the three tables' folder ``part``, decoding the files once for probes and rejects."""
+    frames = probe_frames_of(files).persist()  # probe requests only, not the files
     try:
-        _write_all(cached, vendors, root, "", "overwrite")
+        valid, _ = split_invalid(extract_probes(frames))
+        probes = with_vendor(label_wildcards(valid), vendors).select(*PROBE_COLUMNS)
+        (probes.withColumn("date", utc_date(F.col("ts"))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("date").parquet(f"{root}/probes/{part}"))
+        rejected_probes(frames).write.mode("overwrite").parquet(f"{root}/rejected/{part}")
+        check_files(files).write.mode("overwrite").parquet(f"{root}/files/{part}")
     finally:
-        cached.unpersist()
+        frames.unpersist()
+
+
+def ingest_to_tables(files: DataFrame, vendors: DataFrame, root: str, run: str | None = None) -> None:
+    """Batch ingestion of ``files`` into the tables under ``root``; ``run`` names the run's folders."""
+    _write_all(files.select("path", "content"), vendors, root, f"run={run or run_id(files, 'path')}")
 
 
 def start_ingest(files_stream: DataFrame, vendors: DataFrame, root: str, checkpoint: str,
@@ -59,15 +51,7 @@ def start_ingest(files_stream: DataFrame, vendors: DataFrame, root: str, checkpo
     """Incremental ingestion of capture files as they land (binaryFile stream)."""
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        cached = batch.select("path", "content").persist()
-        try:
-            probes, rejected, report = decode_captures(cached, vendors)
-            (probes.withColumn("date", utc_date(F.col("ts")))
-             .write.mode("overwrite").partitionBy("date").parquet(f"{root}/probes/epoch={epoch}"))
-            rejected.write.mode("overwrite").parquet(f"{root}/rejected/epoch={epoch}")
-            report.write.mode("overwrite").parquet(f"{root}/files/epoch={epoch}")
-        finally:
-            cached.unpersist()
+        _write_all(batch.select("path", "content"), vendors, root, f"epoch={epoch}")
 
     writer = (files_stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))

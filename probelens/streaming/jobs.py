@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from probelens.operators import metrics as m
 from probelens.operators.messages import PARSED_COLUMNS
 from probelens.sinks import fixed_payload, keyed_payload, post_payloads, print_result
-from probelens.streaming.runner import read_result, start_query
+from probelens.streaming.runner import start_query
 
 Sender = Callable[[Iterable[str]], None]
 
@@ -35,8 +35,6 @@ class StreamJob:
     transform: Callable[[DataFrame], DataFrame] | None = None
     payload: Callable[[DataFrame], DataFrame] | None = None
     console: bool = False
-    # Rows printed per micro-batch when printing; None prints the whole result.
-    console_rows: int | None = 20
     # Update mode: the columns identifying a result row across micro-batches.
     key: tuple[str, ...] = ()
 
@@ -95,8 +93,7 @@ def running_directed_per_vendor() -> StreamJob:
 def running_vendor_ranking() -> StreamJob:
     """Devices per vendor, ranked in each micro-batch (ranking is a batch step)."""
     schema = T.StructType([T.StructField("rank", T.IntegerType()), *_VENDOR_DEVICES.fields])
-    return StreamJob(m.devices_per_vendor, "complete", schema, transform=m.rank_vendors, console=True,
-                     console_rows=None)
+    return StreamJob(m.devices_per_vendor, "complete", schema, transform=m.rank_vendors, console=True)
 
 
 def running_devices_for_ssid(ssid: str) -> StreamJob:
@@ -135,18 +132,18 @@ _HOURLY = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField(
                         T.StructField("ssids", T.LongType())])
 
 
-def running_probes_per_hour(watermark: str = "72 hours", rsd: float = m.DEFAULT_RSD) -> StreamJob:
+def running_probes_per_hour(watermark: str | None = None, rsd: float = m.DEFAULT_RSD) -> StreamJob:
     """Hourly event-time windows, updated as probes arrive.
 
-    Unlike the running totals, this job bounds its state: a window is final
-    once the watermark (latest event time seen minus ``watermark``) passes its
-    end, and probes later than that are dropped.  rows is exact; probes,
+    Late probes always count, and the state is one row for each hour.  With a
+    ``watermark``, a window is final once the latest event time seen minus the
+    watermark passes its end, and later probes are dropped.  rows is exact; probes,
     devices and networks are HyperLogLog++ estimates, since exact distinct
     counts are not available on streams.
     """
     def build(p: DataFrame) -> DataFrame:
-        return (p.where(F.col("ts").isNotNull()).withWatermark("ts", watermark)
-                .groupBy(F.window("ts", "1 hour"))
+        timed = p.where(F.col("ts").isNotNull())
+        return ((timed.withWatermark("ts", watermark) if watermark else timed).groupBy(F.window("ts", "1 hour"))
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.approx_count_distinct("ts", rsd).alias("probes"),
                      F.approx_count_distinct("mac", rsd).alias("devices"),
@@ -173,12 +170,7 @@ def start_job(job: StreamJob, parsed_stream: DataFrame, out: str, checkpoint: st
         actions.append(deliver)
     if job.console if console is None else console:
         def show(rows: DataFrame, epoch: int) -> None:
-            print_result(rows, job.console_rows, title=f"Batch: {epoch}")
+            print_result(rows, title=f"Batch: {epoch}")
         actions.append(show)
     return start_query(job.build(parsed_stream), out, checkpoint, job.mode, tuple(actions),
                        job.transform, **trigger)
-
-
-def final_result(spark, job: StreamJob, out: str) -> DataFrame:
-    """The job's final result from its epoch folders (see read_result)."""
-    return read_result(spark, out, job.schema, job.mode, job.key)

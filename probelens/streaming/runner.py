@@ -3,8 +3,8 @@
 Every query writes through ``foreachBatch``: micro-batch ``N`` goes to
 ``<out>/epoch=N`` with overwrite, so replaying a batch after a failure rewrites
 the same folder instead of adding rows.  Append queries accumulate epochs;
-complete-mode queries hold the whole running result in each epoch, and the
-latest one is the current answer.  Extra per-batch actions (console, HTTP
+complete-mode queries hold the whole running result in each epoch; the latest
+finished one is the current answer, and a run keeps its last two.  Extra per-batch actions (console, HTTP
 telemetry) run after the result is written.
 """
 
@@ -33,11 +33,17 @@ def start_query(stream: DataFrame, out: str, checkpoint: str, mode: str,
     should fit the expected state, not the size of one micro-batch.
     """
 
+    written: list[str] = []
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
         rows = transform(batch) if transform else batch
         rows = rows.persist()
         try:
             rows.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+            if f"{out}/epoch={epoch}" not in written:
+                written.append(f"{out}/epoch={epoch}")
+            if mode == "complete" and len(written) > 2:
+                _remove(batch.sparkSession, written.pop(0))
             for action in actions:
                 action(rows, epoch)
         finally:
@@ -64,6 +70,12 @@ def start_query(stream: DataFrame, out: str, checkpoint: str, mode: str,
         spark.conf.set(key, previous)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Drop a whole result that this run wrote and two later ones replace."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def list_epochs(spark: SparkSession, out: str) -> list[int]:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(out)
@@ -73,7 +85,9 @@ def list_epochs(spark: SparkSession, out: str) -> list[int]:
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("epoch="):
+        # A folder without the marker is still being written, or was given up.
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith("epoch=") and fs.exists(done):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 

@@ -6,11 +6,14 @@ import datetime
 import decimal
 import json
 import os
+import sys
 import tempfile
 import time
 
 import pytest
+from pyspark import cloudpickle
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 os.environ["TZ"] = "UTC"
 time.tzset()
 
@@ -87,3 +90,27 @@ def same_rows(got: list[tuple], expected: list[tuple]) -> None:
     expected = sorted((tuple(norm(v) for v in r) for r in expected), key=_sort_key)
     assert len(got) == len(expected)
     assert got == expected
+
+
+class FolderOutbox:
+    """A sender that stores each partition's payloads as one text file in a folder.
+
+    Useful where no endpoint is reachable (dry runs, audits): every partition
+    opens one file, like one HTTP session, and writes one payload per line.
+    """
+
+    def __init__(self, folder: str):
+        if "://" in folder and not folder.startswith("file:"):
+            raise ValueError("FolderOutbox writes to a local folder only")
+        self.folder = folder
+
+    def __call__(self, payloads: list[str]) -> None:
+        import os
+        import uuid
+        local = self.folder.replace("file:", "", 1)
+        os.makedirs(local, exist_ok=True)
+        body = [p for p in payloads]
+        if not body:
+            return
+        with open(os.path.join(local, f"part-{uuid.uuid4().hex}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(body) + "\n")

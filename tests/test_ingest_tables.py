@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of, same_rows, tables
 from probelens.plans import capture_jobs as cj
+from probelens.plans.tables import capture_probes
+from probelens.sources.probes_table import read_probes
 from probelens.streaming.ingest import ingest_to_tables
 
 
@@ -21,18 +23,29 @@ def test_ingest_writes_partitioned_tables_and_rerun_replaces(spark, scratch):
     probes = spark.read.parquet(f"{root}/probes")
     assert "date" in probes.columns
     assert probes.where(F.col("date") != F.to_date("ts")).count() == 0
-    expected = rows_of(cj.ingest_captures(spark, d))
+    expected = rows_of(capture_probes(spark, d))
     same_rows(rows_of(probes.drop("date").select("file", "packet_no", "ts", "ssid", "vendor", "mac")), expected)
-    same_rows(rows_of(spark.read.parquet(f"{root}/rejected")), rows_of(cj.rejected_probes(spark, d)))
+    same_rows(rows_of(spark.read.parquet(f"{root}/rejected").drop("run")), rows_of(cj.rejected_probes(spark, d)))
     report = spark.read.parquet(f"{root}/files")
     assert report.count() == files.count()
     assert {r["path"] for r in report.where(~F.col("usable")).collect()} == {
         r["path"] for r in cj.capture_file_check(spark, d).where(~F.col("usable")).collect()}
 
 
+def test_later_runs_add_to_the_tables(spark, scratch):
+    d = tables("odd")
+    files = spark.read.parquet(f"{d}/capture_files.parquet")
+    vendors = spark.read.parquet(f"{d}/mac_vendors.parquet")
+    paths = sorted(r["path"] for r in files.select("path").collect())
+    root = os.path.join(scratch, "tables")
+    for part in (paths[::2], paths[1::2], paths[::2]):
+        ingest_to_tables(files.where(F.col("path").isin(part)), vendors, root)
+    same_rows(rows_of(read_probes(spark, root)), rows_of(cj.ingest_captures(spark, d)))
+    assert spark.read.parquet(f"{root}/files").count() == len(paths)
+
+
 def test_time_range_reads_prune_dates_and_push_ts(spark, scratch):
     import datetime
-    from probelens.sources.probes_table import read_probes
     d = tables("sf0.01")
     root = os.path.join(scratch, "tables")
     ingest_to_tables(spark.read.parquet(f"{d}/capture_files.parquet"),

@@ -162,3 +162,15 @@ def test_utc_hour_and_date_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["h"] == int(datetime.datetime(2026, 3, 14, 23, tzinfo=UTC).timestamp()) * 1_000_000
     assert row["d"] == datetime.date(2026, 3, 14)
+
+
+def test_a_very_long_quoted_field(spark):
+    name = "x" * 1_000_000
+    [row] = _parse(spark, [f'1.0,"{name}",Apple,m1'], quoted=True)
+    assert row[1] == name
+
+
+def test_times_before_1970_keep_their_sign(spark):
+    from probelens.functions.text import ts_to_epoch_text
+    df = spark.range(1).select(ts_to_epoch_text(F.timestamp_micros(F.lit(-1_500_000))).alias("t"))
+    assert df.first()["t"] == "-1.500000"

@@ -7,6 +7,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from probelens.operators import metrics as m
 from probelens.operators import networks as n
@@ -100,9 +101,11 @@ def test_rankings(probes):
 def test_timeline(probes):
     firsts = sorted(r["packet_no"] for r in tl.first_per_timestamp(probes).collect())
     assert firsts == [1, 2, 3, 5, 6, 8, 9, 10, 11]
-    for rows_per_bucket in (1, 2, 3, 1000):
-        gaps = [r[1] for r in tl.interarrival_gaps(probes, rows_per_bucket=rows_per_bucket).orderBy("ts").collect()]
-        assert gaps == [0.5, 0.5, 2, 1, 6, 1, 1, 7188, 0]
+    gaps = [r[1] for r in tl.interarrival_gaps(probes).orderBy("ts").collect()]
+    assert gaps == [0.5, 0.5, 2, 1, 6, 1, 1, 7188, 0]
+    # A clock that starts in 1970, as a sensor without a battery has, only adds its own gap.
+    early = probes.limit(1).withColumn("ts", F.timestamp_micros(F.lit(0)))
+    assert [r[1] for r in tl.interarrival_gaps(probes.union(early)).orderBy("ts").collect()][1:] == gaps
     gaps = [r[1] for r in tl.interarrival_gaps(probes, speed=10).orderBy("ts").collect()]
     assert gaps == pytest.approx([0.05, 0.05, 0.2, 0.1, 0.6, 0.1, 0.1, 718.8, 0])
     seq = [r["packet_no"] for r in tl.chronological(probes).orderBy("seq").collect()]

@@ -76,7 +76,7 @@ def test_poster_stops_on_refusal_and_after_retries(fake_http):
         sinks.HttpPoster("http://dashboard.invalid/t", retries=2, backoff=0)(['{"a":1}'])
 
 
-def test_ordered_runs_are_contiguous_and_sorted(spark):
+def test_ordered_runs_deal_out_rows_in_order(spark):
     numbered = spark.range(1, 5001).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("value"))
     rows = [(r["partition"], int(r["value"])) for r in sinks.ordered_runs(numbered.repartition(7), 4).collect()]
     by_part = {}
@@ -84,8 +84,7 @@ def test_ordered_runs_are_contiguous_and_sorted(spark):
         by_part.setdefault(part, []).append(seq)
     assert sorted(s for seqs in by_part.values() for s in seqs) == list(range(1, 5001))
     assert all(v == sorted(v) for v in by_part.values())
-    spans = sorted((min(v), max(v)) for v in by_part.values())
-    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert all(seq % 4 == part for part, seqs in by_part.items() for seq in seqs)
 
 
 def test_console_sink_prints_a_running_result(spark, scratch, capfd):
@@ -109,6 +108,12 @@ def test_console_sink_prints_a_running_result(spark, scratch, capfd):
     q = sinks.write_console(stream, checkpoint=os.path.join(scratch, "ck"), available_now=True)
     q.awaitTermination()
     assert q.exception() is None
+    assert {"Apple\t2", "HTC\t1"} <= set(capfd.readouterr().out.splitlines())
+
+
+def test_a_printed_result_is_whole(spark, capfd):
+    sinks.print_result(spark.range(500).repartition(7))
+    assert sorted(map(int, capfd.readouterr().out.split()[1:])) == list(range(500))
 
 
 def test_topic_subscription_modes_are_checked(spark):

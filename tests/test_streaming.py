@@ -18,7 +18,7 @@ from probelens.operators.messages import parse_records
 from probelens.plans import capture_jobs as cj
 from probelens.plans import stream_jobs as sjp
 from probelens.plans import topic_jobs as tj
-from probelens.sinks import FolderOutbox
+from conftest import FolderOutbox
 from probelens.sources.captures import read_capture_files
 from probelens.sources.topic import read_topic_dump
 from probelens.streaming import jobs as sj
@@ -161,19 +161,19 @@ def test_stream_ingest_plan_equals_batch(spark):
     same_rows(rows_of(sjp.stream_ingest_captures(spark, d)), rows_of(cj.ingest_captures(spark, d)))
 
 
-def test_hourly_windows_with_watermark(spark, parsed, scratch):
+def test_hourly_windows_count_every_late_probe(spark, parsed, scratch):
     from probelens.operators.quality import probes_per_hour
     got = {r["hour"]: r for r in run_in_two_starts(spark, sj.running_probes_per_hour(), tables("sf0.01"),
                                                    scratch).collect()}
     exact = {r["hour"]: r for r in probes_per_hour(parsed).collect()}
-    # Windows ending before the final watermark may lose probes that arrived
-    # after it passed (such as times before 1970); every other window is whole.
-    final_watermark = max(exact) - datetime.timedelta(hours=72)
-    assert set(got) <= set(exact)
-    assert all(h < final_watermark for h in set(exact) - set(got))
+    assert {h: r["rows"] for h, r in got.items()} == {h: r["rows"] for h, r in exact.items()}
     for hour, row in exact.items():
-        if hour < final_watermark:
-            continue
-        assert got[hour]["rows"] == row["rows"]
         for col in ("probes", "devices", "ssids"):
             assert abs(got[hour][col] - row[col]) <= max(1, 0.15 * row[col])
+
+
+def test_an_unfinished_result_does_not_hide_the_last_one(spark, scratch):
+    from probelens.streaming.runner import read_result
+    spark.range(5).write.parquet(f"{scratch}/epoch=0")
+    os.makedirs(f"{scratch}/epoch=1")
+    assert read_result(spark, scratch, spark.range(1).schema, "complete").count() == 5
