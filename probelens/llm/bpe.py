@@ -69,13 +69,17 @@ class PairEncoder:
 
     def merge(self, data: bytes) -> list[bytes]:
         """Join the neighbours of lowest rank until none is a token: the definition, for short data."""
+        rank_of, none = self.ranks.get, len(self.ranks) + 1
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks) + 1), i)
-                           for i in range(len(parts) - 1))
-            if rank > len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        ranks = [rank_of(data[i:i + 2], none) for i in range(len(data) - 1)]  # of each part with the next
+        while ranks and (lowest := min(ranks)) < none:
+            i = ranks.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(parts[i] + parts[i + 1], none)
+            if i:
+                ranks[i - 1] = rank_of(parts[i - 1] + parts[i], none)
         return parts
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -85,14 +89,15 @@ class PairEncoder:
         for end, length in self.automaton.iter(piece.decode("latin-1")):
             longest[end - length + 1] = length  # ends rise, so the last is the longest
         tokens: list[bytes] = []
+        fits, size = self.fits, len(piece)
         start, token = 0, piece[:longest[0]]
-        dead = bytearray(len(piece) + 1)  # positions from which no valid ending was found
-        while start < len(piece):
+        dead = bytearray(size + 1)  # positions from which no valid ending was found
+        while start < size:
             end = start + len(token)
-            if token and not dead[end] and (not tokens or self.fits[tokens[-1], token]):
+            if token and not dead[end] and (not tokens or fits[tokens[-1], token]):
                 tokens.append(token)
                 start = end
-                token = piece[end:end + longest[end]] if end < len(piece) else b""
+                token = piece[end:end + longest[end]] if end < size else b""
             elif token and (shorter := self.shorter[token]):
                 token = shorter
             elif tokens:
@@ -138,8 +143,9 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_id
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_of = {rank: token for token, rank in shared.value.items()}.__getitem__
         for batch in columns:
-            yield pa.array([b"".join(map(token_of, row.values.to_pylist() if row.is_valid else ()))
-                            for row in batch], pa.binary())
+            tokens = list(map(token_of, batch.flatten().to_numpy(zero_copy_only=False).tolist()))
+            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            yield pa.array([b"".join(tokens[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(decode, "binary").asNondeterministic()(ids))
 
