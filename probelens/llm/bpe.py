@@ -12,8 +12,8 @@ a sequence whose neighbours all fit is exactly what merging by rank produces.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -58,55 +58,100 @@ class PairEncoder:
     """Encodes single pieces by token ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.size = {rank: len(token) for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
-        for token in ranks:
-            self.automaton.add_word(token.decode("latin-1"), len(token))
+        for token, rank in ranks.items():
+            self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
-        self.fits = Memo(lambda pair: self.merge(pair[0] + pair[1]) == list(pair))
-        self.shorter = Memo(lambda token: next(
-            (token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None))
+        self.fits = Memo(self._fits)
+        self.shorter = Memo(self._shorter)
+        self.steps = Memo(self._steps)
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """Join the neighbours of lowest rank until none is a token: the definition, for short data."""
-        rank_of, none = self.ranks.get, len(self.ranks) + 1
+    def _shorter(self, rank: int) -> int | None:
+        token = self.tokens[rank]
+        return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
+
+    def merge(self, data: bytes) -> Iterator[tuple[list[bytes], int]]:
+        """Join the neighbours of lowest rank until none is a token.
+
+        Yields the parts before each step, the same list every time, with the
+        rank that is joined next, and at last the result with None.
+        """
         parts = [data[i:i + 1] for i in range(len(data))]
-        ranks = [rank_of(data[i:i + 2], none) for i in range(len(data) - 1)]  # of each part with the next
-        while ranks and (lowest := min(ranks)) < none:
-            i = ranks.index(lowest)
-            parts[i] += parts.pop(i + 1)
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank_of(parts[i] + parts[i + 1], none)
-            if i:
-                ranks[i - 1] = rank_of(parts[i - 1] + parts[i], none)
-        return parts
+        while True:
+            joined = [self.ranks[pair] for pair in map(bytes.__add__, parts, parts[1:]) if pair in self.ranks]
+            yield parts, min(joined, default=None)
+            if not joined:
+                return
+            token = self.tokens[min(joined)]
+            i = next(i for i in range(len(parts)) if parts[i] + b"".join(parts[i + 1:i + 2]) == token)
+            parts[i:i + 2] = [token]
+
+    def _steps(self, rank: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
+        """First and last part of a token while it is built, each with the rank of the step that ends it.
+
+        None if merging the token's bytes gives something else.
+        """
+        first, last, never = [], [], len(self.ranks) + 1
+        for parts, joined in self.merge(self.tokens[rank]):
+            until = never if joined is None else joined
+            for steps, part in (first, parts[0]), (last, parts[-1]):
+                if steps and steps[-1][0] == part:
+                    steps.pop()
+                steps.append((part, until))
+        return (first, last) if len(parts) == 1 else None
+
+    def _fits(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the joint bytes of two tokens gives the same two tokens again.
+
+        It doesn't when, at some step, the last part of the left token and the
+        first part of the right one have a lower joint rank than what else
+        would become of them.  Of equal ranks, the leftmost is joined first.
+        """
+        left, right = self.steps[pair[0]], self.steps[pair[1]]
+        if not left or not right:
+            return False
+        left, right, never, i, j = left[1], right[0], len(self.ranks) + 1, 0, 0
+        while True:
+            (a, a_until), (b, b_until) = left[i], right[j]
+            joint = self.ranks.get(a + b, never)
+            if joint < a_until and joint <= b_until:
+                return False
+            if a_until == b_until == never:
+                return True
+            if a_until <= b_until:
+                i += 1
+            else:
+                j += 1
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         if piece in self.ranks:
             return (self.ranks[piece],)
-        longest = [0] * len(piece)
-        for end, length in self.automaton.iter(piece.decode("latin-1")):
-            longest[end - length + 1] = length  # ends rise, so the last is the longest
-        tokens: list[bytes] = []
-        fits, size = self.fits, len(piece)
-        start, token = 0, piece[:longest[0]]
-        dead = bytearray(size + 1)  # positions from which no valid ending was found
-        while start < size:
-            end = start + len(token)
-            if token and not dead[end] and (not tokens or fits[tokens[-1], token]):
-                tokens.append(token)
-                start = end
-                token = piece[end:end + longest[end]] if end < size else b""
-            elif token and (shorter := self.shorter[token]):
-                token = shorter
+        end_of_piece = len(piece)
+        longest: list[int | None] = [None] * (end_of_piece + 1)
+        for end, (length, rank) in self.automaton.iter(piece.decode("latin-1")):
+            longest[end - length + 1] = rank  # ends rise, so the last is the longest
+        tokens: list[int] = []
+        fits, size, shorter = self.fits, self.size, self.shorter
+        start, token = 0, longest[0]
+        dead = bytearray(end_of_piece + 1)  # positions from which no valid ending was found
+        while start < end_of_piece:
+            if token is not None:
+                end = start + size[token]
+                if not dead[end] and (not tokens or fits[tokens[-1], token]):
+                    tokens.append(token)
+                    start, token = end, longest[end]
+                else:
+                    token = shorter[token]
             elif tokens:
                 dead[start] = 1
                 token = tokens.pop()
-                start -= len(token)
+                start -= size[token]
+                token = shorter[token]
             else:
                 raise ValueError("the vocabulary lacks single bytes of this text")
-        return tuple(map(self.ranks.__getitem__, tokens))
+        return tuple(tokens)
 
 
 def encode_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "token_ids",
@@ -121,12 +166,13 @@ def encode_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, pieces_of = PairEncoder(shared.value), regex.compile(pattern).findall
-        ids_of = Memo(lambda piece: encoder.encode(piece.encode()), lambda piece: len(piece) <= MEMO_PIECE_CHARS)
+        # The ids of a piece as the bytes of 32-bit numbers: small to keep, and quick to join.
+        ids_of = Memo(lambda piece: array("i", encoder.encode(piece.encode())).tobytes(),
+                      lambda piece: len(piece) <= MEMO_PIECE_CHARS)
         for batch in texts:
-            rows = [np.fromiter(chain.from_iterable(map(ids_of.__getitem__, pieces_of(t.as_py() or ""))), np.int32)
-                    for t in batch]
-            offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.empty(0, np.int32))
+            rows = [b"".join(map(ids_of.__getitem__, pieces_of(t.as_py() or ""))) for t in batch]
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
     return docs.withColumn(into, F.arrow_udf(encode, "array<int>").asNondeterministic()(text))
 
@@ -141,11 +187,17 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_id
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_of = {rank: token for token, rank in shared.value.items()}.__getitem__
+        token_of = {rank: token for token, rank in shared.value.items()}
+        table = pa.array([token_of.get(rank) for rank in range(max(token_of, default=-1) + 1)], pa.large_binary())
         for batch in columns:
-            tokens = list(map(token_of, batch.flatten().to_numpy(zero_copy_only=False).tolist()))
-            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-            yield pa.array([b"".join(tokens[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())
+            tokens = table.take(batch.flatten())
+            if tokens.null_count:
+                raise ValueError("an id is not in the vocabulary")
+            # The tokens lie side by side, so a row is what lies between its first and its last.
+            _, starts, data = tokens.buffers()
+            ends = np.cumsum([0, *batch.value_lengths().fill_null(0).to_pylist()])
+            rows = np.frombuffer(starts, np.int64)[ends] if len(tokens) else 0 * ends
+            yield pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(rows), data]).cast(pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(decode, "binary").asNondeterministic()(ids))
 
