@@ -141,10 +141,10 @@ def common_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Bitmap, as longs, of the buckets that hold an odd number of shingles.
 
-    It has at least as many bits as there are shingles; the number is 64 times
-    a power of two.
+    It has at least five bits for seven shingles, enough to tell unrelated sets
+    from similar ones; the number is 64 times a power of two.
     """
-    width = 64 << max(0, (len(shingles) - 1) // 64).bit_length()
+    width = 64 << (max(0, 5 * len(shingles) - 1) // (7 * 64)).bit_length()
     odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -226,23 +226,27 @@ def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different groups that share a shingle and may be similar.
 
     A tile holds the documents of one shingle whose size is in one band or the
-    band below.  Tiles of a single group are done with.
+    band below.  Tiles of a single group are done with.  The smaller set of a
+    similar pair has the first shingle they share among its ``early`` ones, so
+    the others only have to meet smaller sets.
     """
     own = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
     together = Window.partitionBy("shingle", "band")
-    tiles = (rows.select("shingle", "node", "grp", own.alias("own"), F.explode(F.array(own, own + 1)).alias("band"))
+    bands = F.when(F.col("early"), F.array(own, own + 1)).otherwise(F.array(own))
+    tiles = (rows.select("shingle", "node", "grp", "early", own.alias("own"), F.explode(bands).alias("band"))
              .select("*", F.min("grp").over(together).alias("low"), F.max("grp").over(together).alias("high"),
-                     F.max("own").over(together).alias("top")).where("low <> high and top = band"))
-    tiles = stored(tiles.select("shingle", "band", "node", "grp", "own"), "tiles")
+                     F.max("own").over(together).alias("top"), F.max("early").over(together).alias("any_early"))
+             .where("low <> high and top = band and any_early"))
+    tiles = stored(tiles.select("shingle", "band", "node", "grp", "own", "early"), "tiles")
 
-    def side(name: str) -> DataFrame:
-        return _with_signature(tiles.select("shingle", "band", F.col("own").alias(f"own_{name}"),
-                                            F.col("node").alias(name), F.col("grp").alias(f"grp_{name}")), nodes, name)
+    def side(name: str, of: str) -> DataFrame:
+        return _with_signature(tiles.where(of).select("shingle", "band", F.col("node").alias(name),
+                                                      F.col("grp").alias(f"grp_{name}")), nodes, name)
 
-    # The left set is of the tile's own band; of two such, it has the larger id.
-    once = (F.col("own_a") == F.col("band")) & ((F.col("own_b") < F.col("band")) | (F.col("a") > F.col("b")))
+    # The left set is the larger one; of two equally large, it has the larger id.
+    once = F.struct("n_a", "a") > F.struct("n_b", "b")
     fits = _may_fit(F.col("n_a"), F.col("n_b"), F.col("signature_a"), F.col("signature_b"), percent)
-    return (side("a").join(side("b"), ["shingle", "band"]).where(once & (F.col("grp_a") != F.col("grp_b")) & fits)
+    return (side("a", "own = band").join(side("b", "early"), ["shingle", "band"]).where(once & (F.col("grp_a") != F.col("grp_b")) & fits)
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
@@ -268,8 +272,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Every shingle's documents, next to the first of them; one shuffle serves both columns.
     together = Window.partitionBy("shingle")
-    shared = stored(nodes.select("node", "n", F.explode("first").alias("shingle"))
-                    .select("shingle", "node", "n", F.min("node").over(together).alias("centre"),
+    early = F.col("n") - F.ceil(2 * percent * F.col("n").cast("long") / (100 + percent) - 1e-9)  # last early place
+    shared = stored(nodes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
+                    .select("shingle", "node", "n", (F.col("place") <= early).alias("early"), F.min("node").over(together).alias("centre"),
                             F.max("node").over(together).alias("last"))
                     .where("centre <> last").drop("last"), "shared")
     pairs = shared.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
