@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import sys
 
@@ -46,6 +47,8 @@ def _params(fn, pairs: list[str]) -> dict:
             out[key] = value.lower() in ("1", "true", "yes")
         elif isinstance(default, (int, float)):
             out[key] = type(default)(value)
+        elif isinstance(default, datetime.timedelta):
+            out[key] = datetime.timedelta(seconds=float(value))
         elif isinstance(default, tuple):
             out[key] = tuple(v for v in value.split(",") if v)
         else:

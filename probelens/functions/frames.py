@@ -45,6 +45,11 @@ def source_mac(data: Column, rt_len: Column) -> Column:
     return F.lower(F.hex(F.substring(data, rt_len + ADDR2_OFFSET, F.lit(6))))
 
 
+def sequence_number(data: Column, rt_len: Column) -> Column:
+    """802.11 sequence number: the upper 12 bits of the header's last two bytes."""
+    return F.shiftright(byte_at(data, rt_len + MGMT_HEADER_LEN - 1) + byte_at(data, rt_len + MGMT_HEADER_LEN) * 256, 4)
+
+
 def first_element(data: Column, rt_len: Column,
                   known: tuple[Column, Column] | None = None) -> tuple[Column, Column, Column, Column]:
     """(has_header, element_id, declared_length, fits) of the first tagged element.

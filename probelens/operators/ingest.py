@@ -63,7 +63,7 @@ def _element(frames: DataFrame):
     return None
 
 
-def extract_probes(probe_frames_df: DataFrame, charset: str = "utf-8") -> DataFrame:
+def extract_probes(probe_frames_df: DataFrame, charset: str = "utf-8", keep: tuple[str, ...] = ()) -> DataFrame:
     """MAC (addr2) and first-element SSID of every probe frame.
 
     ssid is NULL when the first element is missing, not an SSID, cut short, or
@@ -73,7 +73,7 @@ def extract_probes(probe_frames_df: DataFrame, charset: str = "utf-8") -> DataFr
     return probe_frames_df.select(
         "file", "packet_no", "ts",
         fr.source_mac(data, rt).alias("mac"),
-        fr.ssid_text(data, rt, charset, _element(probe_frames_df)).alias("ssid"))
+        fr.ssid_text(data, rt, charset, _element(probe_frames_df)).alias("ssid"), *keep)
 
 
 def rejected_probes(probe_frames_df: DataFrame) -> DataFrame:
@@ -111,6 +111,14 @@ def decoded_probes(capture_files: DataFrame, charset: str = "utf-8") -> DataFram
     return label_wildcards(valid).select("file", "packet_no", "ts", "ssid", "mac")
 
 
+def sequenced_probes(capture_files: DataFrame) -> DataFrame:
+    """capture files -> valid probes with their 802.11 ``sequence`` number, without vendors."""
+    frames = probe_frames_of(capture_files)
+    frames = frames.withColumn("sequence", fr.sequence_number(F.col("data"), F.col("radiotap_len")))
+    valid, _ = split_invalid(extract_probes(frames, keep=("sequence",)))
+    return label_wildcards(valid)
+
+
 def ingest_probes(capture_files: DataFrame, vendors: DataFrame, charset: str = "utf-8") -> DataFrame:
     """capture files -> typed probes ``file, packet_no, ts, ssid, vendor, mac``.
 

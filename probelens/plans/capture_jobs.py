@@ -11,7 +11,9 @@ from probelens.operators import ingest as ing
 from probelens.operators import metrics as m
 from probelens.operators import networks as n
 from probelens.operators import timeline as tl
+from probelens.operators.lookup import with_vendor
 from probelens.operators.messages import to_quoted_messages
+from probelens.operators.visits import transmissions
 from probelens.plans import tables as t
 from probelens.session import scratch_path
 from probelens.sinks import publish_in_order
@@ -79,6 +81,12 @@ def ingest_captures(spark: SparkSession, tables_dir: str, root: str | None = Non
     return read_probes(spark, root)
 
 
+def merge_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probe transmissions of all captures, each once however many files hold it or retries repeat it."""
+    sent = transmissions(ing.sequenced_probes(t.capture_files(spark, tables_dir)))
+    return with_vendor(sent, t.vendors(spark, tables_dir)).select("ts", "mac", "ssid", "sequence", "vendor", "copies", "files")
+
+
 def offline_vendor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct devices per vendor from the captures."""
     return m.devices_per_vendor(t.capture_probes(spark, tables_dir))

@@ -8,12 +8,14 @@ same ``out``/``checkpoint`` resumes from the checkpoint instead of recounting.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from probelens.operators.ingest import PROBE_COLUMNS, PROBE_SCHEMA
 from probelens.operators.messages import parse_records
+from probelens.operators.visits import VISIT_GAP
 from probelens.plans import tables as t
 from probelens.plans.topic_jobs import DEFAULT_MAC, DEFAULT_MAC_B, DEFAULT_SSID
 from probelens.session import scratch_path
@@ -107,6 +109,11 @@ def stream_probes_per_hour(spark, tables_dir, **kw):
     return run_topic_job(spark, tables_dir, sj.running_probes_per_hour(), **kw)
 
 
+def stream_device_visits(spark, tables_dir, gap: datetime.timedelta = VISIT_GAP, **kw):
+    """Every device's visits, whole after each micro-batch."""
+    return run_topic_job(spark, tables_dir, sj.running_device_visits(gap), **kw)
+
+
 def stream_parsed_probes(spark, tables_dir, **kw):
     """Every parsed record appended as it arrives."""
     return run_topic_job(spark, tables_dir, sj.passthrough_probes(), **kw)

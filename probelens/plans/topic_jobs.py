@@ -6,18 +6,25 @@ sensor data, which always have rows.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelens.operators import metrics as m
 from probelens.operators import networks as n
 from probelens.operators import quality as q
+from probelens.operators import visits as v
+from probelens.operators.cleaning import anonymous_probes as _anonymous
+from probelens.operators.cleaning import clean_probes
 from probelens.operators.lookup import with_vendor
 from probelens.operators.messages import PARSED_COLUMNS, parse_messages
 from probelens.operators.pairs import shared_network_pairs as _pairs
 from probelens.plans import tables as t
+from probelens.session import scratch_path
 from probelens.sinks import metric_payloads as _metric_payloads
 from probelens.sinks import vendor_payloads as _vendor_payloads
+from probelens.sources.probes_table import read_topic_probes, write_topic_probes
 
 DEFAULT_SSID = "Praca-Livre-WiFi"
 DEFAULT_MAC = "f0c1d24e21c9"
@@ -39,6 +46,32 @@ def parse_quoted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.parsed(spark, tables_dir, quoted=True).select(*PARSED_COLUMNS)
 
 
+def load_topic_probes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the topic into the clean probes table under ``root`` and return its probes, each once.
+
+    Records that can't be read go to a table of their own.  By default, root is
+    a new folder in the shared scratch space.
+    """
+    root = root or scratch_path(spark, "topic")
+    write_topic_probes(t.topic_records(spark, tables_dir), root)
+    return read_topic_probes(spark, root)
+
+
+def device_visits(spark: SparkSession, tables_dir: str, gap: datetime.timedelta = v.VISIT_GAP) -> DataFrame:
+    """Each device's visits: its probes with pauses shorter than ``gap``."""
+    return v.device_visits(t.parsed(spark, tables_dir), gap)
+
+
+def daily_footfall(spark: SparkSession, tables_dir: str, gap: datetime.timedelta = v.VISIT_GAP) -> DataFrame:
+    """Devices, visits, length of stay and peak occupancy of each day."""
+    return v.daily_footfall(clean_probes(t.messages(spark, tables_dir)), gap)
+
+
+def anonymous_probes(spark: SparkSession, tables_dir: str, secret: str, k: int = 5) -> DataFrame:
+    """The topic's probes for sharing: daily device tokens, hourly times and no rare names."""
+    return _anonymous(clean_probes(t.messages(spark, tables_dir)), secret, k)
+
+
 def probes_of_device(spark: SparkSession, tables_dir: str, mac: str = DEFAULT_MAC) -> DataFrame:
     """Every parsed record of one device."""
     return m.by_key(t.parsed(spark, tables_dir), mac=mac).select(*PARSED_COLUMNS)

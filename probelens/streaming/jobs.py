@@ -9,6 +9,7 @@ deduplication state in the state store (RocksDB by default in this package).
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from probelens.operators import metrics as m
 from probelens.operators.messages import PARSED_COLUMNS
+from probelens.operators.visits import VISIT_GAP, visit_slots, visits_of
 from probelens.sinks import fixed_payload, keyed_payload, post_payloads, print_result
 from probelens.streaming.runner import start_query
 
@@ -152,6 +154,20 @@ def running_probes_per_hour(watermark: str | None = None, rsd: float = m.DEFAULT
     return StreamJob(build, "update", _HOURLY, key=("hour",))
 
 
+_VISITS = T.StructType([T.StructField("mac", T.StringType()), T.StructField("visit_start", T.TimestampType()),
+                        T.StructField("visit_end", T.TimestampType()), T.StructField("probes", T.LongType()),
+                        T.StructField("networks", T.LongType())])
+
+
+def running_device_visits(gap: datetime.timedelta = VISIT_GAP) -> StreamJob:
+    """Visits of every device, right in whatever order probes arrive.
+
+    The state is one row for each device, slot and network.  Each micro-batch
+    joins the slots into visits anew, so a late probe can also merge two.
+    """
+    return StreamJob(lambda p: visit_slots(p, gap), "complete", _VISITS, transform=lambda b: visits_of(b, gap))
+
+
 def passthrough_probes() -> StreamJob:
     """Every parsed record, appended as it arrives."""
     return StreamJob(lambda p: p.select(*PARSED_COLUMNS), "append", _PARSED_SCHEMA)

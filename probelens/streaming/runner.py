@@ -36,8 +36,8 @@ def start_query(stream: DataFrame, out: str, checkpoint: str, mode: str,
     written: list[str] = []
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows = rows.persist()
+        batch = batch.persist()  # a transform may read it more than once
+        rows = transform(batch).persist() if transform else batch
         try:
             rows.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
             if f"{out}/epoch={epoch}" not in written:
@@ -48,6 +48,7 @@ def start_query(stream: DataFrame, out: str, checkpoint: str, mode: str,
                 action(rows, epoch)
         finally:
             rows.unpersist()
+            batch.unpersist()
 
     writer = (stream.writeStream.outputMode(mode).foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
