@@ -95,7 +95,7 @@ def common_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
     """How common the shingles of each bucket are, on a scale of powers of two; 0 for rare ones.
 
     Every shingle of every text is counted.  Rare shingles spread evenly over
-    the buckets, so a bucket well above its neighbours holds a common one.  The
+    the buckets, so a bucket above its neighbours likely holds a common one.  The
     result, one byte for each bucket, only decides in which order shingles are
     tried.
     """
@@ -125,7 +125,7 @@ def common_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
         for part, total in sums.items():
             even = np.median(total)
-            out = np.flatnonzero(total > even + 5 * math.sqrt(even) + 5)
+            out = np.flatnonzero(total > even + 2 * math.sqrt(even) + 5)
             yield pa.RecordBatch.from_pydict({"bucket": part * BUCKETS_TOGETHER + out, "above": total[out] - int(even)})
 
     parts = buckets // BUCKETS_TOGETHER
@@ -206,6 +206,10 @@ def _differing_bits(a: Column, b: Column) -> Column:
                        F.lit(0).cast("long"), lambda total, n: total + n)
 
 
+def _sizes_fit(n_a: Column, n_b: Column, percent: int) -> Column:
+    return 100 * F.least(n_a, n_b).cast("long") >= percent * F.greatest(n_a, n_b).cast("long")
+
+
 def _may_fit(n_a: Column, n_b: Column, signature_a: Column, signature_b: Column, percent: int) -> Column:
     """Whether sizes and signatures allow the similarity.
 
@@ -213,7 +217,7 @@ def _may_fit(n_a: Column, n_b: Column, signature_a: Column, signature_b: Column,
     that differs is one of them.
     """
     total = n_a.cast("long") + n_b.cast("long")
-    return (100 * F.least(n_a, n_b).cast("long") >= percent * F.greatest(n_a, n_b).cast("long")) & (
+    return _sizes_fit(n_a, n_b, percent) & (
         (100 + percent) * (total - _differing_bits(signature_a, signature_b)) >= 2 * percent * total)
 
 
@@ -226,18 +230,26 @@ def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different groups that share a shingle and may be similar.
 
     A tile holds the documents of one shingle whose size is in one band or the
-    band below.  Tiles of a single group are done with.  The smaller set of a
-    similar pair has the first shingle they share among its ``early`` ones, so
-    the others only have to meet smaller sets.
+    band below.  The smaller set of a similar pair has the first shingle they
+    share among its ``early`` ones, so the others only have to meet smaller sets.
+    A document stays in a tile only in a role for which another group has a
+    partner there.
     """
     own = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
     together = Window.partitionBy("shingle", "band")
     bands = F.when(F.col("early"), F.array(own, own + 1)).otherwise(F.array(own))
+    larger, smaller = F.col("own") == F.col("band"), F.col("early")
+
+    def partner(role: Column) -> Column:
+        group = F.when(role, F.col("grp"))
+        return (F.min(group).over(together) != F.col("grp")) | (F.max(group).over(together) != F.col("grp"))
+
     tiles = (rows.select("shingle", "node", "grp", "early", own.alias("own"), F.explode(bands).alias("band"))
-             .select("*", F.min("grp").over(together).alias("low"), F.max("grp").over(together).alias("high"),
-                     F.max("own").over(together).alias("top"), F.max("early").over(together).alias("any_early"))
-             .where("low <> high and top = band and any_early"))
-    tiles = stored(tiles.select("shingle", "band", "node", "grp", "own", "early"), "tiles")
+             .repartition("shingle", "band")  # before the roles' groups are added as columns
+             .select("shingle", "band", "node", "grp", (larger & partner(smaller)).alias("larger"),
+                     (smaller & partner(larger)).alias("smaller"))
+             .where("larger or smaller"))
+    tiles = stored(tiles, "tiles")
 
     def side(name: str, of: str) -> DataFrame:
         return _with_signature(tiles.where(of).select("shingle", "band", F.col("node").alias(name),
@@ -246,7 +258,7 @@ def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     # The left set is the larger one; of two equally large, it has the larger id.
     once = F.struct("n_a", "a") > F.struct("n_b", "b")
     fits = _may_fit(F.col("n_a"), F.col("n_b"), F.col("signature_a"), F.col("signature_b"), percent)
-    return (side("a", "own = band").join(side("b", "early"), ["shingle", "band"]).where(once & (F.col("grp_a") != F.col("grp_b")) & fits)
+    return (side("a", "larger").join(side("b", "smaller"), ["shingle", "band"]).where(once & (F.col("grp_a") != F.col("grp_b")) & fits)
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
@@ -274,16 +286,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     together = Window.partitionBy("shingle")
     early = F.col("n") - F.ceil(2 * percent * F.col("n").cast("long") / (100 + percent) - 1e-9)  # last early place
     shared = stored(nodes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
-                    .select("shingle", "node", "n", (F.col("place") <= early).alias("early"), F.min("node").over(together).alias("centre"),
+                    .select("shingle", "node", "n", (F.col("place") <= early).alias("early"),
+                            F.min("node").over(together).alias("centre"), F.min_by("n", "node").over(together).alias("n_centre"),
                             F.max("node").over(together).alias("last"))
                     .where("centre <> last").drop("last"), "shared")
-    pairs = shared.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = (shared.where((F.col("node") != F.col("centre")) & _sizes_fit(F.col("n"), F.col("n_centre"), percent))
+             .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
     pairs = _with_signature(_with_signature(pairs, nodes, "a"), nodes, "b")
     pairs = stored(pairs.where(_may_fit(F.col("n_a"), F.col("n_b"), F.col("signature_a"), F.col("signature_b"), percent))
                    .select("a", "b"), "pairs")
     groups = connected_components(_links(pairs, docs, words, percent))
 
-    rows = shared.drop("centre").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
+    rows = shared.drop("centre", "n_centre").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
     late = stored(_tile_pairs(rows, nodes, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     components = stored(connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(late, docs, words, percent))),
