@@ -5,8 +5,9 @@ enough when the words around them point to the same person or account.  How
 much a word tells about such an entity is estimated from the whole corpus: the
 pointwise mutual information of word and entity, as a share of the information
 in the entity itself.  At 1, the word occurs only with the entity and reveals
-it fully.  Words above a threshold are generalised, and above a second one
-removed, in the texts that hold the entity.
+it fully.  As a few meetings may be chance, the estimate is lowered by a
+discount that shrinks with their number.  Words above a threshold are
+generalised, and above a second one removed, in the texts that hold the entity.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 # Shares of an entity's information from which a word is generalised or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.98
-# Different surroundings in which word and entity must meet; copies of one text count once.
-LEAST_CONTEXTS = 3
+# Taken off the disclosure of a word that meets the entity once, half of it at two meetings, and so on:
+# the fewer they are, the likelier is chance.
+DISCOUNT = 0.25
 CONTEXT_BYTES = 100
 # Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 200_000
@@ -133,14 +135,13 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = rows.where("entity is not null and word is null")
     # Surroundings and texts are told apart by content, so that copies count once.
     entities = rows.where("context is not null").groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    both = (rows.where("context is not null").groupBy("entity", "word").agg(F.count_distinct("context").alias("n_both"))
-            .where(F.col("n_both") >= LEAST_CONTEXTS))
+    both = rows.where("context is not null").groupBy("entity", "word").agg(F.count_distinct("context").alias("n_both"))
     words = rows.where("entity is null").groupBy("word").agg(F.sum("n").alias("n_word"))
     total = docs.count()
     information = F.log(total / F.col("n_entity"))
     mutual = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_entity") * F.greatest("n_word", "n_both")))
     disclosed = (both.join(entities, "entity").join(words, "word").where(F.col("n_entity") < total)
-                 .select("entity", "word", (mutual / information).alias("disclosure"))
+                 .select("entity", "word", (mutual / information - DISCOUNT / F.col("n_both")).alias("disclosure"))
                  .where(F.col("disclosure") >= GENERALISE_FROM))
     return (texts.select("entity", "text_key").distinct().join(disclosed, "entity").groupBy("text_key", "word")
             .agg(F.max("disclosure").alias("disclosure")).groupBy("text_key")

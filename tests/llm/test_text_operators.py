@@ -102,6 +102,19 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
     assert [r.privacy.text for r in rows[6:]] == others
 
 
+def masked(spark, texts: list[str]) -> list[str]:
+    return [r.privacy.text for r in privacy.sanitise(table(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_two_meetings_reveal_a_name_and_one_does_not(spark):
+    # Names and addresses are made up.
+    others = [prose(i, 30) for i in range(60)]
+    texts = [f"{others[i]} Zorblatt joe@x.org {others[i + 9]}" for i in range(2)] + [f"{others[5]} Quimbly ann@x.org {others[6]}"]
+    found = masked(spark, texts + others)
+    assert all("[NAME] [EMAIL]" in t for t in found[:2])
+    assert "Quimbly [EMAIL]" in found[2] and found[3:] == others
+
+
 def test_quality_and_toxicity_on_unseen_texts(spark):
     good, bad = [prose(i, 80) for i in range(60)], [prose(i, 80).replace(" ", "$$ ") for i in range(60)]
     rude = [t.replace(" ", " dimwit ", 12) for t in good]  # made up as an insult
