@@ -13,7 +13,6 @@ generalised, and above a second one removed, in the texts that hold the entity.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -83,32 +82,31 @@ def personal_data(text: bytes) -> list[tuple[str, int, int]]:
 
 
 def _corpus_terms(docs: DataFrame) -> DataFrame:
-    """Rows of three kinds, by what is null.
+    """Rows of two kinds, by what is null.
 
-    Word and count: texts that hold the word.  Entity, word and context: the
-    word stands near the entity.  Entity and text: the text holds the entity.
+    Word and n: texts that hold the word, each of its copies adding its
+    ``weight``.  Entity, word and text_key: the word stands near the entity.
     """
-    schema = pa.schema([("entity", pa.binary()), ("word", pa.binary()), ("context", pa.int64()), ("n", pa.int64()),
-                        ("text_key", pa.int64())])
+    schema = pa.schema([("entity", pa.binary()), ("word", pa.binary()), ("n", pa.float64()), ("text_key", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts: dict[bytes, float] = {}
         for batch in batches:
             near = []
-            for key, value in zip(batch.column("text_key").to_pylist(), batch.column("text")):
+            for key, value, weight in zip(batch.column("text_key").to_pylist(), batch.column("text"),
+                                          batch.column("weight").to_pylist()):
                 text = value.as_py()
                 spans = personal_data(text)
-                counts.update(set(_WORD.findall(text.lower())))
+                around = bytearray(text.lower())
+                for _, a, b in spans:  # what is masked anyway is no context
+                    around[a:b] = b" " * (b - a)
+                for word in set(_WORD.findall(around)):
+                    counts[word] = counts.get(word, 0.0) + weight
                 for kind, a, b in spans:
                     entity = kind.encode() + b":" + (text[a:b].lower() if kind in ("email", "ip")
                                                      else text[a:b].translate(None, _NOT_DIGITS))
-                    around = bytearray(text[max(0, a - CONTEXT_BYTES):b + CONTEXT_BYTES].lower())
-                    for _, c, d in spans:  # what is masked anyway is no context
-                        c, d = (max(0, x - max(0, a - CONTEXT_BYTES)) for x in (c, d))
-                        around[c:d] = b" " * len(around[c:d])
-                    words = set(_WORD.findall(bytes(around)))
-                    context = hash(frozenset(words))
-                    near += [(entity, word, context, None, None) for word in words] + [(entity, None, None, None, key)]
+                    words = set(_WORD.findall(around[max(0, a - CONTEXT_BYTES):b + CONTEXT_BYTES]))
+                    near += [(entity, word, None, key) for word in words] + [(entity, None, None, key)]
             if near:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*near), schema.types)], schema=schema)
             if len(counts) > COUNTED_WORDS:
@@ -116,38 +114,48 @@ def _corpus_terms(docs: DataFrame) -> DataFrame:
                 counts.clear()
         yield pa.RecordBatch.from_pydict(_counted(counts), schema=schema)
 
-    return docs.mapInArrow(read, "entity binary, word binary, context long, n long, text_key long")
+    return docs.mapInArrow(read, "entity binary, word binary, n double, text_key long")
 
 
-def _counted(counts: Counter) -> dict[str, list]:
+def _counted(counts: dict[bytes, float]) -> dict[str, list]:
     none = [None] * len(counts)
-    return {"entity": none, "word": list(counts), "context": none, "n": list(counts.values()), "text_key": none}
+    return {"entity": none, "word": list(counts), "n": list(counts.values()), "text_key": none}
 
 
 def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """(text_key, terms): for the texts that hold an entity, the words that disclose it and how much.
 
-    text_key is the text's xxhash64.  The counts cover all of ``docs``; null
-    texts hold nothing.
+    text_key is the text's xxhash64.  All counts are of different texts in
+    ``docs``, so that copies change nothing; null texts hold nothing.
     """
     read = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).cast("binary").alias("text")).where("text is not null")
-    rows = stored(_corpus_terms(read), "terms")
-    texts = rows.where("entity is not null and word is null")
-    # Surroundings and texts are told apart by content, so that copies count once.
-    entities = rows.where("context is not null").groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    both = rows.where("context is not null").groupBy("entity", "word").agg(F.count_distinct("context").alias("n_both"))
-    words = rows.where("entity is null").groupBy("word").agg(F.sum("n").alias("n_word"))
-    total = docs.count()
-    information = F.log(total / F.col("n_entity"))
-    mutual = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_entity") * F.greatest("n_word", "n_both")))
-    disclosed = (both.join(entities, "entity").join(words, "word").where(F.col("n_entity") < total)
-                 .select("entity", "word", (mutual / information - DISCOUNT / F.col("n_both")).alias("disclosure"))
+    keys = stored(read.groupBy("text_key").agg(F.count("*").alias("copies")), "texts")
+    total = keys.count()
+    copied = broadcast_if_small(keys.where("copies > 1"))
+    weighted = read.join(copied, "text_key", "left").select("text_key", "text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    rows = stored(_corpus_terms(weighted), "terms")
+    texts = rows.where("entity is not null and word is null").select("entity", "text_key").distinct()
+    entities = texts.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    both = (rows.where("entity is not null and word is not null").select("entity", "word", "text_key").distinct()
+            .groupBy("entity", "word").agg(F.count("*").alias("n_both")))
+    words = rows.where("entity is null").groupBy("word").agg(F.round(F.sum("n")).alias("n_word"))
+    disclosed = (both.join(entities, "entity").join(words, "word")
+                 .select("entity", "word", _disclosure(total).alias("disclosure"))
                  .where(F.col("disclosure") >= GENERALISE_FROM))
-    return (texts.select("entity", "text_key").distinct().join(disclosed, "entity").groupBy("text_key", "word")
+    return (texts.join(disclosed, "entity").groupBy("text_key", "word")
             .agg(F.max("disclosure").alias("disclosure")).groupBy("text_key")
             .agg(F.collect_list(F.struct("word", "disclosure")).alias("terms")))
 
 
+def _disclosure(total: int) -> F.Column:
+    """Share of the entity's information in the word, discounted; null for an entity that all texts hold.
+
+    Mutual information over the entity's own comes down to this.
+    """
+    missing = F.try_divide(F.log(F.col("n_word") / F.col("n_both")), F.log(total / F.col("n_entity")))
+    return 1 - missing - DISCOUNT / F.col("n_both")
+
+
 def _general(word: bytes, disclosure: float) -> bytes:
     if disclosure >= REMOVE_FROM:
         return b""

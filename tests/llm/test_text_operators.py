@@ -115,6 +115,13 @@ def test_two_meetings_reveal_a_name_and_one_does_not(spark):
     assert "Quimbly [EMAIL]" in found[2] and found[3:] == others
 
 
+def test_copies_of_a_text_hide_no_name(spark):
+    # Names and addresses are made up.
+    others = [prose(i, 30) for i in range(60)]
+    texts = [f"{others[i]} Zorblatt joe@x.org {others[i + 9]}" for i in range(4)]
+    assert all("Zorblatt" not in t for t in masked(spark, texts + [texts[0]] * 300 + others))
+
+
 def test_quality_and_toxicity_on_unseen_texts(spark):
     good, bad = [prose(i, 80) for i in range(60)], [prose(i, 80).replace(" ", "$$ ") for i in range(60)]
     rude = [t.replace(" ", " dimwit ", 12) for t in good]  # made up as an insult
