@@ -28,7 +28,6 @@ GENERALISE_FROM, REMOVE_FROM = 0.8, 0.98
 # Taken off the disclosure of a word that meets the entity once, half of it at two meetings, and so on:
 # the fewer they are, the likelier is chance.
 DISCOUNT = 0.25
-CONTEXT_BYTES = 100
 # Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 200_000
 
@@ -38,7 +37,7 @@ _IP = re.compile(rb"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(rb"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(rb"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = bytes(b for b in range(256) if not 48 <= b <= 57)
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]{4,}")
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -85,14 +84,15 @@ def _corpus_terms(docs: DataFrame) -> DataFrame:
     """Rows of two kinds, by what is null.
 
     Word and n: texts that hold the word, each of its copies adding its
-    ``weight``.  Entity, word and text_key: the word stands near the entity.
+    ``weight``.  The others: what a text with an entity holds.
     """
-    schema = pa.schema([("entity", pa.binary()), ("word", pa.binary()), ("n", pa.float64()), ("text_key", pa.int64())])
+    schema = pa.schema([("word", pa.binary()), ("n", pa.float64()), ("text_key", pa.int64()),
+                        ("entities", pa.list_(pa.binary())), ("words", pa.list_(pa.binary()))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[bytes, float] = {}
         for batch in batches:
-            near = []
+            held = []
             for key, value, weight in zip(batch.column("text_key").to_pylist(), batch.column("text"),
                                           batch.column("weight").to_pylist()):
                 text = value.as_py()
@@ -100,33 +100,34 @@ def _corpus_terms(docs: DataFrame) -> DataFrame:
                 around = bytearray(text.lower())
                 for _, a, b in spans:  # what is masked anyway is no context
                     around[a:b] = b" " * (b - a)
-                for word in set(_WORD.findall(around)):
+                words = set(_WORD.findall(bytes(around)))
+                for word in words:
                     counts[word] = counts.get(word, 0.0) + weight
-                for kind, a, b in spans:
-                    entity = kind.encode() + b":" + (text[a:b].lower() if kind in ("email", "ip")
-                                                     else text[a:b].translate(None, _NOT_DIGITS))
-                    words = set(_WORD.findall(around[max(0, a - CONTEXT_BYTES):b + CONTEXT_BYTES]))
-                    near += [(entity, word, None, key) for word in words] + [(entity, None, None, key)]
-            if near:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*near), schema.types)], schema=schema)
+                if spans:
+                    entities = {kind.encode() + b":" + (text[a:b].lower() if kind in ("email", "ip")
+                                                        else text[a:b].translate(None, _NOT_DIGITS)) for kind, a, b in spans}
+                    held.append((None, None, key, list(entities), list(words)))
+            if held:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
             if len(counts) > COUNTED_WORDS:
                 yield pa.RecordBatch.from_pydict(_counted(counts), schema=schema)
                 counts.clear()
         yield pa.RecordBatch.from_pydict(_counted(counts), schema=schema)
 
-    return docs.mapInArrow(read, "entity binary, word binary, n double, text_key long")
+    return docs.mapInArrow(read, "word binary, n double, text_key long, entities array<binary>, words array<binary>")
 
 
 def _counted(counts: dict[bytes, float]) -> dict[str, list]:
     none = [None] * len(counts)
-    return {"entity": none, "word": list(counts), "n": list(counts.values()), "text_key": none}
+    return {"word": list(counts), "n": list(counts.values()), "text_key": none, "entities": none, "words": none}
 
 
 def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """(text_key, terms): for the texts that hold an entity, the words that disclose it and how much.
 
-    text_key is the text's xxhash64.  All counts are of different texts in
-    ``docs``, so that copies change nothing; null texts hold nothing.
+    text_key is the text's xxhash64.  A word meets an entity wherever both are
+    in one text.  All counts are of different texts in ``docs``, so that copies
+    change nothing; null texts hold nothing.
     """
     read = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).cast("binary").alias("text")).where("text is not null")
     keys = stored(read.groupBy("text_key").agg(F.count("*").alias("copies")), "texts")
@@ -134,26 +135,38 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     copied = broadcast_if_small(keys.where("copies > 1"))
     weighted = read.join(copied, "text_key", "left").select("text_key", "text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
     rows = stored(_corpus_terms(weighted), "terms")
-    texts = rows.where("entity is not null and word is null").select("entity", "text_key").distinct()
-    entities = texts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    both = (rows.where("entity is not null and word is not null").select("entity", "word", "text_key").distinct()
-            .groupBy("entity", "word").agg(F.count("*").alias("n_both")))
-    words = rows.where("entity is null").groupBy("word").agg(F.round(F.sum("n")).alias("n_word"))
-    disclosed = (both.join(entities, "entity").join(words, "word")
-                 .select("entity", "word", _disclosure(total).alias("disclosure"))
+
+    def may_disclose(n_entity: F.Column) -> F.Column:
+        """False if no number of meetings would be enough, so that leaving the row out changes nothing."""
+        return _disclosure(F.least(n_entity, "n_word"), n_entity, F.col("n_word"), total) >= GENERALISE_FROM
+
+    # Entities of the same texts meet the same words: they are one group, known by its texts' hashes.
+    texts = rows.where("text_key is not null").select("text_key", F.explode("entities").alias("entity")).distinct()
+    entities = texts.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("text_key").alias("a"),
+                                           F.bit_xor(F.xxhash64("text_key", F.lit(1))).alias("b"))
+    entities = entities.where((F.col("n_entity") < total) & (1 - DISCOUNT / F.col("n_entity") >= GENERALISE_FROM))
+    group = ["n_entity", "a", "b"]
+    groups = stored(texts.join(entities, "entity").select("text_key", *group).distinct(), "groups")
+    most = groups.agg(F.max("n_entity")).first()[0] or 1
+    words = stored(rows.where("word is not null").groupBy("word").agg(F.round(F.sum("n")).alias("n_word"))
+                   .where(may_disclose(F.lit(most))), "words")
+    held = (rows.where("text_key is not null").join(groups.select("text_key").distinct(), "text_key", "left_semi")
+            .select("text_key", F.explode("words").alias("word")).join(broadcast_if_small(words), "word").distinct())
+    disclosed = (held.join(groups, "text_key").where(may_disclose(F.col("n_entity")))
+                 .groupBy(*group, "word", "n_word").agg(F.count("*").alias("n_both"))
+                 .select(*group, "word", _disclosure(F.col("n_both"), F.col("n_entity"), F.col("n_word"), total).alias("disclosure"))
                  .where(F.col("disclosure") >= GENERALISE_FROM))
-    return (texts.join(disclosed, "entity").groupBy("text_key", "word")
+    return (groups.join(disclosed, group).groupBy("text_key", "word")
             .agg(F.max("disclosure").alias("disclosure")).groupBy("text_key")
             .agg(F.collect_list(F.struct("word", "disclosure")).alias("terms")))
 
 
-def _disclosure(total: int) -> F.Column:
+def _disclosure(n_both: F.Column, n_entity: F.Column, n_word: F.Column, total: int) -> F.Column:
     """Share of the entity's information in the word, discounted; null for an entity that all texts hold.
 
     Mutual information over the entity's own comes down to this.
     """
-    missing = F.try_divide(F.log(F.col("n_word") / F.col("n_both")), F.log(total / F.col("n_entity")))
-    return 1 - missing - DISCOUNT / F.col("n_both")
+    return 1 - F.try_divide(F.log(n_word / n_both), F.log(total / n_entity)) - DISCOUNT / n_both
 
 
 def _general(word: bytes, disclosure: float) -> bytes:

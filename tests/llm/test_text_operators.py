@@ -122,6 +122,14 @@ def test_copies_of_a_text_hide_no_name(spark):
     assert all("Zorblatt" not in t for t in masked(spark, texts + [texts[0]] * 300 + others))
 
 
+def test_short_and_distant_names_are_masked(spark):
+    # Names and addresses are made up.
+    others = [prose(i, 60) for i in range(60)]
+    texts = [f"Dear Kim, {others[i]} {others[i + 9]} joe@x.org" for i in range(4)]
+    found = masked(spark, texts + others)
+    assert all("Kim" not in t and others[i] in t for i, t in enumerate(found[:4])) and found[4:] == others
+
+
 def test_quality_and_toxicity_on_unseen_texts(spark):
     good, bad = [prose(i, 80) for i in range(60)], [prose(i, 80).replace(" ", "$$ ") for i in range(60)]
     rude = [t.replace(" ", " dimwit ", 12) for t in good]  # made up as an insult
