@@ -17,8 +17,15 @@ from probelens.llm.common import broadcast_if_small, read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, and set ``lang`` where it is missing."""
-    found = language.identify_language(docs, language.learn_prototypes(docs), into="_language")
+    """Drop documents whose language can't be told, and set ``lang`` where it is missing.
+
+    If no document has a language to learn from, only those without a letter
+    are dropped, and ``lang`` stays null.
+    """
+    prototypes = language.learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(docs, prototypes, into="_language")
     found = found.where(F.col("_language.lang") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "_language.lang")).select(*docs.columns)
 

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from probelens.llm import bpe, decontamination, language, near_duplicates, privacy, quality, toxicity
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -87,6 +88,12 @@ def test_language_of_unseen_texts(spark):
     assert language.identify_language(table(spark, texts), {}).where("language.lang <> 'und'").count() == 0
 
 
+def test_unlabelled_documents_are_kept(spark):
+    docs = table(spark, ["the dog", "é", "12 34 !", "", None], lang=None)
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(0, "the dog", None), (1, "é", None)]
+
+
 def test_personal_data_and_the_words_that_reveal_it(spark):
     # Addresses and numbers are made up.
     text = "é mail a.b@c.org, ip 10.0.0.256 or 10.0.0.1, card 4111 1111 1111 1111, call +44 (0)20 7946 0958."
