@@ -1,7 +1,7 @@
 """BPE with word ends: encoding and decoding with an existing tokenizer file.
 
-A text is put in lower case and cut into words, and every distinct word is
-encoded once.  The words of a block of texts form a trie.  BPE has a property
+A text is cut at white space, and only distinct chunks are put in lower case, cut
+into words and encoded.  The words of a block of texts form a trie.  BPE has a property
 that lets all words below a node share its work: the encoding of a prefix is
 that of a shorter prefix plus one last token.  So a node needs no more than its
 last token, which is the one that may follow the last token of the node where it
@@ -33,10 +33,13 @@ from probelens.llm.common import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-# Characters whose words enter one trie, words that a task remembers, and longest word remembered.
-BLOCK_CHARS = 1_000_000
-MEMO_WORDS = 300_000
+# Bytes of text whose words enter one trie, words that a task remembers, and longest word remembered.
+BLOCK_BYTES = 8_000_000
+MEMO_WORDS = 200_000
 MEMO_WORD_CHARS = 64
+# Control characters that str.split takes for white space, though Unicode doesn't, and a pattern that knows the difference.
+NOT_WHITE = "\x1c\x1d\x1e\x1f"
+WHITE = regex.compile(r"\s+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -103,12 +106,15 @@ class TrieEncoder:
         self.never = len(vocabulary.merges)
         self.rank = {left + right: rank for rank, (left, right) in enumerate(vocabulary.merges)}
         self.parts = {left + right: (left, right) for left, right in vocabulary.merges}
-        # Lengths of the tokens that end with the same two symbols, longest first.
+        # Lengths of the tokens with the same ending of up to three symbols, longest first.
         lengths: dict[str, set[int]] = {}
         for token in self.rank:
-            lengths.setdefault(token[-2:], {1}).add(len(token))
+            lengths.setdefault(token[-3:], {1}).add(len(token))
+        for end, n in lengths.items():
+            n.update(lengths.get(end[1:], ()))
         self.lengths = {end: sorted(n, reverse=True) for end, n in lengths.items()}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.tokens = {i: token for token, i in self.ids.items()}
+        self.follows: dict[int, bool] = {}
         self.whole: dict[str, bool] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
@@ -148,38 +154,43 @@ class TrieEncoder:
                                              and self._joined(left, right) == self.rank[token])
         return self.whole[token]
 
-    def _follows(self, last: str, token: str) -> bool:
+    def _follows(self, pair: int) -> bool:
+        """Whether the token in the low half may come after the one in the high half, or first if that is -1."""
         if len(self.follows) >= MEMO_WORDS:
             self.follows.clear()
-        found = self.follows[last, token] = self._whole(token) and (not last or self._joined(last, token) == self.never)
+        last, token = pair >> 32, self.tokens[pair & 0xFFFFFFFF]
+        found = self._whole(token) and (last < 0 or self._joined(self.tokens[last], token) == self.never)
+        self.follows[pair] = found
         return found
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each distinct word with its token ids, as the bytes of 32-bit numbers."""
-        ids, lengths, follows = self.ids, self.lengths, self.follows
+        ids, lengths, follows = self.ids.get, self.lengths.get, self.follows.get
         branch = ""
-        tokens = [""]  # the last token of every prefix of the branch
+        last = [-1]  # the last token of every prefix of the branch, and where it begins
+        begin = [0]
         for symbols, word in sorted((last_marked(w.encode().decode("latin-1")), w) for w in words):
             shared, most = 0, min(len(branch), len(symbols))
             while shared < most and branch[shared] == symbols[shared]:
                 shared += 1
-            del tokens[shared + 1:]
+            del last[shared + 1:], begin[shared + 1:]
             for end in range(shared + 1, len(symbols) + 1):
-                for n in lengths.get(symbols[max(0, end - 2):end], (1,)):
-                    token = symbols[end - n:end] if n <= end else ""
-                    if token in ids:
-                        last = tokens[end - n]
-                        may = follows.get((last, token))
-                        if may or (may is None and self._follows(last, token)):
-                            tokens.append(token)
+                for n in lengths(symbols[end - 3:end] if end > 2 else symbols[:end]) or lengths(symbols[end - 2:end], (1,)):
+                    start = end - n
+                    if start >= 0 and (token := ids(symbols[start:end])) is not None:
+                        pair = last[start] << 32 | token
+                        if (may := follows(pair)) or (may is None and self._follows(pair)):
+                            last.append(token)
+                            begin.append(start)
                             break
                 else:
                     raise ValueError("the vocabulary lacks single bytes of this text")
             branch, end, found = symbols, len(symbols), []
             while end:
-                found.append(ids[tokens[end]])
-                end -= len(tokens[end])
-            yield word, array("i", reversed(found)).tobytes()
+                found.append(last[end])
+                end = begin[end]
+            found.reverse()
+            yield word, array("i", found).tobytes()
 
 
 def encode_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -195,36 +206,42 @@ def encode_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
         own = Vocabulary(**shared.value)
         encoder, words_in = TrieEncoder(own), regex.compile(own.pattern).findall
         special = {text: array("i", [i]).tobytes() for text, i in own.special.items()}
-        cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")" if special else "(?!)()").split
+        cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")").split
         known: dict[str, bytes] = {}
+        older: dict[str, bytes] = {}  # chunks are forgotten when they don't come up again for a while
 
         def split(text: str) -> list[list[str]]:
-            """Words between special tokens, and in every other place a special token."""
-            return [[part] if i % 2 else words_in(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
-                    for i, part in enumerate(cut(text))]
-
-        def ids(block: list[list[list[str]]]) -> list[bytes]:
-            words = {word for parts in block for part in parts[::2] for word in part}
-            if len(known) + len(words) > MEMO_WORDS:
-                known.clear()
-            known.update(encoder.encode(words.difference(known)))
-            found = [b"".join(special[part[0]] if i % 2 else b"".join(map(known.__getitem__, part)) for i, part in enumerate(parts))
-                     for parts in block]
-            for word in words:
-                if len(word) > MEMO_WORD_CHARS:
-                    del known[word]
-            return found
+            """What white space separates, between special tokens; every other item is such a token."""
+            parts = cut(text) if any(s in text for s in special) else [text]
+            return [[part] if i % 2 else part.split() if not any(c in part for c in NOT_WHITE) else WHITE.split(part)
+                    for i, part in enumerate(parts)]
+
+        def learn(chunks: set[str]) -> None:
+            nonlocal known, older
+            if len(known) + len(chunks) > MEMO_WORDS:
+                known, older = {}, known
+            missing = chunks.difference(known)
+            known.update((c, older[c]) for c in missing & older.keys())
+            words = {c: words_in(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in missing.difference(older)}
+            encoded = dict(encoder.encode(set().union(*words.values())))
+            known.update((c, b"".join(map(encoded.__getitem__, found))) for c, found in words.items())
+
+        def ids(text: str) -> bytes:
+            return b"".join(special[part[0]] if i % 2 else b"".join(map(known.__getitem__, part)) for i, part in enumerate(split(text)))
 
         for batch in texts:
-            rows, block, size = [], [], 0
-            for value in batch:
-                value = value.as_py() or ""
-                block.append(split(value))
-                size += len(value)
-                if size > BLOCK_CHARS:
-                    rows += ids(block)
-                    block, size = [], 0
-            rows += ids(block)
+            rows = []
+            sizes = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // BLOCK_BYTES
+            for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(sizes)) + 1):
+                block = [t.as_py() or "" for t in batch.take(pa.array(at))]
+                chunks: set[str] = set()
+                for text in block:
+                    chunks.update(*split(text)[::2])
+                learn(chunks)
+                rows += map(ids, block)
+                for chunk in chunks:
+                    if len(chunk) > MEMO_WORD_CHARS:
+                        del known[chunk]
             offsets = np.cumsum([0, *map(len, rows)]) // 4
             yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
