@@ -34,7 +34,7 @@ SIMILAR_PERCENT = 80
 BUCKET_BITS = 20
 BUCKETS_TOGETHER = 4096
 # Shingles that a task counts at once.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 250_000
 
 _LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x5851F42D4C957F2D
