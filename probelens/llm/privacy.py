@@ -69,7 +69,8 @@ def personal_data(text: bytes) -> list[tuple[str, int, int]]:
     """
     found = [("email", a, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip(b"0")) < 4 and int(part) < 256 for part in m[0].split(b".")):
+        parts = [part.lstrip(b"0") or b"0" for part in m[0].split(b".")]
+        if all(len(part) < 4 and int(part) < 256 for part in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := m[0].translate(None, _NOT_DIGITS)) <= 19 and _passes_luhn(digits):
