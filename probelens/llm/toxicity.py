@@ -48,10 +48,11 @@ def segments(scores: list[float], gaps: list[float]) -> list[tuple[int, int, flo
 
     ``gaps[i]`` is what lies between item i - 1 and item i.  A segment is
     maximal if no longer one contains it with a higher total, and no part of it
-    has one.  Each candidate keeps the running total before and after it; a new
-    one joins the latest that starts lower and ends lower.
+    has one.  Each candidate keeps the running total before and after it, and the
+    place of the latest candidate that starts lower.  A new one follows these
+    places, and joins the first that starts lower if that also ends lower.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, latest that starts lower
     total = 0.0
     for i, (gap, score) in enumerate(zip(gaps, scores)):
         total += gap
@@ -62,15 +63,15 @@ def segments(scores: list[float], gaps: list[float]) -> list[tuple[int, int, flo
         low, high = before, total
         while at >= 0:
             if found[at][2] >= low:
-                at -= 1
+                at = found[at][4]
             elif found[at][3] < high:
-                first, low = found[at][0], found[at][2]
+                first, _, low, _, before_it = found[at]
                 del found[at:]
-                at = len(found) - 1
+                at = before_it
             else:
                 break
-        found.append((first, i, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+        found.append((first, i, low, high, at))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def terms_of(word: bytes) -> list[bytes]:
