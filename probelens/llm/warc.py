@@ -35,6 +35,7 @@ CHUNK_BYTES = 65_536
 BATCH_BYTES, BATCH_ROWS = 8_000_000, 2_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "urn:page:"
+_NO_ID = "urn:page-without-id:"
 _KEPT_IN_HEADERS = "!#$%&'()*+,/:;=?@[]~"
 _GZIP = 31  # zlib's window bits for gzip members
 
@@ -47,17 +48,21 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record(page: str, url: str | None, refers_to: str | None, payload: bytes, date: str) -> bytes:
+def _uri(page: str | None) -> str:
+    return f"<{_ID}{urllib.parse.quote(page, safe='')}>" if page is not None else f"<{_NO_ID}{uuid.uuid4()}>"
+
+
+def _record(page: str | None, url: str | None, refers_to: str | None, payload: bytes, date: str) -> bytes:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     fields = {"WARC-Type": "response" if refers_to is None else "revisit",
-              "WARC-Record-ID": f"<{_ID}{urllib.parse.quote(page, safe='')}>", "WARC-Date": date,
+              "WARC-Record-ID": _uri(page), "WARC-Date": date,
               "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}", "WARC-Block-Digest": f"sha1:{sha1_base32(block)}",
               "Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     if url is not None:
         fields["WARC-Target-URI"] = urllib.parse.quote(url, safe=_KEPT_IN_HEADERS)
     if refers_to is not None:
-        fields |= {"WARC-Refers-To": f"<{_ID}{urllib.parse.quote(refers_to, safe='')}>", "WARC-Profile": REVISIT_PROFILE}
+        fields |= {"WARC-Refers-To": _uri(refers_to), "WARC-Profile": REVISIT_PROFILE}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
@@ -68,7 +73,8 @@ def write_warc(pages: DataFrame, root: str, page_id: str = "page_id", url: str =
 
     A null payload is an empty one, and a null URL is left out.  Among equal
     payloads of at least ``revisit_bytes`` the smallest id is the response and
-    the others revisit it; repeated rows of that id are all responses.  Every
+    the others revisit it; repeated rows of that id, and rows with a null id,
+    are all responses.  Every
     task writes files with new names, and only those of tasks that succeeded
     are in the result, so files of failed attempts are never read.
     """
@@ -93,7 +99,7 @@ def write_warc(pages: DataFrame, root: str, page_id: str = "page_id", url: str =
                     name, written, size = f"pages-{uuid.uuid4().hex}.warc.gz", 0, 0
                     out = store.open_output_stream(f"{folder}/{name}", compression=None)
                 gzip = zlib.compressobj(wbits=_GZIP)
-                record = _record(page.as_py() or "", link.as_py(), refers_to.as_py(), body.as_py(), date)
+                record = _record(page.as_py(), link.as_py(), refers_to.as_py(), body.as_py(), date)
                 member = gzip.compress(record) + gzip.flush()
                 out.write(member)
                 written, size = written + 1, size + len(member)
@@ -161,24 +167,27 @@ class MemberStream:
 def read_archive(source) -> Iterator[dict]:
     """Records of an open archive in order, as rows of RECORDS."""
     def page(uri: str | None) -> str | None:
-        return uri and urllib.parse.unquote(uri.strip("<>").removeprefix(_ID))
+        return None if uri is None or uri.startswith(f"<{_NO_ID}") else urllib.parse.unquote(uri.strip("<>").removeprefix(_ID))
 
     stream = MemberStream(source)
     while stream.next_member():
         version, head = header_fields(stream.header())
         if not version.startswith("WARC/"):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
-        http, _, payload = stream.take(int(head["content-length"])).partition(b"\r\n\r\n")
+        block = stream.take(int(head["content-length"]))
+        http, _, payload = block.partition(b"\r\n\r\n")
         if stream.take(4) != b"\r\n\r\n" or not stream.ended():
             raise ValueError("a record is longer than its Content-Length")
         stored_here = head["warc-type"] == "response"
         digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
         own = sha1_base32(payload) if stored_here else digest
+        # A response is verified by its payload, any other record by the digest of what it holds.
+        intact = own == digest if stored_here else head.get("warc-block-digest") == f"sha1:{sha1_base32(block)}"
         yield {"record_id": page(head["warc-record-id"]), "record_type": head["warc-type"],
                "target_uri": head.get("warc-target-uri"), "refers_to": page(head.get("warc-refers-to")),
                "payload": payload if stored_here else None,
                "payload_bytes": len(payload) if stored_here else int(header_fields(http)[1]["content-length"]),
-               "payload_digest": own, "digest_ok": own == digest}
+               "payload_digest": own, "digest_ok": intact}
 
 
 def read_warc(archives: DataFrame, payloads: bool = True) -> DataFrame:
@@ -186,7 +195,7 @@ def read_warc(archives: DataFrame, payloads: bool = True) -> DataFrame:
 
     record_id and refers_to are page ids as text.  A revisit has no payload,
     and its size and digest are those of the page it refers to.  digest_ok says
-    whether a payload matches its digest.  A cut or malformed record is an
+    whether a payload, or what a revisit holds instead, matches its digest.  A cut or malformed record is an
     error.  ``payloads=False`` leaves the payload column null.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
