@@ -20,6 +20,8 @@ from probelens.llm.common import fold, labelled_sample, read_table
 PASSAGE_BYTES = 512
 # Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 3000
+# Passages of one of them, at most: longer texts teach by passages at even distances.
+TRAINING_PASSAGES = 64
 PREDICT_FROM = 0.3
 HIDDEN, ATTENTION, EPOCHS, BAGS_PER_STEP, RATE = 16, 8, 30, 64, 0.01
 
@@ -112,14 +114,18 @@ class AttentionModel:
 def learn_quality(sample: DataFrame) -> AttentionModel:
     """Fit the model on a bounded ``sample`` of (text, label) rows, label 1 for good texts.
 
-    Passages are encoded in Spark's tasks.  Without rows the model is left as
-    drawn at random.
+    Passages are encoded in Spark's tasks, and what reaches the driver is bounded
+    by TRAINING_PASSAGES for each row.  Without rows the model is left as drawn
+    at random.
     """
+    def some(rows: np.ndarray) -> np.ndarray:
+        return rows[np.linspace(0, len(rows) - 1, min(len(rows), TRAINING_PASSAGES)).astype(int)]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "label": batch.column("label"),
-                "bag": pa.array([passages(t.as_py()).astype(np.float16).tobytes() for t in batch.column("text")])})
+                "bag": pa.array([some(passages(t.as_py())).astype(np.float16).tobytes() for t in batch.column("text")])})
 
     kind = sample.schema["id"].dataType.simpleString()
     rows = sample.select("id", "label", F.col("text").cast("binary").alias("text")).mapInArrow(
