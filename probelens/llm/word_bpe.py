@@ -116,15 +116,17 @@ class TrieEncoder:
         self.tokens = {i: token for token, i in self.ids.items()}
         self.follows: dict[int, bool] = {}
         self.whole: dict[str, bool] = {}
+        self.edges: tuple[dict, dict] = {}, {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """What lies at one side of a token while it is built, each with the merge that ends it."""
-        found, until = [], self.never
-        while True:
-            found.append((token, until))
-            if token not in self.parts:
-                return found[::-1]
-            until, token = self.rank[token], self.parts[token][side]
+        if (found := self.edges[side].get(token)) is None:
+            found, part, until = [], token, self.never
+            while part in self.parts:
+                found.append((part, until))
+                until, part = self.rank[part], self.parts[part][side]
+            found = self.edges[side][token] = [*reversed([*found, (part, until)])]
+        return found
 
     def _joined(self, left: str, right: str) -> int:
         """The first merge across the border of two tokens side by side, or ``never``.
@@ -136,8 +138,7 @@ class TrieEncoder:
         i = j = 0
         while True:
             (a, a_until), (b, b_until) = lefts[i], rights[j]
-            rank = self.rank.get(a + b, self.never) if self.parts.get(a + b) == (a, b) else self.never
-            if rank < a_until and rank <= b_until:
+            if self.parts.get(joint := a + b) == (a, b) and (rank := self.rank[joint]) < a_until and rank <= b_until:
                 return rank
             if a_until == b_until == self.never:
                 return self.never
@@ -193,6 +194,48 @@ class TrieEncoder:
             yield word, array("i", found).tobytes()
 
 
+class TextEncoder:
+    """Encodes whole texts, and remembers the chunks between white space that come up again."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.words, self.words_in = TrieEncoder(vocabulary), regex.compile(vocabulary.pattern).findall
+        self.special = {text: array("i", [i]).tobytes() for text, i in vocabulary.special.items()}
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")").split
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # forgotten when the newer ones are full
+
+    def split(self, text: str) -> list[list[str]]:
+        """What white space separates, between special tokens; every other item is such a token."""
+        parts = self.cut(text) if any(s in text for s in self.special) else [text]
+        return [[part] if i % 2 else part.split() if not any(c in part for c in NOT_WHITE) else WHITE.split(part)
+                for i, part in enumerate(parts)]
+
+    def learn(self, chunks: set[str]) -> None:
+        if len(self.known) + len(chunks) > MEMO_WORDS:
+            self.known, self.older = {}, self.known
+        missing = chunks.difference(self.known)
+        self.known.update((c, self.older[c]) for c in missing & self.older.keys())
+        words = {c: self.words_in(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in missing.difference(self.older)}
+        encoded = dict(self.words.encode(set().union(*words.values())))
+        self.known.update((c, b"".join(map(encoded.__getitem__, found))) for c, found in words.items())
+
+    def ids(self, text: str) -> bytes:
+        return b"".join(self.special[part[0]] if i % 2 else b"".join(map(self.known.__getitem__, part))
+                        for i, part in enumerate(self.split(text)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as the bytes of 32-bit numbers."""
+        chunks: set[str] = set()
+        for text in texts:
+            chunks.update(*self.split(text)[::2])
+        self.learn(chunks)
+        rows = list(map(self.ids, texts))
+        for chunk in chunks:
+            if len(chunk) > MEMO_WORD_CHARS:
+                del self.known[chunk]
+        return rows
+
+
 def encode_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text as ``into``, an array of int.
 
@@ -200,48 +243,18 @@ def encode_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
     dropped.  A null or empty text gives an empty array.  An existing column
     ``into`` is replaced.  The vocabulary, of fixed size, is broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = Vocabulary(**shared.value)
-        encoder, words_in = TrieEncoder(own), regex.compile(own.pattern).findall
-        special = {text: array("i", [i]).tobytes() for text, i in own.special.items()}
-        cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")").split
-        known: dict[str, bytes] = {}
-        older: dict[str, bytes] = {}  # chunks are forgotten when they don't come up again for a while
-
-        def split(text: str) -> list[list[str]]:
-            """What white space separates, between special tokens; every other item is such a token."""
-            parts = cut(text) if any(s in text for s in special) else [text]
-            return [[part] if i % 2 else part.split() if not any(c in part for c in NOT_WHITE) else WHITE.split(part)
-                    for i, part in enumerate(parts)]
-
-        def learn(chunks: set[str]) -> None:
-            nonlocal known, older
-            if len(known) + len(chunks) > MEMO_WORDS:
-                known, older = {}, known
-            missing = chunks.difference(known)
-            known.update((c, older[c]) for c in missing & older.keys())
-            words = {c: words_in(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in missing.difference(older)}
-            encoded = dict(encoder.encode(set().union(*words.values())))
-            known.update((c, b"".join(map(encoded.__getitem__, found))) for c, found in words.items())
-
-        def ids(text: str) -> bytes:
-            return b"".join(special[part[0]] if i % 2 else b"".join(map(known.__getitem__, part)) for i, part in enumerate(split(text)))
-
+        # A Python worker keeps broadcast values, so its next task goes on with the same encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(Vocabulary(**shared.value["vocabulary"]))
+        encoder = shared.value["encoder"]
         for batch in texts:
             rows = []
             sizes = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // BLOCK_BYTES
             for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(sizes)) + 1):
-                block = [t.as_py() or "" for t in batch.take(pa.array(at))]
-                chunks: set[str] = set()
-                for text in block:
-                    chunks.update(*split(text)[::2])
-                learn(chunks)
-                rows += map(ids, block)
-                for chunk in chunks:
-                    if len(chunk) > MEMO_WORD_CHARS:
-                        del known[chunk]
+                rows += encoder.encode([t.as_py() or "" for t in batch.take(pa.array(at))])
             offsets = np.cumsum([0, *map(len, rows)]) // 4
             yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
