@@ -29,17 +29,25 @@ def probes_per_hour(probes: DataFrame) -> DataFrame:
                  F.count_distinct("ssid").cast("long").alias("ssids")))
 
 
-def arrival_delays(parsed_with_append_time: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
-    """Per topic partition: timed records, records later than the threshold, worst delay.
-
-    Delay is the broker append time minus the event time, in seconds.
+def arrival_delays(parsed_with_append_time: DataFrame, late_after_seconds: float = 3600.0,
+                   plausible_days: int = 30) -> DataFrame:
+    """How late records reach each topic partition, to size the watermarks of windowed streams.
+
+    Delay is the broker append time minus the event time, in whole seconds.
+    Records that are off by more than ``plausible_days`` either way come from a
+    wrong clock or a broken time: they are counted as implausible and left out of
+    late, the percentiles and the longest delay, which are null without any other.
     """
-    delay = (F.unix_micros("timestamp") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-    return (parsed_with_append_time.where(F.col("ts").isNotNull())
-            .groupBy("topic", "partition")
-            .agg(F.count(F.lit(1)).cast("long").alias("records"),
-                 F.count_if(delay > F.lit(late_after_seconds)).cast("long").alias("late"),
-                 F.max(delay).alias("max_delay_seconds")))
+    limit = F.lit(plausible_days * 86_400)
+    delay = F.floor((F.unix_micros("timestamp") - F.unix_micros("ts")) / F.lit(1_000_000.0))
+    timed = parsed_with_append_time.where(F.col("ts").isNotNull()).withColumn("delay", delay)
+    known = F.when(F.abs("delay") <= limit, F.col("delay"))
+    # Whole seconds: a percentile keeps one number for each different delay.
+    return (timed.groupBy("topic", "partition")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.abs("delay") > limit).alias("implausible"),
+                 F.count_if(known > F.lit(late_after_seconds)).alias("late"),
+                 F.percentile(known, 0.5).alias("median_seconds"), F.percentile(known, 0.99).alias("p99_seconds"),
+                 F.max(known).alias("max_seconds")))
 
 
 def is_randomized(mac) -> F.Column:

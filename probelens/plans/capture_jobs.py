@@ -129,6 +129,21 @@ def ssid_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return n.ssid_history(t.capture_probes_without_vendor(spark, tables_dir))
 
 
+def preferred_networks_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's directed networks in arrival order, one row for each capture file that holds any."""
+    return n.preferred_networks(t.capture_probes_without_vendor(spark, tables_dir), per_file=True)
+
+
+def device_history_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's (ts, ssid, vendor) events in arrival order, one row for each capture file that holds any."""
+    return n.device_history(t.capture_probes(spark, tables_dir), per_file=True)
+
+
+def ssid_history_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each network's (ts, mac) events in arrival order, one row for each capture file that holds any."""
+    return n.ssid_history(t.capture_probes_without_vendor(spark, tables_dir), per_file=True)
+
+
 def first_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first probe to arrive at each distinct timestamp."""
     return tl.first_per_timestamp(t.capture_probes(spark, tables_dir))

@@ -412,14 +412,18 @@ FROM parsed WHERE ts IS NOT NULL GROUP BY 1
 ARRIVAL_DELAYS_SQL = PARSED_PROBES_SQL + """
 , timed AS (
   SELECT p.topic, p."partition",
-         (epoch_us(CAST(m."timestamp" AS TIMESTAMP)) - epoch_us(p.ts)) / 1000000.0 AS delay
+         CAST(floor((epoch_us(CAST(m."timestamp" AS TIMESTAMP)) - epoch_us(p.ts)) / 1000000.0) AS BIGINT) AS delay
   FROM parsed p JOIN probe_messages m
     ON p.topic = m.topic AND p."partition" = m."partition" AND p."offset" = m."offset"
   WHERE p.ts IS NOT NULL
 )
-SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE delay > 3600) AS late,
-       max(delay) AS max_delay_seconds
-FROM timed GROUP BY topic, "partition"
+, plausible AS (
+  SELECT *, CASE WHEN abs(delay) <= 30 * 86400 THEN delay END AS known FROM timed
+)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE known IS NULL) AS implausible,
+       count(*) FILTER (WHERE known > 3600) AS late, quantile_cont(known, 0.5) AS median_seconds,
+       quantile_cont(known, 0.99) AS p99_seconds, max(known) AS max_seconds
+FROM plausible GROUP BY topic, "partition"
 """
 
 RANDOMIZED_DEVICES_SQL = PARSED_PROBES_SQL + """

@@ -143,6 +143,20 @@ def write_console(df: DataFrame, mode: str = "complete", checkpoint: str | None
     return w.start()
 
 
+def topic_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records: UTF-8 ``value``, no key, and the ``partition`` if there is one."""
+    cols = [F.col("value").cast("binary").alias("value")]
+    if "partition" in messages.columns:
+        cols.append(F.col("partition").cast("int").alias("partition"))
+    return messages.select(*cols)
+
+
+def write_options(servers: str, topic: str, checkpoint: str | None = None) -> dict[str, str]:
+    """The Kafka sink's options; ``checkpoint`` is for streams."""
+    own = {"kafka.bootstrap.servers": servers, "topic": topic}
+    return own | ({"checkpointLocation": checkpoint} if checkpoint else {})
+
+
 def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Publish each ``value`` as one keyless UTF-8 Kafka record.
 
@@ -150,18 +164,10 @@ def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str |
     the spark-sql-kafka connector.  A ``partition`` column, when present,
     chooses the topic partition of each record.
     """
-    cols = [F.col("value").cast("binary").alias("value")]
-    if "partition" in messages.columns:
-        cols.append(F.col("partition").cast("int").alias("partition"))
-    records = messages.select(*cols)
+    records = topic_records(messages)
     if records.isStreaming:
-        w = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-             .option("topic", topic))
-        if checkpoint:
-            w = w.option("checkpointLocation", checkpoint)
-        return w.start()
-    (records.write.format("kafka").option("kafka.bootstrap.servers", servers)
-     .option("topic", topic).save())
+        return records.writeStream.format("kafka").options(**write_options(servers, topic, checkpoint)).start()
+    records.write.format("kafka").options(**write_options(servers, topic)).save()
     return None
 
 

@@ -27,6 +27,19 @@ TOPIC_RECORD_SCHEMA = T.StructType([
 SUBSCRIBE_MODES = ("subscribe", "subscribePattern", "assign")
 
 
+def read_options(servers: str, mode: str, topics: str, stream: bool = True, starting_offsets: str = "earliest",
+                 max_offsets_per_trigger: int | None = None, options: dict[str, str] | None = None) -> dict[str, str]:
+    """The Kafka source's options for ``read_topic``; ``options`` adds to them or overrides them."""
+    if mode not in SUBSCRIBE_MODES:
+        raise ValueError(f"mode must be one of {SUBSCRIBE_MODES}, not {mode!r}")
+    own = {"kafka.bootstrap.servers": servers, mode: topics, "startingOffsets": starting_offsets}
+    if not stream:
+        own["endingOffsets"] = "latest"
+    elif max_offsets_per_trigger:
+        own["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return own | (options or {})
+
+
 def read_topic(spark: SparkSession, servers: str, mode: str, topics: str,
                stream: bool = True, starting_offsets: str = "earliest",
                max_offsets_per_trigger: int | None = None,
@@ -39,20 +52,8 @@ def read_topic(spark: SparkSession, servers: str, mode: str, topics: str,
     after downtime from producing one huge batch.  Needs the spark-sql-kafka
     connector on the classpath.
     """
-    if mode not in SUBSCRIBE_MODES:
-        raise ValueError(f"mode must be one of {SUBSCRIBE_MODES}, not {mode!r}")
-    reader = spark.readStream if stream else spark.read
-    reader = (reader.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option(mode, topics)
-              .option("startingOffsets", starting_offsets))
-    if not stream:
-        reader = reader.option("endingOffsets", "latest")
-    elif max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    chosen = read_options(servers, mode, topics, stream, starting_offsets, max_offsets_per_trigger, options)
+    return (spark.readStream if stream else spark.read).format("kafka").options(**chosen).load()
 
 
 def read_topic_dump(spark: SparkSession, path: str, stream: bool = False,

@@ -7,8 +7,10 @@ A run decodes a set of capture files and writes three tables under one root:
 * ``files``: the header check of every file, usable or not.
 
 A batch run writes its own ``run=<id>`` folder in each table.  The id comes from
-the files' paths, so a rerun over the same files replaces its own output, and
-runs over other files add to the tables.  Streaming runs write micro-batch ``N`` to ``epoch=N`` folders with
+the files' paths, so a rerun over the same files replaces its own output.  Files
+that another run has stored are left out, so a growing folder can be ingested
+again and again.  ``files`` is written last: a run without a folder there was
+stopped, and its probes are neither read nor kept from other runs.  Streaming runs write micro-batch ``N`` to ``epoch=N`` folders with
 overwrite, and the file source's log guarantees that no file is taken twice,
 across restarts too.
 """
@@ -22,9 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from probelens.functions.text import utc_date
 from probelens.operators.ingest import (PROBE_COLUMNS, extract_probes, label_wildcards,
                                         probe_frames_of, rejected_probes, split_invalid)
-from probelens.operators.lookup import with_vendor
+from probelens.operators.lookup import BROADCAST_MAX_ROWS, with_vendor
+from probelens.session import checkpoint_root
 from probelens.sources.captures import check_files
-from probelens.sources.probes_table import run_id
+from probelens.sources.probes_table import other_runs, run_id
 
 
 def _write_all(files: DataFrame, vendors: DataFrame, root: str, part: str) -> None:
@@ -42,8 +45,19 @@ def _write_all(files: DataFrame, vendors: DataFrame, root: str, part: str) -> No
 
 
 def ingest_to_tables(files: DataFrame, vendors: DataFrame, root: str, run: str | None = None) -> None:
-    """Batch ingestion of ``files`` into the tables under ``root``; ``run`` names the run's folders."""
-    _write_all(files.select("path", "content"), vendors, root, f"run={run or run_id(files, 'path')}")
+    """Batch ingestion of ``files`` into the tables under ``root``; ``run`` names the run's folders.
+
+    A file is known by its path.
+    """
+    run = run or run_id(files, "path")
+    known = other_runs(files.sparkSession, f"{root}/files", "path string, run string", run)
+    if known is not None:
+        checkpoint_root(files.sparkSession)
+        # Only paths are compared; contents stay where they are unless very many files are known.
+        known = known.join(files.select("path"), "path", "left_semi").select("path").distinct().checkpoint()
+        small = known.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+        files = files.join(F.broadcast(known) if small else known, "path", "left_anti")
+    _write_all(files.select("path", "content"), vendors, root, f"run={run}")
 
 
 def start_ingest(files_stream: DataFrame, vendors: DataFrame, root: str, checkpoint: str,

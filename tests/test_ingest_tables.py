@@ -73,3 +73,38 @@ def test_parsed_topic_table_round_trip_and_range(spark, scratch):
     ranged = read_parsed_topic(spark, root, start=start)
     expected = tj.parse_messages_job(spark, d).where(F.col("ts") >= F.lit(start))
     same_rows(rows_of(ranged), rows_of(expected))
+
+
+def test_a_growing_folder_is_ingested_once(spark, scratch):
+    d = tables("odd")
+    files = spark.read.parquet(f"{d}/capture_files.parquet")
+    vendors = spark.read.parquet(f"{d}/mac_vendors.parquet")
+    paths = sorted(r["path"] for r in files.select("path").collect())
+    root = os.path.join(scratch, "tables")
+    for part in (paths[:-2], paths[:-1], paths, paths[:-1]):
+        ingest_to_tables(files.where(F.col("path").isin(part)), vendors, root)
+    same_rows(rows_of(read_probes(spark, root)), rows_of(capture_probes(spark, d)))
+    assert spark.read.parquet(f"{root}/files").count() == len(paths)
+
+
+def test_probes_of_a_stopped_run_are_not_read(spark, scratch):
+    d = tables("odd")
+    files = spark.read.parquet(f"{d}/capture_files.parquet")
+    vendors = spark.read.parquet(f"{d}/mac_vendors.parquet")
+    root = os.path.join(scratch, "tables")
+    ingest_to_tables(files, vendors, root)
+    whole = rows_of(read_probes(spark, root))
+    # As a run leaves it that stopped before it wrote its files table.
+    spark.read.parquet(f"{root}/probes").drop("run").write.partitionBy("date").parquet(f"{root}/probes/run=stopped")
+    same_rows(rows_of(read_probes(spark, root)), whole)
+
+
+def test_overlapping_topic_loads_store_each_record_once(spark, scratch):
+    from probelens.plans import topic_jobs as tj
+    from probelens.sources.probes_table import read_parsed_topic, write_parsed_topic
+    d = tables("odd")
+    records = spark.read.parquet(f"{d}/probe_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    middle = records.select(F.median("offset")).first()[0]
+    for part in (records.where(F.col("offset") < middle), records, records.where(F.col("offset") >= middle)):
+        write_parsed_topic(part, scratch)
+    assert read_parsed_topic(spark, scratch).count() == records.count() <= tj.parse_messages_job(spark, d).count()

@@ -121,3 +121,24 @@ def test_topic_subscription_modes_are_checked(spark):
     assert SUBSCRIBE_MODES == ("subscribe", "subscribePattern", "assign")
     with pytest.raises(ValueError, match="mode must be one of"):
         read_topic(spark, "broker.invalid:9092", "topics", "wifi.probes")
+
+
+def test_topic_records_have_no_key_and_keep_their_partition(spark):
+    messages = spark.createDataFrame([("é,1", 3, "x")], "value string, partition long, other string")
+    records = sinks.topic_records(messages)
+    assert records.schema.simpleString() == "struct<value:binary,partition:int>"
+    assert [(bytes(r["value"]), r["partition"]) for r in records.collect()] == [("é,1".encode(), 3)]
+    assert sinks.topic_records(messages.select("value")).columns == ["value"]
+
+
+def test_topic_options():
+    from probelens.sources.topic import read_options
+    assert sinks.write_options("a:1,b:2", "probes") == {"kafka.bootstrap.servers": "a:1,b:2", "topic": "probes"}
+    assert sinks.write_options("a:1", "probes", "/ck")["checkpointLocation"] == "/ck"
+    assert read_options("a:1", "subscribePattern", "wifi.*", max_offsets_per_trigger=500) == {
+        "kafka.bootstrap.servers": "a:1", "subscribePattern": "wifi.*", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500"}
+    batch = read_options("a:1", "assign", '{"p":[0]}', stream=False, options={"endingOffsets": "{}", "failOnDataLoss": "false"})
+    assert batch["endingOffsets"] == "{}" and batch["failOnDataLoss"] == "false" and "maxOffsetsPerTrigger" not in batch
+    with pytest.raises(ValueError, match="mode must be"):
+        read_options("a:1", "follow", "p")
