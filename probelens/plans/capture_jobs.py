@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from probelens.operators import ingest as ing
 from probelens.operators import metrics as m
 from probelens.operators import networks as n
+from probelens.operators import sensors as s
 from probelens.operators import timeline as tl
 from probelens.operators.lookup import with_vendor
 from probelens.operators.messages import to_quoted_messages
 from probelens.operators.visits import transmissions
 from probelens.plans import tables as t
-from probelens.session import scratch_path
+from probelens.session import checkpoint_root, scratch_path
 from probelens.sinks import publish_in_order
 from probelens.sources.captures import check_files, split_packets
 from probelens.sources.probes_table import read_probes
@@ -87,6 +89,22 @@ def merge_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_vendor(sent, t.vendors(spark, tables_dir)).select("ts", "mac", "ssid", "sequence", "vendor", "copies", "files")
 
 
+def capture_clock_offsets(spark: SparkSession, tables_dir: str, max_offset: datetime.timedelta = s.MAX_OFFSET) -> DataFrame:
+    """How far the clocks of capture files disagree, from the probes that two files both hold."""
+    return s.clock_offsets(ing.sequenced_probes(t.capture_files(spark, tables_dir)), max_offset)
+
+
+def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames, probes, rejects, clock steps and longest silence of each sensor and day."""
+    return s.sensor_health(t.capture_files(spark, tables_dir))
+
+
+def access_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access points heard in the captures, and how many devices ask for their networks."""
+    checkpoint_root(spark)
+    return s.access_points(t.capture_files(spark, tables_dir))
+
+
 def offline_vendor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct devices per vendor from the captures."""
     return m.devices_per_vendor(t.capture_probes(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from probelens.operators import metrics as m
 from probelens.operators import networks as n
+from probelens.operators import periods as p
 from probelens.operators import quality as q
 from probelens.operators import visits as v
 from probelens.operators.cleaning import anonymous_probes as _anonymous
@@ -67,6 +68,22 @@ def daily_footfall(spark: SparkSession, tables_dir: str, gap: datetime.timedelta
     return v.daily_footfall(clean_probes(t.messages(spark, tables_dir)), gap)
 
 
+def period_visitors(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Devices of every period of days, and those that came back, from daily summaries without addresses.
+
+    The topic's days are added to the summaries under ``root``, by default a new
+    folder in the shared scratch space.
+    """
+    root = root or scratch_path(spark, "days")
+    p.write_day_summaries(clean_probes(t.messages(spark, tables_dir)), root)
+    return p.period_visitors(p.read_day_summaries(spark, root))
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str, limit: float = 3.0) -> DataFrame:
+    """Hours with far more or fewer devices than the same hour on other days."""
+    return p.unusual_hours(clean_probes(t.messages(spark, tables_dir)), limit)
+
+
 def anonymous_probes(spark: SparkSession, tables_dir: str, secret: str, k: int = 5) -> DataFrame:
     """The topic's probes for sharing: daily device tokens, hourly times and no rare names."""
     return _anonymous(clean_probes(t.messages(spark, tables_dir)), secret, k)
