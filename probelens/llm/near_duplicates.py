@@ -9,7 +9,9 @@ The join is exact and never looks at all pairs:
 * Within the documents that share such a shingle, each is first compared with
   one of them only.  That settles large groups of copies in linear work.
 * Documents that are still apart meet in tiles of one shingle and two adjacent
-  size bands.  Each set has a bitmap of hashed shingles; the bits in which two
+  size bands.  How late the shingle comes in a set bounds what the set may share
+  after it, so classes of equal size and place are compared first.  Pages that
+  have no more than a long template in common are ruled out there.  Each set has a bitmap of hashed shingles; the bits in which two
   bitmaps differ bound the overlap from above.  Pairs that may still be similar
   are compared exactly, by intersecting sorted arrays.
 """
@@ -234,6 +236,10 @@ def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     share among its ``early`` ones, so the others only have to meet smaller sets.
     A document stays in a tile only in a role for which another group has a
     partner there.
+
+    Seen from the first shingle that a pair shares, both sets share nothing
+    before it, and at most what follows it.  Similar sets pass that test in the
+    tile of this shingle; in others it may fail them.
     """
     own = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
     together = Window.partitionBy("shingle", "band")
@@ -244,21 +250,38 @@ def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         group = F.when(role, F.col("grp"))
         return (F.min(group).over(together) != F.col("grp")) | (F.max(group).over(together) != F.col("grp"))
 
-    tiles = (rows.select("shingle", "node", "grp", "early", own.alias("own"), F.explode(bands).alias("band"))
+    tiles = (rows.select("shingle", "node", "grp", "n", "place", "early", own.alias("own"), F.explode(bands).alias("band"))
              .repartition("shingle", "band")  # before the roles' groups are added as columns
-             .select("shingle", "band", "node", "grp", (larger & partner(smaller)).alias("larger"),
+             .select("shingle", "band", "node", "grp", "n", "place", (larger & partner(smaller)).alias("larger"),
                      (smaller & partner(larger)).alias("smaller"))
              .where("larger or smaller"))
     tiles = stored(tiles, "tiles")
 
+    tile = ["shingle", "band"]
+
+    def classes(name: str, of: str) -> DataFrame:
+        return (tiles.where(of).groupBy(*tile, F.col("n").alias(f"n_{name}"), F.col("place").alias(f"place_{name}"))
+                .agg(F.min("grp").alias(f"from_{name}"), F.max("grp").alias(f"to_{name}")))
+
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")).cast("long")
+    several = ~((F.col("from_a") == F.col("to_b")) & (F.col("to_a") == F.col("from_b")))
+    hopeful = stored(classes("a", "larger").join(classes("b", "smaller"), tile)
+                     .where((F.col("n_a") >= F.col("n_b")) & _sizes_fit(F.col("n_a"), F.col("n_b"), percent) & several
+                            & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")).cast("long")))
+                     .select(*tile, "n_a", "place_a", "n_b", "place_b"), "hopeful")
+
     def side(name: str, of: str) -> DataFrame:
-        return _with_signature(tiles.where(of).select("shingle", "band", F.col("node").alias(name),
-                                                      F.col("grp").alias(f"grp_{name}")), nodes, name)
+        at = [*tile, f"n_{name}", f"place_{name}"]
+        members = tiles.where(of).select(*tile, F.col("n").alias(f"n_{name}"), F.col("place").alias(f"place_{name}"),
+                                         F.col("node").alias(name), F.col("grp").alias(f"grp_{name}"))
+        return members.join(hopeful.select(*at).distinct(), at, "left_semi").join(
+            nodes.select(F.col("node").alias(name), F.col("signature").alias(f"signature_{name}")), name)
 
     # The left set is the larger one; of two equally large, it has the larger id.
     once = F.struct("n_a", "a") > F.struct("n_b", "b")
     fits = _may_fit(F.col("n_a"), F.col("n_b"), F.col("signature_a"), F.col("signature_b"), percent)
-    return (side("a", "larger").join(side("b", "smaller"), ["shingle", "band"]).where(once & (F.col("grp_a") != F.col("grp_b")) & fits)
+    return (side("a", "larger").join(hopeful, [*tile, "n_a", "place_a"]).join(side("b", "smaller"), [*tile, "n_b", "place_b"])
+            .where(once & (F.col("grp_a") != F.col("grp_b")) & fits)
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
@@ -286,7 +309,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     together = Window.partitionBy("shingle")
     early = F.col("n") - F.ceil(2 * percent * F.col("n").cast("long") / (100 + percent) - 1e-9)  # last early place
     shared = stored(nodes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
-                    .select("shingle", "node", "n", (F.col("place") <= early).alias("early"),
+                    .select("shingle", "node", "n", "place", (F.col("place") <= early).alias("early"),
                             F.min("node").over(together).alias("centre"), F.min_by("n", "node").over(together).alias("n_centre"),
                             F.max("node").over(together).alias("last"))
                     .where("centre <> last").drop("last"), "shared")
@@ -295,7 +318,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pairs = _with_signature(_with_signature(pairs, nodes, "a"), nodes, "b")
     pairs = stored(pairs.where(_may_fit(F.col("n_a"), F.col("n_b"), F.col("signature_a"), F.col("signature_b"), percent))
                    .select("a", "b"), "pairs")
-    groups = connected_components(_links(pairs, docs, words, percent))
+    # Ids with several texts, as a rule none, link the sets of these texts.
+    several = stored(sketches.where("id is not null").groupBy("id").agg(F.min("same").alias("one"), F.max("same").alias("other"))
+                     .where("one <> other").select("id"), "several")
+    own = (sketches.where("n > 0").join(broadcast_if_small(several), "id", "left_semi").select("id", "same").distinct()
+           .join(nodes.select("same", "node"), "same"))
+    own = own.join(own.groupBy("id").agg(F.min("node").alias("b")), "id").select(F.col("node").alias("a"), "b")
+    links = _links(pairs, docs, words, percent)
+    groups = connected_components(links if several.isEmpty() else links.union(own))
 
     rows = shared.drop("centre", "n_centre").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
     late = stored(_tile_pairs(rows, nodes, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
@@ -305,9 +335,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     found = nodes.select("same", "node").join(components, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component"))
-    return (sketches.select("id", "n", "same").join(found, "same", "left")
-            .select("id", F.col("n").cast("long").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
+    found = (sketches.select("id", "n", "same").join(found, "same", "left")
+             .select("id", F.col("n").cast("long").alias("n_shingles"),
+                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
+    if several.isEmpty():
+        return found
+    least = stored(found.join(broadcast_if_small(several), "id", "left_semi").groupBy("id").agg(F.min("component").alias("least")), "least")
+    return found.join(broadcast_if_small(least), "id", "left").select("id", "n_shingles", F.coalesce("least", "component").alias("component"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
