@@ -29,7 +29,7 @@ GENERALISE_FROM, REMOVE_FROM = 0.8, 0.98
 # the fewer they are, the likelier is chance.
 DISCOUNT = 0.25
 # Words that a task counts before it passes the counts on.
-COUNTED_WORDS = 200_000
+COUNTED_WORDS = 50_000
 
 _LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(rb"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -104,15 +104,15 @@ def _corpus_terms(docs: DataFrame) -> DataFrame:
                 words = set(_WORD.findall(bytes(around)))
                 for word in words:
                     counts[word] = counts.get(word, 0.0) + weight
+                if len(counts) > COUNTED_WORDS:
+                    yield pa.RecordBatch.from_pydict(_counted(counts), schema=schema)
+                    counts.clear()
                 if spans:
                     entities = {kind.encode() + b":" + (text[a:b].lower() if kind in ("email", "ip")
                                                         else text[a:b].translate(None, _NOT_DIGITS)) for kind, a, b in spans}
                     held.append((None, None, key, list(entities), list(words)))
             if held:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
-            if len(counts) > COUNTED_WORDS:
-                yield pa.RecordBatch.from_pydict(_counted(counts), schema=schema)
-                counts.clear()
         yield pa.RecordBatch.from_pydict(_counted(counts), schema=schema)
 
     return docs.mapInArrow(read, "word binary, n double, text_key long, entities array<binary>, words array<binary>")
