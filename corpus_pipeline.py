@@ -74,10 +74,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, checked by decoding them again."""
+    """Token ids of every document, checked by decoding them again.
+
+    Encoded documents are stored first, so that an executor never holds encoders
+    and decoders at the same time.
+    """
     _in_small_batches(spark)
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
-    found = bpe.decode_tokens(bpe.encode_tokens(docs, ranks), ranks)
+    found = bpe.decode_tokens(stored(bpe.encode_tokens(docs, ranks), "encoded"), ranks)
     same = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return found.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                         same.alias("round_trip"))
