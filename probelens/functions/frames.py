@@ -32,6 +32,32 @@ def radiotap_len(data: Column) -> Column:
     return byte_at(data, 3) + byte_at(data, 4) * 256
 
 
+def antenna_signal(data: Column, rt_len: Column) -> Column:
+    """Signal strength in dBm from the radiotap header; NULL if the header has none or ends before it.
+
+    Fields lie in the order of their bits in the presence word, each aligned to
+    its size.  Before the signal (bit 5) may come the clock (bit 0, 8 bytes),
+    flags and rate (1 byte each), channel (4 bytes, aligned to 2) and hopping
+    (2 bytes).  Bit 31 announces another presence word; up to four are read.
+    """
+    present = byte_at(data, 5)
+
+    def has(bit: int) -> Column:
+        return F.shiftright(present, bit).bitwiseAND(1)
+
+    def aligned(at: Column, size: int) -> Column:
+        return at + F.pmod(-at, F.lit(size))
+
+    more = [F.coalesce(byte_at(data, 8 + 4 * i) >= 128, F.lit(False)) for i in range(3)]
+    words = F.when(~more[0], 1).when(~more[1], 2).when(~more[2], 3).otherwise(4)
+    clock = F.when(has(0) == 1, aligned(4 + 4 * words, 8) + 8).otherwise(4 + 4 * words)
+    rate = clock + has(1) + has(2)
+    channel = F.when(has(3) == 1, aligned(rate, 2) + 4).otherwise(rate)
+    at = F.when(has(4) == 1, aligned(channel, 2) + 2).otherwise(channel) + 1
+    value = byte_at(data, at)
+    return F.when((has(5) == 1) & (at <= rt_len), F.when(value > 127, value - 256).otherwise(value))
+
+
 def frame_type(fc: Column) -> Column:
     return F.shiftright(fc, 2).bitwiseAND(3)
 

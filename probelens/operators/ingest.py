@@ -119,6 +119,14 @@ def sequenced_probes(capture_files: DataFrame) -> DataFrame:
     return label_wildcards(valid)
 
 
+def heard_probes(capture_files: DataFrame) -> DataFrame:
+    """capture files -> valid probes with the ``signal`` they were heard at in dBm, without vendors."""
+    frames = probe_frames_of(capture_files)
+    frames = frames.withColumn("signal", fr.antenna_signal(F.col("data"), F.col("radiotap_len")))
+    valid, _ = split_invalid(extract_probes(frames, keep=("signal",)))
+    return label_wildcards(valid)
+
+
 def ingest_probes(capture_files: DataFrame, vendors: DataFrame, charset: str = "utf-8") -> DataFrame:
     """capture files -> typed probes ``file, packet_no, ts, ssid, vendor, mac``.
 

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelens.functions import frames as fr
-from probelens.functions.text import MICROS_PER_DAY
+from probelens.functions.text import MICROS_PER_DAY, utc_date
 from probelens.operators.ingest import WILDCARD
 from probelens.sources.captures import split_packets
 
 MAX_OFFSET = datetime.timedelta(seconds=60)
 MICROS_PER_MINUTE = 60_000_000
+# Signals at least this strong come from inside.
+INSIDE_DBM = -65
 
 
 def clock_offsets(probes: DataFrame, max_offset: datetime.timedelta = MAX_OFFSET) -> DataFrame:
@@ -109,6 +111,18 @@ def sensor_health(files: DataFrame) -> DataFrame:
                     (F.coalesce("silence", F.lit(MICROS_PER_DAY)) / 1_000_000).alias("longest_silence")))
 
 
+def visitors_and_passers(probes: DataFrame, inside: int = INSIDE_DBM) -> DataFrame:
+    """Devices of each UTC day by the strongest signal of their probes: inside, passing outside, or unknown.
+
+    ``probes`` have a ``signal`` in dBm, null where the sensor recorded none.
+    """
+    strongest = probes.groupBy(utc_date(F.col("ts")).alias("day"), "mac").agg(F.max("signal").alias("signal"))
+    counts = strongest.groupBy("day").agg(
+        F.count(F.lit(1)).alias("devices"), F.count_if(F.col("signal") >= inside).alias("visitors"),
+        F.count_if(F.col("signal") < inside).alias("passers"), F.count_if(F.col("signal").isNull()).alias("unknown"))
+    return counts.withColumn("visit_share", F.try_divide("visitors", F.col("visitors") + F.col("passers")))
+
+
 # Beacons and probe responses: 12 bytes of fixed fields after the header, then elements.
 ACCESS_POINT_SUBTYPES = (5, 8)
 CAPABILITIES, FIRST_ELEMENT, PRIVACY_BIT = 35, 37, 16

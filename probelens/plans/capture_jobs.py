@@ -99,6 +99,11 @@ def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.sensor_health(t.capture_files(spark, tables_dir))
 
 
+def visitors_and_passers(spark: SparkSession, tables_dir: str, inside: int = s.INSIDE_DBM) -> DataFrame:
+    """Devices inside and outside on each day, told apart by signal strength."""
+    return s.visitors_and_passers(ing.heard_probes(t.capture_files(spark, tables_dir)), inside)
+
+
 def access_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access points heard in the captures, and how many devices ask for their networks."""
     checkpoint_root(spark)

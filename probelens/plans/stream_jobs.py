@@ -114,6 +114,16 @@ def stream_device_visits(spark, tables_dir, gap: datetime.timedelta = VISIT_GAP,
     return run_topic_job(spark, tables_dir, sj.running_device_visits(gap), **kw)
 
 
+def stream_occupancy(spark, tables_dir, gap: datetime.timedelta = VISIT_GAP, **kw):
+    """Devices present, arriving and leaving in each quarter of an hour, whole after each micro-batch."""
+    return run_topic_job(spark, tables_dir, sj.running_occupancy(gap), **kw)
+
+
+def stream_finished_visits(spark, tables_dir, gap: datetime.timedelta = VISIT_GAP, watermark: str = "2 days", **kw):
+    """Each visit once, when it is too old for late probes to change it."""
+    return run_topic_job(spark, tables_dir, sj.finished_visits(gap, watermark), **kw)
+
+
 def stream_parsed_probes(spark, tables_dir, **kw):
     """Every parsed record appended as it arrives."""
     return run_topic_job(spark, tables_dir, sj.passthrough_probes(), **kw)

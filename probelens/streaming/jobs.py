@@ -1,8 +1,8 @@
 """The running dashboard queries over the probe topic, as streaming jobs.
 
 Each job is a stream of parsed probes turned into a running result with the
-same operators the batch jobs use.  Nothing expires and there is no watermark:
-late probes always count, as the dashboard defines its totals.  Distinct
+same operators the batch jobs use.  As a rule nothing expires and there is no
+watermark: late probes always count, as the dashboard defines its totals.  Distinct
 counts use HyperLogLog++ (fixed-size state); exact per-key counts keep their
 deduplication state in the state store (RocksDB by default in this package).
 """
@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from probelens.operators import metrics as m
+from probelens.operators.ingest import WILDCARD
 from probelens.operators.messages import PARSED_COLUMNS
-from probelens.operators.visits import VISIT_GAP, visit_slots, visits_of
+from probelens.operators.visits import VISIT_GAP, occupancy, visit_slots, visits_of
 from probelens.sinks import fixed_payload, keyed_payload, post_payloads, print_result
 from probelens.streaming.runner import start_query
 
@@ -168,6 +169,32 @@ def running_device_visits(gap: datetime.timedelta = VISIT_GAP) -> StreamJob:
     return StreamJob(lambda p: visit_slots(p, gap), "complete", _VISITS, transform=lambda b: visits_of(b, gap))
 
 
+_OCCUPANCY = T.StructType([T.StructField("slot", T.TimestampType()), T.StructField("devices", T.LongType()),
+                           T.StructField("arrivals", T.LongType()), T.StructField("departures", T.LongType())])
+
+
+def running_occupancy(gap: datetime.timedelta = VISIT_GAP) -> StreamJob:
+    """Devices present, arriving and leaving in each quarter of an hour, corrected by late probes."""
+    return StreamJob(lambda p: visit_slots(p, gap), "complete", _OCCUPANCY, transform=lambda b: occupancy(visits_of(b, gap)))
+
+
+def finished_visits(gap: datetime.timedelta = VISIT_GAP, watermark: str = "2 days") -> StreamJob:
+    """Each visit once, as soon as no probe can change it any more; for streams that never end.
+
+    A visit is final when the latest event time seen, minus the watermark, passes
+    its end by ``gap``.  Its state is dropped then, and so are probes that come
+    later than that.
+    """
+    def build(p: DataFrame) -> DataFrame:
+        known = p.where(F.col("ts").isNotNull() & F.col("mac").isNotNull()).withWatermark("ts", watermark)
+        network = F.when(F.col("ssid") != WILDCARD, F.col("ssid"))
+        return (known.groupBy("mac", F.session_window("ts", f"{gap // datetime.timedelta(microseconds=1)} microseconds"))
+                .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("probes"),
+                     F.size(F.collect_set(network)).cast("long").alias("networks"))
+                .select(*_VISITS.fieldNames()))
+    return StreamJob(build, "append", _VISITS)
+
+
 def passthrough_probes() -> StreamJob:
     """Every parsed record, appended as it arrives."""
     return StreamJob(lambda p: p.select(*PARSED_COLUMNS), "append", _PARSED_SCHEMA)

@@ -139,3 +139,24 @@ def test_transmissions_count_retries_and_copies_once(spark):
 def test_streamed_visits_equal_the_batch_ones(spark):
     d = tables("odd")
     same_rows(rows_of(sj.stream_device_visits(spark, d)), rows_of(tj.device_visits(spark, d)))
+
+
+def test_streamed_occupancy_counts_every_visit(spark):
+    d, quarter = tables("sf0.001"), 900
+    devices, arrivals, departures = {}, {}, {}
+    for mac, start, end in tj.device_visits(spark, d).selectExpr("mac", "unix_micros(visit_start)", "unix_micros(visit_end)").collect():
+        first, last = start // (quarter * 10**6), end // (quarter * 10**6)
+        arrivals[first], departures[last] = arrivals.get(first, 0) + 1, departures.get(last, 0) + 1
+        for slot in range(first, last + 1):
+            devices.setdefault(slot, set()).add(mac)
+    got = sj.stream_occupancy(spark, d).selectExpr("unix_seconds(slot) div 900", "devices", "arrivals", "departures").collect()
+    same_rows([tuple(r) for r in got], [(s, len(m), arrivals.get(s, 0), departures.get(s, 0)) for s, m in devices.items()])
+
+
+def test_finished_visits_are_those_that_no_late_probe_can_change(spark):
+    d = tables("sf0.001")
+    visits = tj.device_visits(spark, d)
+    newest = visits.agg(F.max("visit_end")).first()[0]
+    final = visits.where(F.col("visit_end") + F.expr("INTERVAL 30 MINUTES") <= F.lit(newest) - F.expr("INTERVAL 2 DAYS"))
+    same_rows(rows_of(sj.stream_finished_visits(spark, d)), rows_of(final))
+    assert 0 < final.count() < visits.count()
