@@ -105,7 +105,24 @@ def distinct_vendors(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT
 
 
 def dashboard_metrics(probes: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """All six dashboard counts in one aggregation over one scan."""
+    """All six dashboard counts in one scan.
+
+    Exact counts take one row for each column's value, not one for each count:
+    a timestamp keeps whether it has directed and wildcard probes.
+    """
+    if exact:
+        named = ("mac", "ssid", "vendor")
+        no_time, no_text = F.lit(None).cast("timestamp"), F.lit(None).cast("string")
+        values = [F.struct(F.lit("ts").alias("kind"), F.col("ts").alias("ts"), no_text.alias("text")),
+                  *(F.struct(F.lit(c).alias("kind"), no_time.alias("ts"), F.col(c).alias("text")) for c in named)]
+        distinct = (probes.select(is_directed().alias("directed"), is_wildcard().alias("wildcard"), F.explode(F.array(*values)).alias("v"))
+                    .groupBy("v.kind", "v.ts", "v.text")
+                    .agg(F.bool_or("directed").alias("directed"), F.bool_or("wildcard").alias("wildcard")))
+        timed = F.col("ts").isNotNull()
+        return distinct.agg(
+            F.count("ts").alias("probes"), F.count_if(timed & F.col("directed")).alias("directed"),
+            F.count_if(timed & F.col("wildcard")).alias("wildcard"),
+            *(F.count(F.when(F.col("kind") == c, F.col("text"))).alias(name) for c, name in zip(named, ("devices", "ssids", "vendors"))))
     return probes.agg(
         _distinct(F.col("ts"), exact, rsd).cast("long").alias("probes"),
         _distinct(F.when(is_directed(), F.col("ts")), exact, rsd).cast("long").alias("directed"),

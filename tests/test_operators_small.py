@@ -170,3 +170,25 @@ def test_empty_inputs(spark):
     no_registry = spark.createDataFrame([], "prefix string, bits int, vendor string")
     macs = spark.createDataFrame([("a00000000001",)], "mac string")
     assert [tuple(r) for r in with_vendor(macs, no_registry).collect()] == [("a00000000001", "None")]
+
+
+def test_topic_reports_on_rows_counted_by_hand(spark):
+    from probelens.operators import metrics, quality
+    # Seconds of event and append time, network, vendor and device, all made up.
+    rows = [(0, 5, "a", "Apple", "021111111111"), (0, 4000, "a", "Apple", "001111111111"), (3599, 3600, "BROADCAST", "Apple", "021111111111"),
+            (3600, 3610, "b", None, "not a mac"), (-1, 100 * 86_400, "b", "Sony", "0a1111111111"), (None, 7, None, None, None)]
+    table = spark.createDataFrame(rows, "at long, append long, ssid string, vendor string, mac string").selectExpr(
+        "'t' topic", "0 partition", "timestamp_seconds(at) ts", "timestamp_seconds(append) timestamp", "ssid", "vendor", "mac", "'x' value")
+
+    def got(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    hours = quality.probes_per_hour(table).selectExpr("unix_seconds(hour)", "rows", "probes", "devices", "ssids")
+    assert got(hours) == [(-3600, 1, 1, 1, 1), (0, 3, 2, 2, 2), (3600, 1, 1, 1, 1)]
+    delays = quality.arrival_delays(table).selectExpr("* except (p99_seconds)", "round(p99_seconds, 3)")
+    assert got(delays) == [("t", 0, 5, 1, 1, 7.5, 4000, 3880.3)]
+    assert got(quality.randomized_devices(table)) == [("Apple", 2, 1), ("Sony", 1, 1), (None, 1, 0)]
+    assert got(metrics.total_probe_rows(table)) == [(6, 4, 1)]
+    assert got(metrics.dashboard_metrics(table)) == [(4, 3, 1, 4, 3, 2)]
+    assert got(metrics.devices_per_ssid(table)) == [("BROADCAST", 1), ("a", 2), ("b", 2)]
+    assert got(metrics.by_key(table, mac="021111111111").select("ssid")) == [("BROADCAST",), ("a",)]
