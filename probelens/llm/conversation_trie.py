@@ -4,7 +4,9 @@ A node of depth d stands for all conversations that begin with the same d turns.
 The trie is built from its deepest level up.  Each level joins the conversations
 that end there with the nodes left over from the level below, which have just
 lost their last turn, and groups equal ones; that one grouping both finds the
-nodes and adds up what lies under them.
+nodes and adds up what lies under them.  The last turns of a conversation, as far
+as no other one shares them, are nodes of their own and are stripped at once, so
+a single very long conversation doesn't take a step for each of its turns.
 
 Conversations are compared by chained 128-bit hashes: the hash of the first d
 turns is made of the hash of the first d - 1 and of turn d.  So a level never
@@ -25,7 +27,7 @@ from probelens.llm.common import stored
 from probelens.session import scratch_path
 
 ROOT = bytes(16)
-# Hash of the first turns and code points of the last one, for 0 turns and more.
+# Hash and code points of the first turns, for 0 turns and more.
 PATH = "array<struct<key: binary, chars: bigint>>"
 # Parents that are broadcast, at most, because they have more children than others.
 LARGE_PARENTS = 500_000
@@ -51,14 +53,15 @@ def _path(turns: Column) -> Column:
             turn = zip(roles.cast(pa.binary()).to_pylist(), texts.cast(pa.binary()).to_pylist(), pc.utf8_length(texts).to_pylist())
             offsets, keys, chars = [0], [], []
             for length in batch.value_lengths().fill_null(0).to_pylist():
-                key = ROOT
+                key, total = ROOT, 0
                 keys.append(key)
-                chars.append(0)
+                chars.append(total)
                 for _ in range(length):
                     said_by, said, n = next(turn)
                     key = hashlib.blake2b(b"%b%d:%b%b" % (key, len(said_by), said_by, said), digest_size=16).digest()
+                    total += n
                     keys.append(key)
-                    chars.append(n)
+                    chars.append(total)
                 offsets.append(len(keys))
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(keys, pa.binary()), pa.array(chars, pa.int64())], ["key", "chars"]))
@@ -74,50 +77,68 @@ def _join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = list(zip(starts, [*starts[1:], len(keys)]))
         first = batch.take(pa.array(starts, pa.int64()))
         yield pa.RecordBatch.from_pydict({
-            **{name: first.column(name) for name in ("depth", "key", "conv_id", "path")},
+            **{name: first.column(name) for name in ("key", "conv_id", "path")},
             "n_convs": [b - a for a, b in runs], "ids": [",".join(map(str, ids[a:b])) for a, b in runs]})
 
 
+def _shared_turns(one: list, other: list) -> int:
+    """Turns with which two paths begin alike; both contain the root."""
+    low, high = 0, min(len(one), len(other)) - 1
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if one[middle] == other[middle] else (low, middle - 1)
+    return low
+
+
 def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each key, with the SHA-256 of all its ids; runs are hashed as they come, never put together."""
-    def row(first: dict, n_convs: int, digest) -> dict:
-        return {"depth": first["depth"], "conv_id": first["conv_id"], "path": first["path"], "n_convs": n_convs,
-                "ends_sha256": digest.hexdigest()}
-
-    schema = pa.schema([("depth", pa.int32()), ("conv_id", pa.int64()),
-                        ("path", pa.list_(pa.struct([("key", pa.binary()), ("chars", pa.int64())]))),
-                        ("n_convs", pa.int64()), ("ends_sha256", pa.string())])
-    first, n_convs, digest = None, 0, None
+    """One row for each conversation, with the SHA-256 of all its ids; runs are hashed as they come, never put together.
+
+    shared is the number of turns that a neighbour in sorted order has too.  The
+    first and the last row don't know one of their neighbours: they are marked.
+    """
+    def row(first: dict, digest, before: int | None, after: int | None) -> dict:
+        return {"conv_id": first["conv_id"], "path": first["path"], "n_convs": first["n_convs"], "ends_sha256": digest.hexdigest(),
+                "shared": max(before or 0, after or 0), "edge": before is None or after is None}
+
+    schema = pa.schema([("conv_id", pa.int64()), ("path", pa.list_(pa.struct([("key", pa.binary()), ("chars", pa.int64())]))),
+                        ("n_convs", pa.int64()), ("ends_sha256", pa.string()), ("shared", pa.int32()), ("edge", pa.bool_())])
+    first, digest, before = None, None, None
     for batch in batches:
         done = []
         for run in batch.to_pylist():
             if first is not None and run["key"] == first["key"]:
                 digest.update(b"," + run["ids"].encode())
-                n_convs += run["n_convs"]
+                first["n_convs"] += run["n_convs"]
                 continue
             if first is not None:
-                done.append(row(first, n_convs, digest))
-            first, n_convs, digest = run, run["n_convs"], hashlib.sha256(run["ids"].encode())
+                after = _shared_turns(first["path"], run["path"])
+                done.append(row(first, digest, before, after))
+                before = after
+            first, digest = run, hashlib.sha256(run["ids"].encode())
         yield pa.RecordBatch.from_pylist(done, schema)
     if first is not None:
-        yield pa.RecordBatch.from_pylist([row(first, n_convs, digest)], schema)
+        yield pa.RecordBatch.from_pylist([row(first, digest, before, None)], schema)
 
 
-def _distinct_conversations(conversations: DataFrame, folder: str) -> DataFrame:
-    """Conversations with equal turns as one row, stored by number of turns.
+def _distinct_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations with equal turns as one row, with the number of turns that it shares with any other.
 
     Sorting by hash and id deals the copies of one conversation to many tasks,
     which shorten them to a few rows of joined ids.
     """
     spark = conversations.sparkSession
-    rows = stored(conversations.select("conv_id", (F.size("path") - 1).alias("depth"), F.element_at("path", -1)["key"].alias("key"),
-                                       "path"), "conversations")
+    rows = stored(conversations.select("conv_id", F.element_at("path", -1)["key"].alias("key"), "path"), "conversations")
     runs = stored(rows.repartitionByRange("key", "conv_id").sortWithinPartitions("key", "conv_id").mapInArrow(
-        _join_ids, f"depth int, key binary, conv_id long, path {PATH}, n_convs long, ids string"), "runs")
-    (runs.repartitionByRange("depth", "key").sortWithinPartitions("depth", "key", "conv_id")
-     .mapInArrow(_digest_ids, f"depth int, conv_id long, path {PATH}, n_convs long, ends_sha256 string")
-     .write.partitionBy("depth").parquet(folder))
-    return spark.read.schema(f"conv_id long, path {PATH}, n_convs long, ends_sha256 string, depth int").parquet(folder)
+        _join_ids, f"key binary, conv_id long, path {PATH}, n_convs long, ids string"), "runs")
+    found = stored(runs.repartitionByRange("path").sortWithinPartitions("path", "conv_id").mapInArrow(
+        _digest_ids, f"conv_id long, path {PATH}, n_convs long, ends_sha256 string, shared int, edge boolean"), "distinct")
+    # Rows at the edges of tasks, two for each task at most, are neighbours of each other.
+    edges = sorted([bytes(k) for k in r["keys"]] for r in found.where("edge").select(F.col("path.key").alias("keys")).collect())
+    shared = [_shared_turns(a, b) for a, b in zip(edges, edges[1:])]
+    known = spark.createDataFrame([(path[-1], max(near)) for path, near in zip(edges, zip([0, *shared], [*shared, 0]))],
+                                  "key binary, beyond int")
+    return (found.withColumn("key", F.element_at("path", -1)["key"]).join(F.broadcast(known), "key", "left")
+            .select("conv_id", "path", "n_convs", "ends_sha256", F.greatest("shared", "beyond").alias("shared")))
 
 
 def _with_parent(nodes: DataFrame) -> DataFrame:
@@ -154,20 +175,32 @@ def conversation_trie(conversations: DataFrame, conv_id: str = "conv_id", turns:
     * ends_sha256: SHA-256 of the ids of the members without further turns, in
       order and joined by commas
 
-    It takes as many steps as the longest conversation has turns.
+    It takes as many steps as the longest beginning that two different
+    conversations share has turns.
     """
     spark = conversations.sparkSession
     paths = conversations.select(F.col(conv_id).cast("long").alias("conv_id"), _path(F.col(turns)).alias("path")).dropna(subset="conv_id")
-    ended = _distinct_conversations(paths, scratch_path(spark, "ended"))
-    # One conversation is one leaf until it turns out that others go on from it.
-    zero, nothing = F.lit(0).cast("long"), F.sha2(F.lit(b""), 256)
-    folder = scratch_path(spark, "trie")
-    columns = (f"key binary, parent binary, path {PATH}, conv_id long, n_convs long, n_children long, n_leaves long, "
-               "saved_tokens long, ends_sha256 string")
-    below = None
-    for depth in range(ended.agg(F.max("depth")).first()[0] if not ended.isEmpty() else -1, -1, -1):
-        rows = ended.where(F.col("depth") == depth).select(
-            "path", "conv_id", "n_convs", zero.alias("n_children"), zero.alias("n_leaves"), zero.alias("saved_tokens"), "ends_sha256")
+    distinct = _distinct_conversations(paths).withColumn("turns", F.size("path") - 1)
+    alone, zero = F.col("shared") < F.col("turns"), F.lit(0).cast("long")
+
+    def chars(start: Column, end: Column) -> Column:
+        return F.get("path", end)["chars"] - F.get("path", start)["chars"]
+
+    # Where a conversation meets others: as an ended one, or as the child that its own last turns leave behind.
+    folder, own = scratch_path(spark, "trie"), scratch_path(spark, "conversations")
+    (distinct.select(
+        F.slice("path", F.lit(1), F.col("shared") + 1).alias("path"), "conv_id", "n_convs", alone.cast("long").alias("n_children"),
+        alone.cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * chars(F.col("shared"), F.col("turns"))).alias("saved_tokens"),
+        F.when(~alone, F.col("ends_sha256")).alias("ends_sha256"), F.col("shared").alias("depth"))
+     .write.partitionBy("depth").parquet(own))
+    node = f"path {PATH}, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
+    arriving = spark.read.schema(f"{node}, depth int").parquet(own)
+    deepest = arriving.agg(F.max("depth")).first()[0]
+    if deepest is None:
+        return spark.createDataFrame([], f"key binary, parent binary, {node}, depth long, parent_conv_id long").drop("path")
+    nothing, below = F.sha2(F.lit(b""), 256), None
+    for depth in range(deepest, -1, -1):
+        rows = arriving.where(F.col("depth") == depth).drop("depth")
         if below is not None:
             rows = rows.unionByName(below.select(
                 F.slice("path", 1, depth + 1).alias("path"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"),
@@ -175,13 +208,21 @@ def conversation_trie(conversations: DataFrame, conv_id: str = "conv_id", turns:
         nodes = rows.groupBy(F.element_at("path", -1)["key"].alias("key")).agg(
             F.any_value("path").alias("path"), F.min("conv_id").alias("conv_id"), F.max("ends_sha256").alias("ends_sha256"),
             *(F.sum(name).alias(name) for name in ("n_convs", "n_children", "n_leaves", "saved_tokens")))
+        last = chars(F.lit(depth - 1), F.lit(depth)) if depth else zero
         nodes.select(
-            "key", (F.element_at("path", -2)["key"] if depth else F.lit(None).cast("binary")).alias("parent"), "path", "conv_id",
+            "key", (F.get("path", F.lit(depth - 1))["key"] if depth else F.lit(None).cast("binary")).alias("parent"), "path", "conv_id",
             "n_convs", "n_children", F.greatest("n_leaves", F.lit(1).cast("long")).alias("n_leaves"),
-            (F.col("saved_tokens") + (F.col("n_convs") - 1) * F.element_at("path", -1)["chars"]).alias("saved_tokens"),
+            (F.col("saved_tokens") + (F.col("n_convs") - 1) * last).alias("saved_tokens"),
             F.coalesce("ends_sha256", nothing).alias("ends_sha256")).write.parquet(f"{folder}/depth={depth}")
-        below = spark.read.schema(columns).parquet(f"{folder}/depth={depth}")
-    if below is None:
-        return spark.createDataFrame([], f"{columns}, depth long, parent_conv_id long").drop("path")
-    found = spark.read.schema(f"{columns}, depth long").parquet(folder).drop("path")
-    return _with_parent(found)
+        below = spark.read.schema(f"key binary, parent binary, {node}").parquet(f"{folder}/depth={depth}")
+
+    # The turns that a conversation shares with no other: a chain of nodes.
+    chain = F.transform(F.sequence(F.col("shared") + 1, F.col("turns")), lambda i: F.struct(
+        F.get("path", i)["key"].alias("key"), F.get("path", i - 1)["key"].alias("parent"), i.cast("long").alias("depth"),
+        (i < F.col("turns")).cast("long").alias("n_children"),
+        ((F.col("n_convs") - 1) * chars(i - 1, F.col("turns"))).alias("saved_tokens"),
+        F.when(i == F.col("turns"), F.col("ends_sha256")).otherwise(nothing).alias("ends_sha256")))
+    tails = (distinct.where(alone).select("conv_id", "n_convs", F.lit(1).cast("long").alias("n_leaves"), F.explode(chain).alias("node"))
+             .select("node.*", "conv_id", "n_convs", "n_leaves"))
+    inner = spark.read.schema(f"key binary, parent binary, {node}, depth long").parquet(folder).drop("path")
+    return _with_parent(inner.unionByName(tails))
