@@ -155,6 +155,32 @@ def test_shared_pairs_against_brute_force(spark):
         assert got == expected, t
 
 
+def test_shared_pairs_in_blocks_and_of_devices_with_many_networks(spark, monkeypatch):
+    from probelens.operators import pairs
+    monkeypatch.setattr(pairs, "BLOCK_DEVICES", 4)
+    monkeypatch.setattr(pairs, "CARRIED_NETWORKS", 5)
+    test_shared_pairs_against_brute_force(spark)
+
+
+def test_shared_pairs_are_not_shuffled(spark):
+    rows = [(f"d{d:03d}", f"n{i}") for d in range(200) for i in range(4)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        pairs = shared_network_pairs(spark.createDataFrame(rows, "mac string, ssid string"))
+        assert len(pairs.collect()) == 200 * 199 // 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    def shuffled(plan):
+        inner = [getattr(plan, name)() for name, kind in (("executedPlan", "AdaptiveSparkPlanExec"), ("plan", "QueryStageExec"))
+                 if plan.getClass().getSimpleName().endswith(kind)]
+        children = inner or [plan.children().apply(i) for i in range(plan.children().size())]
+        written = plan.metrics().get("shuffleRecordsWritten")
+        return max([written.get().value() if written.isDefined() else 0, *map(shuffled, children)])
+
+    assert 0 < shuffled(pairs._jdf.queryExecution().executedPlan()) <= len(rows)
+
+
 def test_empty_inputs(spark):
     empty = spark.createDataFrame([], "file string, packet_no bigint, ts timestamp, ssid string, "
                                       "vendor string, mac string")
