@@ -12,6 +12,7 @@ a sequence whose neighbours all fit is exactly what merging by rank produces.
 from __future__ import annotations
 
 import base64
+import weakref
 from array import array
 from collections.abc import Iterator
 
@@ -64,9 +65,11 @@ class PairEncoder:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
-        self.fits = Memo(self._fits)
-        self.shorter = Memo(self._shorter)
-        self.steps = Memo(self._steps)
+        # Without a cycle of references, an encoder's memory is free as soon as its task ends.
+        encoder = weakref.proxy(self)
+        self.fits = Memo(lambda pair: encoder._fits(pair))
+        self.shorter = Memo(lambda rank: encoder._shorter(rank))
+        self.steps = Memo(lambda rank: encoder._steps(rank))
 
     def _shorter(self, rank: int) -> int | None:
         token = self.tokens[rank]

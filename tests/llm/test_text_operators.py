@@ -165,3 +165,18 @@ def test_segments_are_the_best_disjoint_ones(seed):
         return [*best(a, i), (i, j - 1, total), *best(j, b)]
 
     assert sum(t for *_, t in toxicity.segments(scores, [0] * 12)) == sum(t for *_, t in best(0, 12))
+
+
+def test_a_bpe_encoder_is_freed_without_garbage_collection():
+    import gc
+    import weakref
+
+    gc.disable()
+    try:
+        encoder = bpe.PairEncoder({b"a": 0, b"b": 1, b"ab": 2})
+        assert encoder.encode(b"abba") == (2, 1, 0)
+        left = weakref.ref(encoder)
+        del encoder
+        assert left() is None
+    finally:
+        gc.enable()
