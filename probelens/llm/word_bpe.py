@@ -34,9 +34,11 @@ from probelens.llm.common import read_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 # Bytes of text whose words enter one trie, words that a task remembers, and longest word remembered.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 MEMO_WORDS = 200_000
 MEMO_WORD_CHARS = 64
+# Tokens decoded at once.
+BLOCK_TOKENS = 500_000
 # Control characters that str.split takes for white space, though Unicode doesn't, and a pattern that knows the difference.
 NOT_WHITE = "\x1c\x1d\x1e\x1f"
 WHITE = regex.compile(r"\s+")
@@ -58,6 +60,10 @@ def last_marked(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + 256)
 
 
+def word_symbols(word: str) -> str:
+    return last_marked(word.encode().decode("latin-1"))
+
+
 @dataclass
 class Vocabulary:
     """Tokens as strings of symbols: Latin-1 characters for bytes, 256 higher at the end of a word."""
@@ -165,12 +171,12 @@ class TrieEncoder:
         return found
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each distinct word with its token ids, as the bytes of 32-bit numbers."""
+        """Each distinct word, given as its symbols, with its token ids as the bytes of 32-bit numbers."""
         ids, lengths, follows = self.ids.get, self.lengths.get, self.follows.get
         branch = ""
         last = [-1]  # the last token of every prefix of the branch, and where it begins
         begin = [0]
-        for symbols, word in sorted((last_marked(w.encode().decode("latin-1")), w) for w in words):
+        for symbols in sorted(words):
             shared, most = 0, min(len(branch), len(symbols))
             while shared < most and branch[shared] == symbols[shared]:
                 shared += 1
@@ -191,7 +197,7 @@ class TrieEncoder:
                 found.append(last[end])
                 end = begin[end]
             found.reverse()
-            yield word, array("i", found).tobytes()
+            yield symbols, array("i", found).tobytes()
 
 
 class TextEncoder:
@@ -215,7 +221,8 @@ class TextEncoder:
             self.known, self.older = {}, self.known
         missing = chunks.difference(self.known)
         self.known.update((c, self.older[c]) for c in missing & self.older.keys())
-        words = {c: self.words_in(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in missing.difference(self.older)}
+        words = {c: [*map(word_symbols, self.words_in(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()))]
+                 for c in missing.difference(self.older)}
         encoded = dict(self.words.encode(set().union(*words.values())))
         self.known.update((c, b"".join(map(encoded.__getitem__, found))) for c, found in words.items())
 
@@ -236,6 +243,14 @@ class TextEncoder:
         return rows
 
 
+def blocks(batch: pa.Array, sizes: pa.Array, most: int) -> Iterator[pa.Array]:
+    """The rows of a batch in order, cut where their sizes add up to about ``most``, so that results are small at any one time."""
+    filled = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def encode_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text as ``into``, an array of int.
 
@@ -251,12 +266,10 @@ def encode_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
             shared.value["encoder"] = TextEncoder(Vocabulary(**shared.value["vocabulary"]))
         encoder = shared.value["encoder"]
         for batch in texts:
-            rows = []
-            sizes = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // BLOCK_BYTES
-            for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(sizes)) + 1):
-                rows += encoder.encode([t.as_py() or "" for t in batch.take(pa.array(at))])
-            offsets = np.cumsum([0, *map(len, rows)]) // 4
-            yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+            for block in blocks(batch, pc.binary_length(batch), BLOCK_BYTES):
+                rows = encoder.encode([t.as_py() or "" for t in block])
+                offsets = np.cumsum([0, *map(len, rows)]) // 4
+                yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
     return docs.withColumn(into, F.arrow_udf(encode, "array<int>").asNondeterministic()(text))
 
@@ -272,12 +285,13 @@ def decode_words(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids"
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array([shared.value.get(i) for i in range(max(shared.value, default=-1) + 1)], pa.large_string())
         for batch in columns:
-            tokens = table.take(batch.flatten())
-            if tokens.null_count:
-                raise ValueError("an id is not in the vocabulary")
-            offsets = np.cumsum([0, *batch.value_lengths().fill_null(0).to_pylist()])
-            rows = pa.LargeListArray.from_arrays(offsets, tokens)
-            yield pc.binary_join(rows, pa.scalar(" ", pa.large_string())).cast(pa.string())
+            for block in blocks(batch, batch.value_lengths(), BLOCK_TOKENS):
+                tokens = table.take(block.flatten())
+                if tokens.null_count:
+                    raise ValueError("an id is not in the vocabulary")
+                offsets = np.cumsum([0, *block.value_lengths().fill_null(0).to_pylist()])
+                rows = pa.LargeListArray.from_arrays(offsets, tokens)
+                yield pc.binary_join(rows, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
     return docs.withColumn(into, F.arrow_udf(decode, "string").asNondeterministic()(ids))
 

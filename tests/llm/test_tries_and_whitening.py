@@ -7,6 +7,8 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,21 @@ def test_word_tokens_equal_the_reference_encoder(spark, words):
     assert word_bpe.encode_words(table.limit(0), vocabulary).count() == 0
 
 
+def test_large_batches_are_encoded_and_decoded_in_parts(spark, words, monkeypatch):
+    made, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(word_bpe.F, "arrow_udf", lambda function, kind: made.append(function) or arrow_udf(function, kind))
+    table = spark.createDataFrame([("x",)], "text string")
+    word_bpe.decode_words(word_bpe.encode_words(table, words[0]), words[0])
+    encode, decode = made
+    texts = [None, *["word " * 20_000] * 200, ""]
+    ids = list(encode(iter([pa.array(texts), pa.array([], pa.string())])))
+    assert max(len(part.flatten()) for part in ids) < 1_000_000
+    whole = pa.concat_arrays(ids)
+    decoded = list(decode(iter([whole])))
+    assert max(pc.sum(pc.binary_length(part)).as_py() or 0 for part in decoded) < 10_000_000
+    assert pa.concat_arrays(decoded).to_pylist() == [" ".join(["word</w>"] * len((t or "").split())) for t in texts]
+
+
 def test_unknown_ids_are_an_error(spark, words):
     table = spark.createDataFrame([([1, 10**6],)], "token_ids array<int>")
     with pytest.raises(Exception, match="vocabulary|out of bounds"):
